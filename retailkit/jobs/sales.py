@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import cleaning, sales_reports
+from ..session import scratch_path
 from ..sources.sinks import publish_table
 from ..sources.tables import read_table
 
@@ -108,7 +109,8 @@ def publish_sales_lines_quarantine(
     return spark.read.parquet(quarantine_target)
 
 
-def sales_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines failing typing or completeness, with reasons (not written)."""
     return cleaning.split_loadable(_raw(spark, tables_dir))[1]
 
 
@@ -130,3 +132,25 @@ def top_line_in_uk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_sales_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.clean_sales_rfm(clean_table(spark, tables_dir))
+
+
+def clean_sales_table_remove(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean table (outliers deleted) with its audit side output."""
+    root = scratch_path(spark, "clean_sales_table_remove")
+    return publish_clean_sales_table(
+        spark, tables_dir, f"{root}/clean", "remove", audit_target=f"{root}/null_blank_audit"
+    )
+
+
+def clean_sales_table_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean table with outlier quantities replaced by the mean."""
+    root = scratch_path(spark, "clean_sales_table_impute")
+    return publish_clean_sales_table(spark, tables_dir, f"{root}/clean", "impute")
+
+
+def sales_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish loadable and quarantined lines; return the quarantine read back."""
+    root = scratch_path(spark, "sales_lines_quarantine")
+    return publish_sales_lines_quarantine(
+        spark, tables_dir, f"{root}/loadable", f"{root}/quarantine"
+    )

@@ -10,7 +10,7 @@ cut points for very large customer tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.ranking import global_ntile
@@ -119,9 +119,11 @@ def rfm_segment_by_country(segmented: DataFrame) -> DataFrame:
         .groupBy("country", "segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    totals = counts.groupBy("country").agg(F.sum("customers").alias("_country_total"))
-    return counts.join(totals, counts["country"].eqNullSafe(totals["country"])).select(
-        counts["country"], "segment", "customers",
+    totals = counts.groupBy(F.col("country").alias("_c")).agg(
+        F.sum("customers").alias("_country_total")
+    )
+    return counts.join(totals, F.col("country").eqNullSafe(F.col("_c"))).select(
+        "country", "segment", "customers",
         (F.col("customers") / F.col("_country_total")).cast("double").alias("share"),
     )
 
@@ -143,7 +145,7 @@ def approx_rfm_scores(
         F.percentile_approx(F.col("m").cast("double"), ps, accuracy).alias("mc"),
     ).first()
 
-    def score(col: str, cut_values) -> F.Column:
+    def score(col: str, cut_values) -> Column:
         v = F.col(col).cast("double")
         above = sum((F.when(v > F.lit(c), 1).otherwise(0) for c in cut_values), F.lit(0))
         return (F.lit(1) + above).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,8 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the SparkContext's checkpoint folder, or ``spark.checkpoint.dir`` from
-    the session configuration.  The folder must be visible to every executor
-    (HDFS, object store or a shared mount), so no local default is invented.
+    the session configuration.  On a cluster the folder must be visible to
+    every executor (HDFS, object store or a shared mount), so it must be
+    configured; only a local-mode session gets a private temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,9 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No checkpoint folder: set spark.checkpoint.dir to a folder shared by all executors"
+            )
+        # Local mode: the driver is the only executor, so a private folder works.
+        conf_dir = tempfile.mkdtemp(prefix="retailkit-checkpoints-")
     sc.setCheckpointDir(conf_dir)
     return sc.getCheckpointDir()
 
