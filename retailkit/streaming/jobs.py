@@ -62,8 +62,24 @@ def _start(df: DataFrame, checkpoint: str, fn, available_now: bool) -> Streaming
     return writer.start()
 
 
+_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+    "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "double": T.DoubleType(),
+}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A schema from 'name type, ...' text, without needing a running session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.split(" ", 1)
+        if kind.startswith("decimal("):
+            precision, scale = kind[len("decimal("):-1].split(",")
+            dtype = T.DecimalType(int(precision), int(scale))
+        else:
+            dtype = _TYPES[kind]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
 
 
 # Deduplicated order items --------------------------------------------------
