@@ -1,12 +1,12 @@
 """Whole-table statistics: exact and approximate percentiles, box-plot fences.
 
-``exact_percentiles`` first counts each distinct value in a distributed
-aggregate (map-side combined), then runs Spark's exact ``percentile`` with
-those counts as frequencies.  The final merge holds one entry per distinct
-value, which suits measures such as quantities whose distinct values stay
-bounded however many rows there are.  For columns where every row is
-distinct, ``method="positions"`` interpolates between the two rows at the
-exact positions instead, without any single-task merge.
+``exact_percentiles`` uses Spark's exact ``percentile`` aggregate: each task
+keeps a count per distinct value of its rows (a map-side histogram) and the
+final merge holds one entry per distinct value.  That suits measures such as
+quantities, whose distinct values stay bounded however many rows there are.
+For columns where nearly every row is distinct, ``method="positions"``
+interpolates between the two rows at the exact positions instead, without
+any single-task merge.
 """
 
 from __future__ import annotations
@@ -29,10 +29,7 @@ def exact_percentiles(
     """
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if method == "histogram":
-        hist = values.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-        return hist.agg(
-            *[F.percentile("v", F.lit(p), F.col("w")).alias(n) for p, n in zip(ps, names)]
-        )
+        return values.agg(*[F.percentile("v", F.lit(p)).alias(n) for p, n in zip(ps, names)])
     if method != "positions":
         raise ValueError(f"unknown method {method}")
     placed, total = global_positions(values, ["v"])

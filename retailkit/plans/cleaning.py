@@ -12,8 +12,9 @@ Raw order lines arrive as 21 text columns.  The steps are:
 6. keep rows whose 21 original columns are all present.
 
 Statistics of step 5 are whole-table aggregates taken before incomplete rows
-are dropped.  They are computed in a separate aggregate that reads only the
-quantity column, and reach the row-level pass as a one-row broadcast.
+are dropped.  They are computed in one aggregate that reads only the quantity
+column, and reach the row-level pass as constants, so that pass is a single
+scan with no join.
 """
 
 from __future__ import annotations
@@ -201,11 +202,20 @@ def quantity_impute_mean(
     """Replace values outside the fences by the mean of all non-NULL values.
 
     The mean includes the outliers and repeated rows and is rounded half away
-    from zero to ``scale`` decimals; NULLs and values inside stay.  Fences and
-    mean come from one aggregate over the quantity column.
+    from zero to ``scale`` decimals; NULLs and values inside stay.  Quartiles
+    and mean come from one aggregate over the quantity column.
     """
-    lower, upper = _fence_values(typed, col, k)
-    mean = typed.agg(F.round(F.avg(col), scale).alias("mean")).first()["mean"]
+    q = F.col(col).cast("double")
+    stats = typed.agg(
+        F.percentile(q, F.lit(0.25)).alias("q1"),
+        F.percentile(q, F.lit(0.75)).alias("q3"),
+        F.round(F.avg(col), scale).alias("mean"),
+    ).first()
+    mean = stats["mean"]
+    lower = upper = None
+    if stats["q1"] is not None:
+        iqr = stats["q3"] - stats["q1"]
+        lower, upper = stats["q1"] - k * iqr, stats["q3"] + k * iqr
     out_type = typed.schema[col].dataType.simpleString()
     return update_where(
         typed, _outside(col, lower, upper), {col: F.lit(mean).cast(out_type)}
