@@ -44,11 +44,6 @@ def parse_whole_number(c) -> Column:
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
-def parse_strict_decimal(c, precision: int = 18, scale: int = 2) -> Column:
-    """Like ``parse_decimal`` but raise on malformed text (ANSI cast)."""
-    return F.trim(as_col(c)).cast(f"decimal({precision},{scale})")
-
-
 def parse_month_day_year(c) -> Column:
     """Parse 'M/d/yyyy H:mm' text, padded or not, into ``timestamp_ntz``.
 
@@ -130,6 +125,5 @@ def safe_ratio(num, den, scale: int = 2) -> Column:
 
 
 def days_since(c, as_of) -> Column:
-    """Whole days from a date (or timestamp) to ``as_of``."""
-    return F.datediff(F.lit(as_of).cast("date") if isinstance(as_of, str) else as_col(as_of),
-                      F.to_date(as_col(c)))
+    """Whole days from a date (or timestamp) ``c`` to the date ``as_of`` ('yyyy-MM-dd')."""
+    return F.datediff(F.lit(as_of).cast("date"), F.to_date(as_col(c)))

@@ -67,3 +67,10 @@ def rfm_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_segment_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segment_by_country(_segmented(spark, tables_dir))
+
+
+def rfm_segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers, purchases, codes = read_tables(
+        spark, tables_dir, "rfm_customers", "rfm_purchases", "segment_codes"
+    )
+    return rfm.rfm_segment_transitions(customers, purchases, codes)

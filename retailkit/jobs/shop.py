@@ -221,3 +221,7 @@ def publish_cohort_report(spark: SparkSession, tables_dir: str, target: str) ->
 
 def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_cohort_report(spark, tables_dir, scratch_path(spark, "cohort_report"))
+
+
+def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_revenue_retention(cohort_activity(spark, tables_dir))

@@ -11,8 +11,6 @@ any single-task merge.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +76,3 @@ def mean_and_stddev(df: DataFrame, col: str) -> DataFrame:
     """One row: mean and sample standard deviation (n−1) of ``col`` as doubles."""
     c = F.col(col).cast("double")
     return df.agg(F.avg(c).alias("avg"), F.stddev_samp(c).alias("stddev"))
-
-
-def required_accuracy(max_rank_error: float) -> int:
-    """``percentile_approx`` accuracy for a rank error of ``max_rank_error``·n."""
-    return max(100, int(math.ceil(1.0 / max_rank_error)))

@@ -30,7 +30,7 @@ from ..functions.columns import (
     split_field,
 )
 from ..operators.stats import approx_percentiles, exact_percentiles, iqr_fences, mean_and_stddev
-from ..operators.table_ops import delete_where, filter_not_null, update_where
+from ..operators.table_ops import alter_column_types, delete_where, filter_not_null, update_where
 from ..sources.tables import RAW_ORDER_LINE_COLUMNS
 
 # Fields that must be present before a line can be typed.
@@ -81,7 +81,7 @@ def cast_sales_types(raw: DataFrame, strict: bool = False) -> DataFrame:
     Lenient typing turns empty, malformed or impossible text into NULL;
     ``strict=True`` raises an error at the first such value instead.
     """
-    return raw.withColumns({c: typed_value(c, strict=strict) for c in TYPED_COLUMNS})
+    return alter_column_types(raw, {c: typed_value(c, strict=strict) for c in TYPED_COLUMNS})
 
 
 def null_blank_audit(raw: DataFrame, cols: list[str] = REQUIRED_FIELDS) -> DataFrame:

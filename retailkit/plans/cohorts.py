@@ -133,3 +133,25 @@ def cohort_revenue_per_user(activity: DataFrame, matrix: DataFrame,
     return cumulative.join(matrix.select("cohort_date", "m1"), "cohort_date").select(
         "cohort_date", "index", "cumulative_revenue", per_user.alias("revenue_per_user")
     )
+
+
+def cohort_revenue_retention(activity: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Revenue of months 1..periods as a percent of the cohort's first-month revenue.
+
+    Labels have two decimals then '%'; NULL when the first month has no revenue.
+    """
+    names = [f"m{i}" for i in range(1, periods + 1)]
+    revenue = activity.withColumn("_rev", F.coalesce("revenue", F.lit(0)))
+    wide = conditional_pivot(
+        revenue, ["cohort_date"], "index", "_rev", list(range(1, periods + 1)), names
+    )
+    m1 = F.col("m1").cast("decimal(20,2)")
+    return wide.select(
+        "cohort_date",
+        *[
+            percent_label(
+                F.try_divide(F.col(n).cast("decimal(20,2)") * 100, F.when(m1 != 0, m1))
+            ).alias(n)
+            for n in names
+        ],
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import days_since
 from ..operators.ranking import global_ntile
 
 DEFAULT_AS_OF = "2024-01-01"
@@ -34,7 +35,7 @@ def rfm_metrics(
         .agg(F.max("order_date").alias("last_date"), F.sum("sales").alias("sales"))
     )
     per_customer = per_order.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max("last_date")).cast("int").alias("r"),
+        days_since(F.max("last_date"), as_of).cast("int").alias("r"),
         F.count("order_id").alias("f"),
         F.sum("sales").cast("decimal(28,2)").alias("m"),
     )
@@ -159,3 +160,33 @@ def approx_rfm_scores(
         m_score.cast("int").alias("m_score"),
     )
     return out.withColumn("rfm_score", _code("r_score", "f_score", "m_score"))
+
+
+def rfm_segment_transitions(
+    customers: DataFrame,
+    purchases: DataFrame,
+    segment_codes: DataFrame,
+    earlier: str = "2023-07-01",
+    later: str = DEFAULT_AS_OF,
+    n: int = 5,
+) -> DataFrame:
+    """Customers per (segment at ``earlier``, segment at ``later``).
+
+    Each snapshot scores the customers with purchases dated before its date,
+    with recency counted to that date.  A customer without purchases before
+    ``earlier`` has a NULL ``from_segment``; unmapped codes give NULL too.
+    """
+    def snapshot(as_of: str, name: str) -> DataFrame:
+        seen = purchases.filter(F.col("order_date") < F.lit(as_of).cast("date"))
+        scored = rfm_scores_from_metrics(rfm_metrics(customers, seen, as_of), n)
+        codes = F.broadcast(segment_codes.select(F.col("scores").alias("rfm_score"), "segment"))
+        return scored.join(codes, "rfm_score", "left").select(
+            "customer_id", F.col("segment").alias(name)
+        )
+
+    before, after = snapshot(earlier, "from_segment"), snapshot(later, "to_segment")
+    return (
+        after.join(before, "customer_id", "left")
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import days_since
 from ..operators.ranking import global_ntile, top_per_group
 
 
@@ -86,7 +87,7 @@ def clean_sales_rfm(clean: DataFrame, as_of: str = "2005-06-01", n: int = 5) ->
         F.max(F.to_date("orderdate")).alias("last_date"), F.sum("sales").alias("sales")
     )
     metrics = per_order.groupBy("customername").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max("last_date")).cast("int").alias("r"),
+        days_since(F.max("last_date"), as_of).cast("int").alias("r"),
         F.count("ordernumber").alias("f"),
         F.sum("sales").cast("decimal(28,2)").alias("m"),
     )

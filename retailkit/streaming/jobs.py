@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import day_start, month_label
+from ..functions.columns import day_start, days_since, month_label
 from ..plans import cleaning
 from ..plans.ecommerce import completed_items_in_range
 from ..sources.tables import SCHEMAS
@@ -400,7 +400,7 @@ def start_rfm_metrics(spark: SparkSession, purchases: StreamSource, customers: D
             deltas.read(upto=batch_id).join(touched, "customer_id", "left_semi")
             .groupBy("customer_id")
             .agg(
-                F.datediff(F.lit(as_of).cast("date"), F.max("last_date")).cast("int").alias("r"),
+                days_since(F.max("last_date"), as_of).cast("int").alias("r"),
                 F.sum("new_orders").alias("f"),
                 F.sum("sales").cast("decimal(28,2)").alias("m"),
             )

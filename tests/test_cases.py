@@ -301,3 +301,29 @@ def test_percent_label_format(spark):
     assert [r.l for r in df.select(percent_label("v").alias("l")).collect()] == [
         "1234567.89%", "0.00%", None
     ]
+
+
+def test_staging_csv_keeps_quoted_blank(spark, scratch):
+    from retailkit.sources.tables import staging_table
+
+    path = f"{scratch}/lines.csv"
+    header = ",".join(RAW_ORDER_LINE_COLUMNS)
+    # Made-up lines: a quoted empty quantity stays '' and \N marks a NULL.
+    rows = ['1,"",3.5,1,10,1/2/2004 0:00' + ",a" * 15, '2,\\N,3.5,1,10,1/2/2004 0:00' + ",a" * 15]
+    with open(path, "w") as f:
+        f.write("\n".join([header, *rows]) + "\n")
+    got = [r.quantityordered for r in staging_table(spark, path).orderBy("ordernumber").collect()]
+    assert got == ["", None]
+
+
+def test_table_mutations(spark):
+    from retailkit.operators.table_ops import add_columns, delete_where, update_where
+
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 50)], "id int, q int")
+    added = add_columns(df, {"year_id": "int", "contactlastname": "string"})
+    assert added.dtypes[-2:] == [("year_id", "int"), ("contactlastname", "string")]
+    assert added.filter("year_id is not null").count() == 0
+    updated = update_where(df, F.col("q") > 10, {"q": F.lit(7)})
+    assert sorted((r.id, r.q) for r in updated.collect()) == [(1, 5), (2, None), (3, 7)]
+    kept = delete_where(df, F.col("q") > 10)
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
