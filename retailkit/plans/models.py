@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ecommerce import distinct_items
@@ -51,6 +51,22 @@ def _fit_score(train: DataFrame, score: DataFrame, numeric: list[str], categoric
     )
 
 
+def _stacked(labelled, cutoff: str, windows: int) -> DataFrame:
+    """Training rows from ``windows`` quarters before ``cutoff``, stacked.
+
+    ``labelled(start, end)`` gives features before ``start`` with label 1 for
+    activity in [start, end); unlabelled rows become 0.
+    """
+    frames = [
+        labelled(_shift(cutoff, -3 * i), _shift(cutoff, -3 * (i - 1))).fillna({"label": 0.0})
+        for i in range(1, windows + 1)
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 # RFM customers -------------------------------------------------------------
 
 def _purchase_features(purchases: DataFrame, customers: DataFrame, cutoff: str) -> DataFrame:
@@ -96,16 +112,21 @@ _RFM_NUMERIC = ["log_orders", "recency", "tenure", "log_spend", "orders_last_yea
 
 
 def repeat_purchase_propensity(customers: DataFrame, purchases: DataFrame,
-                               cutoff: str = "2023-10-01") -> DataFrame:
+                               cutoff: str = "2023-10-01", windows: int = 1) -> DataFrame:
     """Chance that each customer buys on or after ``cutoff``, from earlier purchases.
 
-    Trained out of time: features before ``cutoff`` − 3 months, labels from
-    that quarter; then applied to features before ``cutoff``.
+    Trained out of time on ``windows`` earlier quarters (features before each
+    quarter, label: a purchase within it), then applied to features before
+    ``cutoff``.  One quarter is the default: on the given tables, more
+    quarters did not rank better (the older the quarter, the more behaviour
+    has drifted).
     """
-    train_cut = _shift(cutoff, -3)
-    train = _purchase_features(purchases, customers, train_cut).join(
-        _bought_between(purchases, train_cut, cutoff), "customer_id", "left"
-    ).fillna({"label": 0.0})
+    train = _stacked(
+        lambda cut, end: _purchase_features(purchases, customers, cut).join(
+            _bought_between(purchases, cut, end), "customer_id", "left"
+        ),
+        cutoff, windows,
+    )
     score = _purchase_features(purchases, customers, cutoff)
     return _fit_score(train, score, _RFM_NUMERIC, ["country"], "customer_id")
 
@@ -196,19 +217,20 @@ _SHOP_NUMERIC = ["log_orders", "recency", "tenure", "cancelled", "returned", "re
 
 
 def shop_user_repeat_propensity(users: DataFrame, orders: DataFrame, items: DataFrame,
-                                cutoff: str = "2022-10-01") -> DataFrame:
-    """Chance that each buyer orders on or after ``cutoff``, learned out of time."""
-    train_cut = _shift(cutoff, -3)
-    labels = (
-        orders.filter(
-            F.col("user_id").isNotNull()
-            & (F.col("created_at") >= F.lit(train_cut).cast("timestamp_ntz"))
-            & (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        ).select("user_id").distinct().withColumn("label", F.lit(1.0))
-    )
-    train = _shop_features(users, orders, items, train_cut).join(labels, "user_id", "left").fillna(
-        {"label": 0.0}
-    )
+                                cutoff: str = "2022-10-01", windows: int = 1) -> DataFrame:
+    """Chance that each buyer orders on or after ``cutoff``, learned out of time
+    on ``windows`` earlier quarters."""
+    def labelled(cut: str, end: str) -> DataFrame:
+        labels = (
+            orders.filter(
+                F.col("user_id").isNotNull()
+                & (F.col("created_at") >= F.lit(cut).cast("timestamp_ntz"))
+                & (F.col("created_at") < F.lit(end).cast("timestamp_ntz"))
+            ).select("user_id").distinct().withColumn("label", F.lit(1.0))
+        )
+        return _shop_features(users, orders, items, cut).join(labels, "user_id", "left")
+
+    train = _stacked(labelled, cutoff, windows)
     score = _shop_features(users, orders, items, cutoff)
     return _fit_score(train, score, _SHOP_NUMERIC, ["gender", "traffic_source"], "user_id")
 
@@ -220,12 +242,18 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
     Learned from items created before ``cutoff`` (status 'returned' is the
     label); every item is scored.  Features: price, its ratio to the retail
     price, category and department, buyer age and gender, and the buyer's
-    earlier return share.
+    return share over items before ``cutoff``.  The share is a grouped
+    aggregate joined back (no window over a buyer's items, however many);
+    a training row leaves its own label out of it.
     """
     sold = distinct_items(items).select(
         "id", "user_id", "product_id", "created_at", "sale_price",
         (F.col("status") == "returned").cast("double").alias("label"),
     )
+    before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
+    history = sold.filter(before & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).cast("double").alias("_n"), F.sum("label").alias("_r")
+    )
     prod = products.select(
         F.col("id").alias("product_id"), "category", "department", "retail_price"
     )
@@ -234,17 +262,14 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
         F.coalesce("gender", F.lit("unknown")).alias("gender"),
         F.coalesce(F.col("age").cast("double"), F.lit(40.0)).alias("age"),
     )
-    # Buyer's return share over earlier items: a per-user window over the
-    # buyer's own items, ordered by time (bounded by one buyer's purchases).
-    w = Window.partitionBy("user_id").orderBy("created_at", "id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    own = F.when(before, F.col("label")).otherwise(F.lit(0.0))
+    n = F.coalesce(F.col("_n"), F.lit(0.0)) - F.when(before & F.col("_n").isNotNull(), 1.0).otherwise(0.0)
+    r = F.coalesce(F.col("_r"), F.lit(0.0)) - F.when(F.col("_n").isNotNull(), own).otherwise(0.0)
     feats = (
         sold.join(prod, "product_id", "left").join(people, "user_id", "left")
-        .withColumn("prior_items", F.count(F.lit(1)).over(w))
-        .withColumn("prior_returns", F.coalesce(F.sum("label").over(w), F.lit(0.0)))
+        .join(history, "user_id", "left")
         .select(
-            "id", "label",
+            "id", "label", "created_at",
             F.coalesce(F.col("sale_price").cast("double"), F.lit(0.0)).alias("price"),
             F.coalesce(
                 F.col("sale_price").cast("double") / F.col("retail_price").cast("double"),
@@ -254,8 +279,7 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
             F.coalesce("department", F.lit("unknown")).alias("department"),
             F.coalesce("gender", F.lit("unknown")).alias("gender"),
             F.coalesce("age", F.lit(40.0)).alias("age"),
-            ((F.col("prior_returns") + 0.1) / (F.col("prior_items") + 1.0)).alias("prior_return_share"),
-            F.col("created_at"),
+            ((r + 0.1) / (n + 1.0)).alias("prior_return_share"),
         )
     )
     train = feats.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))
