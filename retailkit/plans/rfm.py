@@ -71,12 +71,20 @@ def rfm_scores(customers: DataFrame, purchases: DataFrame, as_of: str = DEFAULT_
     )
 
 
-def rfm_segment_counts(scores: DataFrame, segment_codes: DataFrame) -> DataFrame:
-    """Customers per named segment, smallest first; unmapped codes drop out.
+def matchable_codes(segment_codes: DataFrame, n: int = 5) -> DataFrame:
+    """The rows of the code table whose code can equal a score code.
 
-    The code table has at most 9³ rows, so it is broadcast.
+    Score codes are three digits 1..n, so at most n³ distinct codes can match;
+    the other rows are dropped before the join.  The lookup is not hinted:
+    the planner broadcasts it while it stays under the broadcast threshold
+    (as a code table of unique codes does) and shuffles it otherwise.
     """
-    codes = F.broadcast(segment_codes.select("scores", "segment"))
+    return segment_codes.filter(F.col("scores").rlike(f"^[1-{n}]{{3}}$"))
+
+
+def rfm_segment_counts(scores: DataFrame, segment_codes: DataFrame, n: int = 5) -> DataFrame:
+    """Customers per named segment, smallest first; unmapped codes drop out."""
+    codes = matchable_codes(segment_codes, n).select("scores", "segment")
     return (
         scores.join(codes, scores["rfm_score"] == codes["scores"])
         .groupBy("segment")
@@ -101,7 +109,7 @@ def rfm_customer_segments(
 ) -> DataFrame:
     """The scored customer table: metrics, scores, code, segment name (NULL if unmapped)."""
     scored = rfm_scores_from_metrics(rfm_metrics(customers, purchases, as_of), n)
-    codes = F.broadcast(segment_codes.select(F.col("scores").alias("rfm_score"), "segment"))
+    codes = matchable_codes(segment_codes, n).select(F.col("scores").alias("rfm_score"), "segment")
     names = customers.select("customer_id", "customer_name", "country")
     return (
         scored.join(codes, "rfm_score", "left")
@@ -179,7 +187,9 @@ def rfm_segment_transitions(
     def snapshot(as_of: str, name: str) -> DataFrame:
         seen = purchases.filter(F.col("order_date") < F.lit(as_of).cast("date"))
         scored = rfm_scores_from_metrics(rfm_metrics(customers, seen, as_of), n)
-        codes = F.broadcast(segment_codes.select(F.col("scores").alias("rfm_score"), "segment"))
+        codes = matchable_codes(segment_codes, n).select(
+            F.col("scores").alias("rfm_score"), "segment"
+        )
         return scored.join(codes, "rfm_score", "left").select(
             "customer_id", F.col("segment").alias(name)
         )
