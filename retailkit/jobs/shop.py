@@ -60,6 +60,11 @@ def category_monthly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.category_monthly_profit(items, products)
 
 
+def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return ecommerce.category_revenue_share(items, products)
+
+
 def stock_on_hand_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.stock_on_hand_by_product(read_table(spark, tables_dir, "stock_units"))
 

@@ -238,6 +238,37 @@ def category_monthly_profit(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_revenue_share(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of the month's completed revenue.
+
+    Revenue is the sum of sale prices of completed items (status exactly
+    'completed'), each item id counted once since repeated rows of an id are
+    copies of one delivery; the month is the item's created_at month.  Rows
+    are aggregated per (month, product) before the product join and per
+    (month, category) before the month totals, so the window that spreads a
+    month's total over its categories sees one row per category.  ``share`` is
+    NULL when the month has no priced revenue.
+    """
+    completed = distinct_items(
+        items.filter(F.col("status") == F.lit("completed"))
+        .select("id", "product_id", "created_at", "sale_price")
+    )
+    per_product = completed.groupBy(
+        month_label("created_at").alias("month_year"), "product_id"
+    ).agg(F.sum("sale_price").alias("_revenue"))
+    prod = products.select(F.col("id").alias("product_id"), "category")
+    per_category = (
+        per_product.join(prod, "product_id")
+        .groupBy("month_year", "category")
+        .agg(F.sum("_revenue").cast("decimal(28,2)").alias("revenue"))
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("month_year")).cast("double")
+    return per_category.select(
+        "month_year", "category", "revenue",
+        F.try_divide(F.col("revenue").cast("double"), month_total).alias("share"),
+    )
+
+
 def stock_on_hand_by_product(stock: DataFrame) -> DataFrame:
     """Units, unsold units, their cost and the sell-through share per product."""
     on_hand = F.col("sold_at").isNull()

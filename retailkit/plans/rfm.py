@@ -137,6 +137,27 @@ def rfm_segment_by_country(segmented: DataFrame) -> DataFrame:
     )
 
 
+def rfm_segment_profile(segmented: DataFrame) -> DataFrame:
+    """Customers and mean recency, frequency and money per mapped segment.
+
+    Describes what each segment holds: a segment of recent, frequent, big
+    spenders shows small ``avg_r`` and large ``avg_f`` and ``avg_m``.  NULL
+    money is left out of ``avg_m``; customers whose code has no segment name
+    are left out.  One row per segment, so the result is as small as the code
+    table however many customers there are.
+    """
+    return (
+        segmented.filter(F.col("segment").isNotNull())
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("r").cast("double").alias("avg_r"),
+            F.avg("f").cast("double").alias("avg_f"),
+            F.avg("m").cast("double").alias("avg_m"),
+        )
+    )
+
+
 def approx_rfm_scores(
     metrics: DataFrame, n: int = 5, accuracy: int = 10000
 ) -> DataFrame:

@@ -327,3 +327,42 @@ def test_table_mutations(spark):
     assert sorted((r.id, r.q) for r in updated.collect()) == [(1, 5), (2, None), (3, 7)]
     kept = delete_where(df, F.col("q") > 10)
     assert sorted(r.id for r in kept.collect()) == [1, 2]
+
+
+def test_category_revenue_share(spark):
+    items = make(spark, "shop_order_items", [
+        # Item 1 delivered twice: the copy must not count again.
+        {"id": 1, "order_id": 1, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal(30)},
+        {"id": 1, "order_id": 1, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal(30)},
+        {"id": 2, "order_id": 2, "product_id": 2, "status": "completed",
+         "created_at": ts(2021, 3, 9), "sale_price": Decimal(10)},
+        {"id": 3, "order_id": 2, "product_id": 2, "status": "Completed",
+         "created_at": ts(2021, 3, 9), "sale_price": Decimal(99)},
+        {"id": 4, "order_id": 3, "product_id": 2, "status": "completed",
+         "created_at": ts(2021, 3, 10), "sale_price": None},
+        {"id": 5, "order_id": 4, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 4, 1), "sale_price": None},
+    ])
+    products = make(spark, "shop_products", [
+        {"id": 1, "category": "Tops"}, {"id": 2, "category": "Jeans"},
+    ])
+    got = {(r.month_year, r.category): (r.revenue, r.share)
+           for r in ecommerce.category_revenue_share(items, products).collect()}
+    assert got == {
+        ("2021-03", "Tops"): (Decimal(30), 0.75),
+        ("2021-03", "Jeans"): (Decimal(10), 0.25),
+        ("2021-04", "Tops"): (None, None),
+    }
+
+
+def test_rfm_segment_profile(spark):
+    segmented = spark.createDataFrame(
+        [(1, 10, 1, Decimal("5.00"), "gone"), (2, 30, 3, Decimal("15.00"), "gone"),
+         (3, 2, 9, None, "champion"), (4, 1, 1, Decimal("1.00"), None)],
+        "customer_id bigint, r int, f bigint, m decimal(28,2), segment string",
+    )
+    got = {r.segment: (r.customers, r.avg_r, r.avg_f, r.avg_m)
+           for r in rfm.rfm_segment_profile(segmented).collect()}
+    assert got == {"gone": (2, 20.0, 2.0, 10.0), "champion": (1, 2.0, 9.0, None)}
