@@ -65,6 +65,18 @@ def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.category_revenue_share(items, products)
 
 
+def brand_revenue_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return ecommerce.brand_revenue_by_department(items, products)
+
+
+def distribution_center_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, orders, products = read_tables(
+        spark, tables_dir, "shop_order_items", "shop_orders", "shop_products"
+    )
+    return ecommerce.distribution_center_fulfilment(items, orders, products)
+
+
 def stock_on_hand_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.stock_on_hand_by_product(read_table(spark, tables_dir, "stock_units"))
 

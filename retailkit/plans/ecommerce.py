@@ -269,6 +269,81 @@ def category_revenue_share(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def brand_revenue_by_department(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed revenue and distinct buyers per product brand, department and month.
+
+    Completed means status exactly 'completed'; each item id counts once.  The
+    month is the item's created_at month.  Items are first reduced to one row
+    per (month, product, buyer), which keeps buyer identity for the distinct
+    count while map-side aggregation collapses a hot product; only those rows
+    meet the catalogue.  Brands of one department are compared side by side,
+    so each row also carries the brand's share of its department's revenue
+    that month (NULL when the department has no priced revenue).
+    """
+    completed = distinct_items(
+        items.filter(F.col("status") == F.lit("completed"))
+        .select("id", "user_id", "product_id", "created_at", "sale_price")
+    )
+    per_buyer = completed.groupBy(
+        month_label("created_at").alias("month_year"), "product_id", "user_id"
+    ).agg(F.sum("sale_price").alias("_revenue"))
+    prod = products.select(F.col("id").alias("product_id"), "brand", "department")
+    per_brand = (
+        per_buyer.join(prod, "product_id")
+        .groupBy("month_year", "department", "brand")
+        .agg(
+            F.sum("_revenue").cast("decimal(28,2)").alias("revenue"),
+            F.count_distinct("user_id").alias("buyers"),
+        )
+    )
+    dept_total = F.sum("revenue").over(Window.partitionBy("month_year", "department"))
+    return per_brand.select(
+        "month_year", "department", "brand", "revenue", "buyers",
+        F.try_divide(F.col("revenue").cast("double"), dept_total.cast("double"))
+        .alias("department_share"),
+    )
+
+
+def distribution_center_fulfilment(
+    items: DataFrame, orders: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Mean hours from order placement to item shipment per distribution center and month.
+
+    An item ships from the distribution center of its product; the clock
+    starts at its order's created_at and the month is that order's month.
+    Each item id counts once; items not yet shipped count towards ``items``
+    but not the mean.  Items join orders on order_id (a sort-merge join whose
+    skewed partitions adaptive execution splits), are reduced to one row per
+    (month, product) and only then meet the catalogue.
+    """
+    hour_us = F.lit(3_600_000_000.0)
+    item_rows = distinct_items(items.select("id", "order_id", "product_id", "shipped_at"))
+    placed = orders.select("order_id", F.col("created_at").alias("_placed"))
+    timed = item_rows.join(placed, "order_id").select(
+        month_label("_placed").alias("month_year"),
+        "product_id",
+        "shipped_at",
+        (F.timestamp_diff("MICROSECOND", F.col("_placed"), F.col("shipped_at")) / hour_us)
+        .alias("_hours"),
+    )
+    per_product = timed.groupBy("month_year", "product_id").agg(
+        F.count(F.lit(1)).alias("_items"),
+        F.count("shipped_at").alias("_shipped"),
+        F.sum("_hours").alias("_hours"),
+    )
+    prod = products.select(F.col("id").alias("product_id"), "distribution_center_id")
+    return (
+        per_product.join(prod, "product_id")
+        .groupBy("distribution_center_id", "month_year")
+        .agg(
+            F.sum("_items").alias("items"),
+            F.sum("_shipped").alias("shipped"),
+            F.try_divide(F.sum("_hours"), F.sum("_shipped").cast("double"))
+            .alias("hours_to_ship"),
+        )
+    )
+
+
 def stock_on_hand_by_product(stock: DataFrame) -> DataFrame:
     """Units, unsold units, their cost and the sell-through share per product."""
     on_hand = F.col("sold_at").isNull()

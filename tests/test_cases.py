@@ -366,3 +366,67 @@ def test_rfm_segment_profile(spark):
     got = {r.segment: (r.customers, r.avg_r, r.avg_f, r.avg_m)
            for r in rfm.rfm_segment_profile(segmented).collect()}
     assert got == {"gone": (2, 20.0, 2.0, 10.0), "champion": (1, 2.0, 9.0, None)}
+
+
+def test_brand_revenue_by_department(spark):
+    items = make(spark, "shop_order_items", [
+        # Item 1 delivered twice: counted once.
+        {"id": 1, "order_id": 1, "user_id": 7, "product_id": 1, "status": "completed",
+         "created_at": ts(2022, 5, 1), "sale_price": Decimal(40)},
+        {"id": 1, "order_id": 1, "user_id": 7, "product_id": 1, "status": "completed",
+         "created_at": ts(2022, 5, 1), "sale_price": Decimal(40)},
+        # Same buyer, another product of the same brand: one buyer.
+        {"id": 2, "order_id": 2, "user_id": 7, "product_id": 2, "status": "completed",
+         "created_at": ts(2022, 5, 3), "sale_price": Decimal(20)},
+        {"id": 3, "order_id": 3, "user_id": 8, "product_id": 3, "status": "completed",
+         "created_at": ts(2022, 5, 4), "sale_price": Decimal(20)},
+        # Not completed, unknown product, and a NULL buyer.
+        {"id": 4, "order_id": 4, "user_id": 9, "product_id": 3, "status": "returned",
+         "created_at": ts(2022, 5, 4), "sale_price": Decimal(500)},
+        {"id": 5, "order_id": 5, "user_id": 9, "product_id": 99, "status": "completed",
+         "created_at": ts(2022, 5, 4), "sale_price": Decimal(500)},
+        {"id": 6, "order_id": 6, "user_id": None, "product_id": 4, "status": "completed",
+         "created_at": ts(2022, 6, 1), "sale_price": None},
+    ])
+    products = make(spark, "shop_products", [
+        {"id": 1, "brand": "Acme", "department": "Women"},
+        {"id": 2, "brand": "Acme", "department": "Women"},
+        {"id": 3, "brand": "Zeta", "department": "Women"},
+        {"id": 4, "brand": "Acme", "department": "Men"},
+    ])
+    got = {(r.month_year, r.department, r.brand): (r.revenue, r.buyers, r.department_share)
+           for r in ecommerce.brand_revenue_by_department(items, products).collect()}
+    assert got == {
+        ("2022-05", "Women", "Acme"): (Decimal(60), 1, 0.75),
+        ("2022-05", "Women", "Zeta"): (Decimal(20), 1, 0.25),
+        ("2022-06", "Men", "Acme"): (None, 0, None),
+    }
+
+
+def test_distribution_center_fulfilment(spark):
+    orders = make(spark, "shop_orders", [
+        {"order_id": 1, "status": "shipped", "created_at": ts(2022, 1, 31, 20)},
+        {"order_id": 2, "status": "processing", "created_at": ts(2022, 2, 1)},
+    ])
+    items = make(spark, "shop_order_items", [
+        # Item 1 delivered twice: counted once.  It ships in February but its
+        # order was placed in January, which decides the month.
+        {"id": 1, "order_id": 1, "product_id": 1, "status": "shipped",
+         "created_at": ts(2022, 2, 1, 2), "shipped_at": ts(2022, 2, 2, 8)},
+        {"id": 1, "order_id": 1, "product_id": 1, "status": "shipped",
+         "created_at": ts(2022, 2, 1, 2), "shipped_at": ts(2022, 2, 2, 8)},
+        {"id": 2, "order_id": 1, "product_id": 2, "status": "shipped",
+         "created_at": ts(2022, 2, 1, 2), "shipped_at": ts(2022, 2, 1, 8)},
+        # Not shipped yet: counted, not timed.
+        {"id": 3, "order_id": 2, "product_id": 1, "status": "processing",
+         "created_at": ts(2022, 2, 1)},
+        # Its order is unknown: no row.
+        {"id": 4, "order_id": 3, "product_id": 1, "status": "shipped",
+         "created_at": ts(2022, 2, 1), "shipped_at": ts(2022, 2, 3)},
+    ])
+    products = make(spark, "shop_products", [
+        {"id": 1, "distribution_center_id": 10}, {"id": 2, "distribution_center_id": 10},
+    ])
+    got = {(r.distribution_center_id, r.month_year): (r.items, r.shipped, r.hours_to_ship)
+           for r in ecommerce.distribution_center_fulfilment(items, orders, products).collect()}
+    assert got == {(10, "2022-01"): (2, 2, 24.0), (10, "2022-02"): (1, 0, None)}
