@@ -24,16 +24,18 @@ def _year_month(col: str = "created_at"):
 
 
 def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame,
-                 as_written: bool = False) -> DataFrame:
+                 as_written: bool = False, weight: str | None = "num_of_item") -> DataFrame:
     """year, month, tpv, tpo, total_cost and presence flags of each side.
 
-    tpv sums sale_price × the order's num_of_item over joined order-item rows
-    (rounded to 2); tpo counts those rows; total_cost sums the product cost
-    once per row (rounded to 2).
+    tpv sums sale_price × the order's ``weight`` column (num_of_item by
+    default, as the dashboard has always reported it) over joined order-item
+    rows, rounded to 2; ``weight=None`` sums the prices alone.  tpo counts
+    those rows; total_cost sums the product cost once per row (rounded to 2).
     """
     prod = products.select(F.col("id").alias("product_id"), F.col("cost"))
-    o = orders.select("order_id", "num_of_item", *_year_month())
-    tpv = round_half_up(F.sum(F.col("_price_sum") * F.col("num_of_item")), 2)
+    w = F.col(weight) if weight else F.lit(1)
+    o = orders.select("order_id", w.alias("_weight"), *_year_month())
+    tpv = round_half_up(F.sum(F.col("_price_sum") * F.col("_weight")), 2)
     if not as_written:
         # One pass over the items: price, rows and cost per order together.
         per_order = (

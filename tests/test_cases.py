@@ -430,3 +430,24 @@ def test_distribution_center_fulfilment(spark):
     got = {(r.distribution_center_id, r.month_year): (r.items, r.shipped, r.hours_to_ship)
            for r in ecommerce.distribution_center_fulfilment(items, orders, products).collect()}
     assert got == {(10, "2022-01"): (2, 2, 24.0), (10, "2022-02"): (1, 0, None)}
+
+
+def test_tpv_weight_is_optional(spark):
+    orders = make(spark, "shop_orders", [
+        {"order_id": 1, "status": "completed", "created_at": ts(2021, 3, 1), "num_of_item": 2},
+        {"order_id": 2, "status": "completed", "created_at": ts(2021, 3, 2), "num_of_item": None},
+    ])
+    items = make(spark, "shop_order_items", [
+        {"id": 1, "order_id": 1, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 3, 1), "sale_price": Decimal(10)},
+        {"id": 2, "order_id": 1, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 3, 1), "sale_price": Decimal(5)},
+        {"id": 3, "order_id": 2, "product_id": 1, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal(7)},
+    ])
+    products = make(spark, "shop_products", [{"id": 1, "cost": Decimal(1)}])
+    weighted = kpi.monthly_tpv(kpi.monthly_base(orders, items, products)).collect()
+    plain = kpi.monthly_tpv(kpi.monthly_base(orders, items, products, weight=None)).collect()
+    # Weighted: (10 + 5) × 2, and the order without an item count adds nothing.
+    assert [r.tpv for r in weighted] == [Decimal(30)]
+    assert [r.tpv for r in plain] == [Decimal(22)]
