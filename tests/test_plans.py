@@ -9,6 +9,7 @@ QUERIES = [
     "top_products_by_profit", "top_products_by_profit_as_written", "category_monthly_profit",
     "trailing_category_revenue", "cohort_matrix", "cohort_retention", "age_extremes",
     "customer_order_summary", "monthly_new_vs_returning_users", "returns_rate_by_category",
+    "category_revenue_share", "brand_revenue_by_department", "distribution_center_fulfilment",
 ]
 
 
@@ -43,3 +44,21 @@ def test_quintiles_without_single_task_ntile(spark, sf01, name):
 @pytest.mark.parametrize("name", ["age_extremes", "cohort_index"])
 def test_group_extremes_without_windows(spark, sf01, name):
     assert "Window [" not in _plan(runner(name)(spark, sf01))
+
+
+def test_configure_applies_recommended_settings_then_overrides():
+    from retailkit.session import RECOMMENDED_CONF, configure
+
+    class Recorder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, key, value):
+            self.conf[key] = value
+            return self
+
+    got = configure(Recorder(), spark_sql_shuffle_partitions="4000",
+                    spark_sql_session_timeZone="UTC").conf
+    assert got["spark.sql.shuffle.partitions"] == "4000"
+    assert got["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert set(RECOMMENDED_CONF) <= set(got)
