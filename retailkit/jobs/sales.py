@@ -130,6 +130,10 @@ def top_line_in_uk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.top_line_in_country(clean_table(spark, tables_dir), country="UK")
 
 
+def country_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.country_revenue_by_year(clean_table(spark, tables_dir))
+
+
 def clean_sales_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.clean_sales_rfm(clean_table(spark, tables_dir))
 

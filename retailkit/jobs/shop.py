@@ -113,6 +113,10 @@ def monthly_new_vs_returning_users(spark: SparkSession, tables_dir: str) -> Data
     return ecommerce.monthly_new_vs_returning_users(read_table(spark, tables_dir, "shop_orders"))
 
 
+def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ecommerce.order_status_mix(read_table(spark, tables_dir, "shop_orders"))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_fulfilment_times(read_table(spark, tables_dir, "shop_orders"))
 

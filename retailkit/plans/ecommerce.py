@@ -475,6 +475,23 @@ def monthly_new_vs_returning_users(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Orders per status and month of creation, and each status's share of the month.
+
+    Shows how many orders of a month were completed, shipped, still
+    processing, cancelled or returned.  The month total is a window over the
+    grouped rows (a handful of statuses per month).
+    """
+    per_status = orders.groupBy(month_label("created_at").alias("month_year"), "status").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    month_total = F.sum("orders").over(Window.partitionBy("month_year"))
+    return per_status.select(
+        "month_year", "status", "orders",
+        (F.col("orders") / month_total).cast("double").alias("share"),
+    )
+
+
 def order_fulfilment_times(orders: DataFrame) -> DataFrame:
     """Mean hours from order to shipment and shipment to delivery, per month."""
     hour_us = F.lit(3_600_000_000.0)

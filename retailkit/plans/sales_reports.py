@@ -8,7 +8,7 @@ smaller product line, so each result is deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_since
@@ -102,3 +102,28 @@ def clean_sales_rfm(clean: DataFrame, as_of: str = "2005-06-01", n: int = 5) ->
             F.col("m_score").cast("string"),
         ).alias("rfm_score"),
     )
+
+
+def country_revenue_by_year(clean: DataFrame) -> DataFrame:
+    """Revenue, order lines, distinct orders and customers per country and year.
+
+    The year is that of ``orderdate``.  ``year_share`` is the country's part
+    of the year's revenue over all countries (NULL when the year has none).
+    Per-country totals come from one grouped aggregate (distinct counts
+    shuffle on (country, year, value), so a dominant country still spreads);
+    the year total is a window over those few rows.
+    """
+    per_country = clean.groupBy(
+        "country", F.year("orderdate").cast("int").alias("year_id")
+    ).agg(
+        F.sum("sales").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("order_lines"),
+        F.count_distinct("ordernumber").alias("orders"),
+        F.count_distinct("customername").alias("customers"),
+    )
+    year_total = F.sum("revenue").over(Window.partitionBy("year_id"))
+    return per_country.select(
+        "country", "year_id", "revenue", "order_lines", "orders", "customers",
+        F.try_divide(F.col("revenue").cast("double"), year_total.cast("double"))
+        .alias("year_share"),
+    )

@@ -451,3 +451,40 @@ def test_tpv_weight_is_optional(spark):
     # Weighted: (10 + 5) × 2, and the order without an item count adds nothing.
     assert [r.tpv for r in weighted] == [Decimal(30)]
     assert [r.tpv for r in plain] == [Decimal(22)]
+
+
+def test_order_status_mix(spark):
+    orders = make(spark, "shop_orders", [
+        {"order_id": 1, "status": "completed", "created_at": ts(2022, 7, 1)},
+        {"order_id": 2, "status": "completed", "created_at": ts(2022, 7, 9)},
+        {"order_id": 3, "status": "cancelled", "created_at": ts(2022, 7, 31, 23, 59)},
+        {"order_id": 4, "status": "returned", "created_at": ts(2022, 8, 1)},
+    ])
+    got = {(r.month_year, r.status): (r.orders, r.share)
+           for r in ecommerce.order_status_mix(orders).collect()}
+    assert got == {
+        ("2022-07", "completed"): (2, 2 / 3),
+        ("2022-07", "cancelled"): (1, 1 / 3),
+        ("2022-08", "returned"): (1, 1.0),
+    }
+
+
+def test_country_revenue_by_year(spark):
+    clean = spark.createDataFrame(
+        [
+            ("UK", dt.date(2004, 1, 5), Decimal("30.00"), 10, "A"),
+            ("UK", dt.date(2004, 1, 5), Decimal("10.00"), 10, "A"),
+            ("UK", dt.date(2004, 3, 1), Decimal("20.00"), 11, "B"),
+            ("USA", dt.date(2004, 6, 1), Decimal("140.00"), 12, "C"),
+            # A line without a price and a line without a customer name.
+            ("USA", dt.date(2005, 2, 1), None, 13, None),
+        ],
+        "country string, orderdate date, sales decimal(18,2), ordernumber int, customername string",
+    )
+    got = {(r.country, r.year_id): (r.revenue, r.order_lines, r.orders, r.customers, r.year_share)
+           for r in sales_reports.country_revenue_by_year(clean).collect()}
+    assert got == {
+        ("UK", 2004): (Decimal("60.00"), 3, 2, 2, 0.3),
+        ("USA", 2004): (Decimal("140.00"), 1, 1, 1, 0.7),
+        ("USA", 2005): (None, 1, 1, 0, None),
+    }
