@@ -50,12 +50,13 @@ def _segmented(spark: SparkSession, tables_dir: str, as_of: str = rfm.DEFAULT_AS
 def publish_rfm_customer_segments(
     spark: SparkSession, tables_dir: str, target: str, as_of: str = rfm.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the scored customer table partitioned by ``as_of``; return that slice.
+    """Add the scored customer table as partition ``as_of`` of ``target``; return it.
 
-    A rerun for the same ``as_of`` replaces only its partition.
+    Each scoring date is its own partition, so the table keeps the history of
+    snapshots; publishing a date that is already there fails instead of
+    replacing it.
     """
-    table = _segmented(spark, tables_dir, as_of).withColumn("as_of", F.lit(as_of))
-    publish_table(table, target, partition_by=["as_of"])
+    publish_table(_segmented(spark, tables_dir, as_of), target, partition={"as_of": as_of})
     return spark.read.parquet(target).filter(F.col("as_of") == as_of).drop("as_of")
 
 

@@ -157,7 +157,7 @@ def monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_kpi_dashboard(
     spark: SparkSession, tables_dir: str, target: str, as_written: bool = False
 ) -> DataFrame:
-    """Write the dashboard (one sorted file, replacing the previous one) and read it back."""
+    """Write the dashboard as a new table (one sorted file) and read it back."""
     dashboard = kpi.kpi_dashboard(_base(spark, tables_dir, as_written), as_written)
     publish_table(dashboard, target, single_file=True, sort_by=["year", "month"])
     return spark.read.parquet(target)

@@ -1,10 +1,10 @@
-"""Publishing results as Parquet tables.
+"""Publishing results as Parquet tables, without replacing anything written before.
 
-``publish_table`` replaces one table (optionally one partition of it).
+``publish_table`` writes one new table, or one new partition of a table.
 ``publish_tables`` writes a set of tables that must change together: each run
-goes to its own version folder and a small pointer table is replaced last, so
-readers of ``read_published`` see either the old set or the new set, never a
-mix.  Old version folders are kept; retention is left to the operator.
+goes to its own version folder, and a small commit marker is added last, so
+readers of ``read_published`` see the newest fully written set, never a mix.
+Old versions are kept; retention is left to the operator.
 """
 
 from __future__ import annotations
@@ -12,34 +12,40 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_current"
+COMMITS = "_commits"
 
 
 def publish_table(
     df: DataFrame,
     path: str,
-    partition_by: list[str] | None = None,
+    partition: dict[str, str] | None = None,
     single_file: bool = False,
     sort_by: list[str] | None = None,
-) -> None:
-    """Write ``df`` to ``path``, replacing what is there.
+) -> str:
+    """Write ``df`` as a new table at ``path``, or as a new partition of it.
 
-    With ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite), so a rerun for the same partition value
-    replaces just that slice.  ``single_file`` is for small, bounded results
-    such as a monthly dashboard, where one sorted file is friendlier to readers.
+    Nothing that exists is replaced or removed: the write fails if its folder
+    is already there.  With ``partition`` (column to value, e.g.
+    ``{"as_of": "2024-01-01"}``) the rows go to ``path/as_of=2024-01-01``,
+    which Spark reads back as a partition column of ``path``; each new value
+    adds a partition beside the earlier ones.  ``single_file`` is for small,
+    bounded results such as a monthly dashboard, where one sorted file is
+    friendlier to readers.  Returns the folder written.
     """
+    target = path.rstrip("/")
+    for key, value in (partition or {}).items():
+        target = f"{target}/{key}={value}"
     out = df
     if single_file:
         out = out.repartition(1)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    out.write.mode("errorifexists").parquet(target)
+    return target
 
 
 def publish_tables(
@@ -48,29 +54,37 @@ def publish_tables(
     root: str,
     sort_by: dict[str, list[str]] | None = None,
 ) -> str:
-    """Write several tables as one version and switch readers to it at once.
+    """Write several tables as one version and make them visible together.
 
     Returns the version id.  Each table is written to
-    ``<root>/v=<version>/<name>``; the pointer ``<root>/_current`` is replaced
-    only after every table has been written.
+    ``<root>/v=<version>/<name>``; only after every table is written does a
+    one-row marker ``<root>/_commits/<version>`` appear, and readers take the
+    newest marked version.  Version ids start with the time in nanoseconds,
+    so they sort in publishing order.
     """
-    version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    base = root.rstrip("/")
     sort_by = sort_by or {}
     for name, df in tables.items():
         out = df.sortWithinPartitions(*sort_by[name]) if name in sort_by else df
-        out.write.mode("error").parquet(f"{root.rstrip('/')}/v={version}/{name}")
+        out.write.mode("errorifexists").parquet(f"{base}/v={version}/{name}")
     (
         spark.createDataFrame([(version,)], "version string")
         .coalesce(1)
-        .write.mode("overwrite")
-        .json(f"{root.rstrip('/')}/{POINTER}")
+        .write.mode("errorifexists")
+        .json(f"{base}/{COMMITS}/{version}")
     )
     return version
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the version that ``publish_tables`` switched to last."""
-    version = spark.read.schema("version string").json(f"{root.rstrip('/')}/{POINTER}").first()
-    if version is None:
+    """Read one table of the newest version that ``publish_tables`` completed."""
+    base = root.rstrip("/")
+    try:
+        markers = spark.read.schema("version string").json(f"{base}/{COMMITS}/*")
+    except AnalysisException:
+        raise FileNotFoundError(f"nothing published under {root}") from None
+    newest = markers.agg(F.max("version").alias("v")).first()["v"]
+    if newest is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/v={version['version']}/{name}")
+    return spark.read.parquet(f"{base}/v={newest}/{name}")

@@ -25,7 +25,7 @@ from ..functions.columns import day_start, days_since, month_label
 from ..plans import cleaning
 from ..plans.ecommerce import completed_items_in_range
 from ..sources.tables import SCHEMAS
-from .slices import SliceTable, latest_per_key, run_id_for
+from .slices import SliceTable, latest_per_key, read_latest_result, run_id_for, write_result
 
 
 @dataclass
@@ -166,9 +166,7 @@ def start_monthly_activity(spark: SparkSession, source: StreamSource, out: str,
         )
         pairs.write(fresh, batch_id)
         counts.write(rows.groupBy("month_year").agg(F.count("order_id").alias("rows")), batch_id)
-        _monthly_activity_result(pairs, counts, batch_id).write.mode("overwrite").parquet(
-            f"{out}/result"
-        )
+        write_result(_monthly_activity_result(pairs, counts, batch_id), out, batch_id)
 
     return _start(source.read(spark), checkpoint, update, available_now)
 
@@ -184,8 +182,8 @@ def _monthly_activity_result(pairs: SliceTable, counts: SliceTable, upto: int) -
 
 
 def read_result(spark: SparkSession, out: str) -> DataFrame:
-    """The result table that a job rewrites after every micro-batch."""
-    return spark.read.parquet(f"{out}/result")
+    """The result table as of the newest micro-batch (one slice per batch)."""
+    return read_latest_result(spark, out)
 
 
 # Daily category revenue ----------------------------------------------------
@@ -212,12 +210,12 @@ def start_daily_category_revenue(spark: SparkSession, source: StreamSource, prod
             .agg(F.count(F.lit(1)).alias("items"), F.sum("sale_price").alias("revenue"))
         )
         sums.write(part, batch_id)
-        (
+        result = (
             sums.read(upto=batch_id).groupBy("day", "category")
             .agg(F.sum("items").alias("items"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-            .write.mode("overwrite").parquet(f"{out}/result")
         )
+        write_result(result, out, batch_id)
 
     return _start(source.read(spark), checkpoint, update, available_now)
 
@@ -275,12 +273,12 @@ def start_monthly_tpv_tpo(spark: SparkSession, orders: StreamSource, items: Stre
             ),
             batch_id,
         )
-        (
+        result = (
             contrib.read(upto=batch_id).groupBy("year", "month")
             .agg(F.round(F.sum("tpv"), 2).cast("decimal(38,2)").alias("tpv"),
                  F.sum("tpo").cast("bigint").alias("tpo"))
-            .write.mode("overwrite").parquet(f"{out}/result")
         )
+        write_result(result, out, batch_id)
 
     return _start(o.unionByName(i), checkpoint, update, available_now)
 

@@ -75,3 +75,25 @@ def latest_per_key(slices: DataFrame, keys: list[str], values: list[str]) -> Dat
     """
     latest = F.max_by(F.struct(*values), F.struct(F.col(RUN), F.col(BATCH)))
     return slices.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
+
+
+def write_result(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write the job's whole (bounded) result as of ``batch_id`` as its own slice.
+
+    Earlier results stay; a replay of the batch replaces only the slice that
+    this batch writes, as ``SliceTable.write`` does.
+    """
+    (
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(f"{out}/result")
+    )
+
+
+def read_latest_result(spark: SparkSession, out: str) -> DataFrame:
+    """The result slice of the newest micro-batch."""
+    slices = spark.read.parquet(f"{out}/result")
+    newest = slices.agg(F.max(BATCH).alias("b")).first()["b"]
+    return slices.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
