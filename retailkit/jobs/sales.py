@@ -134,6 +134,10 @@ def country_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.country_revenue_by_year(clean_table(spark, tables_dir))
 
 
+def product_line_revenue_year_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.product_line_revenue_year_to_date(clean_table(spark, tables_dir))
+
+
 def clean_sales_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.clean_sales_rfm(clean_table(spark, tables_dir))
 

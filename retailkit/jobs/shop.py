@@ -117,6 +117,11 @@ def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_status_mix(read_table(spark, tables_dir, "shop_orders"))
 
 
+def traffic_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users, orders = read_tables(spark, tables_dir, "shop_users", "shop_orders")
+    return ecommerce.traffic_source_conversion(users, orders)
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_fulfilment_times(read_table(spark, tables_dir, "shop_orders"))
 

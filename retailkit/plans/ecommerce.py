@@ -492,6 +492,28 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
     )
 
 
+def traffic_source_conversion(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Users per traffic source and signup month, and the share who became buyers.
+
+    A buyer is a user with at least one order of status exactly 'completed',
+    at any time.  Completed orders are reduced to one row per buyer (map-side
+    aggregation collapses a user with very many orders) before they meet the
+    users, so the join pairs one row per user on each side.
+    """
+    buyers = (
+        orders.filter((F.col("status") == F.lit("completed")) & F.col("user_id").isNotNull())
+        .groupBy(F.col("user_id").alias("id"))
+        .agg(F.lit(True).alias("_buyer"))
+    )
+    return (
+        users.select("id", "traffic_source", month_label("created_at").alias("signup_month"))
+        .join(buyers, "id", "left")
+        .groupBy("traffic_source", "signup_month")
+        .agg(F.count(F.lit(1)).alias("users"), F.count("_buyer").alias("buyers"))
+        .withColumn("conversion", (F.col("buyers") / F.col("users")).cast("double"))
+    )
+
+
 def order_fulfilment_times(orders: DataFrame) -> DataFrame:
     """Mean hours from order to shipment and shipment to delivery, per month."""
     hour_us = F.lit(3_600_000_000.0)

@@ -127,3 +127,22 @@ def country_revenue_by_year(clean: DataFrame) -> DataFrame:
         F.try_divide(F.col("revenue").cast("double"), year_total.cast("double"))
         .alias("year_share"),
     )
+
+
+def product_line_revenue_year_to_date(clean: DataFrame) -> DataFrame:
+    """Monthly revenue of each product line and its running total within the year.
+
+    Months without sales of a line do not appear.  Lines are first reduced to
+    one row per (line, year, month) by a grouped aggregate; the running total
+    is a window over those rows, at most twelve per (line, year).
+    """
+    monthly = clean.groupBy("productline", "year_id", "month_id").agg(
+        F.sum("sales").cast("decimal(28,2)").alias("revenue")
+    )
+    to_date = Window.partitionBy("productline", "year_id").orderBy("month_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.select(
+        "productline", "year_id", "month_id", "revenue",
+        F.sum("revenue").over(to_date).cast("decimal(28,2)").alias("revenue_to_date"),
+    )

@@ -488,3 +488,50 @@ def test_country_revenue_by_year(spark):
         ("USA", 2004): (Decimal("140.00"), 1, 1, 1, 0.7),
         ("USA", 2005): (None, 1, 1, 0, None),
     }
+
+
+def test_traffic_source_conversion(spark):
+    users = make(spark, "shop_users", [
+        {"id": 1, "traffic_source": "Search", "created_at": ts(2021, 1, 3)},
+        {"id": 2, "traffic_source": "Search", "created_at": ts(2021, 1, 20)},
+        {"id": 3, "traffic_source": "Email", "created_at": ts(2021, 1, 5)},
+        {"id": 4, "traffic_source": None, "created_at": ts(2021, 2, 1)},
+    ])
+    orders = make(spark, "shop_orders", [
+        # User 1 buys twice: one buyer.
+        {"order_id": 1, "user_id": 1, "status": "completed", "created_at": ts(2021, 2, 1)},
+        {"order_id": 2, "user_id": 1, "status": "completed", "created_at": ts(2021, 3, 1)},
+        # Only cancelled or returned orders: not a buyer.
+        {"order_id": 3, "user_id": 2, "status": "cancelled", "created_at": ts(2021, 2, 1)},
+        {"order_id": 4, "user_id": 3, "status": "returned", "created_at": ts(2021, 2, 1)},
+        # A buyer unknown to the users table, and an order without a user.
+        {"order_id": 5, "user_id": 99, "status": "completed", "created_at": ts(2021, 2, 1)},
+        {"order_id": 6, "user_id": None, "status": "completed", "created_at": ts(2021, 2, 1)},
+        {"order_id": 7, "user_id": 4, "status": "completed", "created_at": ts(2021, 2, 2)},
+    ])
+    got = {(r.traffic_source, r.signup_month): (r.users, r.buyers, r.conversion)
+           for r in ecommerce.traffic_source_conversion(users, orders).collect()}
+    assert got == {
+        ("Search", "2021-01"): (2, 1, 0.5),
+        ("Email", "2021-01"): (1, 0, 0.0),
+        (None, "2021-02"): (1, 1, 1.0),
+    }
+
+
+def test_product_line_revenue_year_to_date(spark):
+    clean = spark.createDataFrame(
+        [
+            ("Ships", 2004, 1, Decimal("10.00")), ("Ships", 2004, 1, Decimal("5.00")),
+            ("Ships", 2004, 3, Decimal("20.00")), ("Ships", 2005, 1, Decimal("7.00")),
+            ("Planes", 2004, 2, Decimal("1.50")),
+        ],
+        "productline string, year_id int, month_id int, sales decimal(18,2)",
+    )
+    got = {(r.productline, r.year_id, r.month_id): (r.revenue, r.revenue_to_date)
+           for r in sales_reports.product_line_revenue_year_to_date(clean).collect()}
+    assert got == {
+        ("Ships", 2004, 1): (Decimal("15.00"), Decimal("15.00")),
+        ("Ships", 2004, 3): (Decimal("20.00"), Decimal("35.00")),
+        ("Ships", 2005, 1): (Decimal("7.00"), Decimal("7.00")),
+        ("Planes", 2004, 2): (Decimal("1.50"), Decimal("1.50")),
+    }
