@@ -7,7 +7,7 @@ from the cost side are tracked with a matched-row count, so the result is the
 same as joining three separate monthly aggregates.  Growth is a window over
 the monthly rows, whose number is bounded by the calendar.
 
-``as_written=True`` reproduces the source script: cost joins an item's id to
+``as_written=True`` reproduces the legacy SQL dashboard: cost joins an item's id to
 an order id, and growth is not multiplied by 100.
 """
 
