@@ -122,6 +122,10 @@ def traffic_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame
     return ecommerce.traffic_source_conversion(users, orders)
 
 
+def repeat_buyer_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ecommerce.repeat_buyer_interval(read_table(spark, tables_dir, "shop_orders"))
+
+
 def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_fulfilment_times(read_table(spark, tables_dir, "shop_orders"))
 

@@ -514,6 +514,33 @@ def traffic_source_conversion(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_buyer_interval(orders: DataFrame) -> DataFrame:
+    """Per first-order month: buyers, repeat buyers and mean days between their orders.
+
+    Every placed order with a user counts, whatever its status.  A buyer's
+    mean gap between consecutive orders is (last − first) / (orders − 1),
+    so it comes from one grouped aggregate per buyer (min, max, count; a user
+    with very many orders is collapsed map-side) instead of a window over
+    each buyer's orders.  ``avg_days_between_orders`` averages that gap over
+    the cohort's repeat buyers (NULL when it has none).
+    """
+    day_us = F.lit(86_400_000_000.0)
+    per_buyer = orders.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("created_at").alias("_first"),
+        F.max("created_at").alias("_last"),
+        F.count(F.lit(1)).alias("_orders"),
+    )
+    repeat = F.col("_orders") > 1
+    gap_days = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("_last")) / day_us / (
+        F.col("_orders") - 1
+    )
+    return per_buyer.groupBy(month_label("_first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(repeat).alias("repeat_buyers"),
+        F.avg(F.when(repeat, gap_days)).alias("avg_days_between_orders"),
+    )
+
+
 def order_fulfilment_times(orders: DataFrame) -> DataFrame:
     """Mean hours from order to shipment and shipment to delivery, per month."""
     hour_us = F.lit(3_600_000_000.0)

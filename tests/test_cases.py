@@ -535,3 +535,26 @@ def test_product_line_revenue_year_to_date(spark):
         ("Ships", 2005, 1): (Decimal("7.00"), Decimal("7.00")),
         ("Planes", 2004, 2): (Decimal("1.50"), Decimal("1.50")),
     }
+
+
+def test_repeat_buyer_interval_equals_mean_of_consecutive_gaps(spark):
+    times = {1: [ts(2021, 1, 1), ts(2021, 1, 3), ts(2021, 1, 7, 12)], 2: [ts(2021, 1, 9)],
+             3: [ts(2021, 2, 1), ts(2021, 2, 1), ts(2021, 3, 1)]}
+    rows = [{"order_id": 10 * u + i, "user_id": u, "status": "completed", "created_at": t}
+            for u, ts_ in times.items() for i, t in enumerate(ts_)]
+    rows.append({"order_id": 99, "user_id": None, "status": "completed",
+                 "created_at": ts(2020, 1, 1)})
+    orders = make(spark, "shop_orders", rows)
+
+    def mean_gap(ts_):
+        s = sorted(ts_)
+        gaps = [(b - a).total_seconds() / 86400 for a, b in zip(s, s[1:])]
+        return sum(gaps) / len(gaps)
+
+    got = {r.cohort_month: (r.buyers, r.repeat_buyers, r.avg_days_between_orders)
+           for r in ecommerce.repeat_buyer_interval(orders).collect()}
+    assert got["2021-01"][:2] == (2, 1)
+    assert got["2021-01"][2] == pytest.approx(mean_gap(times[1]))
+    assert got["2021-02"][:2] == (1, 1)
+    assert got["2021-02"][2] == pytest.approx(mean_gap(times[3]))
+    assert set(got) == {"2021-01", "2021-02"}
