@@ -77,6 +77,11 @@ def distribution_center_fulfilment(spark: SparkSession, tables_dir: str) -> Data
     return ecommerce.distribution_center_fulfilment(items, orders, products)
 
 
+def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return ecommerce.category_price_bands(items, products)
+
+
 def stock_on_hand_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.stock_on_hand_by_product(read_table(spark, tables_dir, "stock_units"))
 

@@ -344,6 +344,52 @@ def distribution_center_fulfilment(
     )
 
 
+def category_price_bands(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalogue products, completed items and revenue per category and price quartile.
+
+    Cut points are the exact quartiles (linear interpolation) of retail price
+    over the category's catalogue products, each product once; a product is
+    in band 1 up to and including the first quartile, band 2 up to the
+    median, band 3 up to the third quartile and band 4 above.  The quartile
+    aggregate keeps one count per distinct price of a category, which the
+    catalogue bounds.  Completed items (status exactly 'completed', each id
+    once) are reduced to one row per product before they meet the catalogue;
+    bands without sales show 0 items and NULL revenue.
+    """
+    price = F.col("retail_price").cast("double")
+    cuts = products.groupBy("category").agg(
+        F.percentile(price, F.lit(0.25)).alias("_q1"),
+        F.percentile(price, F.lit(0.5)).alias("_q2"),
+        F.percentile(price, F.lit(0.75)).alias("_q3"),
+    )
+    band = (
+        F.when(price <= F.col("_q1"), 1)
+        .when(price <= F.col("_q2"), 2)
+        .when(price <= F.col("_q3"), 3)
+        .otherwise(4)
+    )
+    banded = products.join(cuts, "category").select(
+        F.col("id").alias("product_id"), "category", band.alias("price_band")
+    )
+    sold = (
+        distinct_items(
+            items.filter(F.col("status") == F.lit("completed"))
+            .select("id", "product_id", "sale_price")
+        )
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_items"), F.sum("sale_price").alias("_revenue"))
+    )
+    return (
+        banded.join(sold, "product_id", "left")
+        .groupBy("category", "price_band")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.coalesce(F.sum("_items"), F.lit(0)).cast("bigint").alias("items"),
+            F.sum("_revenue").cast("decimal(28,2)").alias("revenue"),
+        )
+    )
+
+
 def stock_on_hand_by_product(stock: DataFrame) -> DataFrame:
     """Units, unsold units, their cost and the sell-through share per product."""
     on_hand = F.col("sold_at").isNull()

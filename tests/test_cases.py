@@ -558,3 +558,29 @@ def test_repeat_buyer_interval_equals_mean_of_consecutive_gaps(spark):
     assert got["2021-02"][:2] == (1, 1)
     assert got["2021-02"][2] == pytest.approx(mean_gap(times[3]))
     assert set(got) == {"2021-01", "2021-02"}
+
+
+def test_category_price_bands(spark):
+    products = make(spark, "shop_products", [
+        {"id": 1, "category": "Tops", "retail_price": Decimal(10)},
+        {"id": 2, "category": "Tops", "retail_price": Decimal(20)},
+        {"id": 3, "category": "Tops", "retail_price": Decimal(30)},
+        {"id": 4, "category": "Tops", "retail_price": Decimal(40)},
+        # One price for the whole category: every product sits in band 1.
+        {"id": 5, "category": "Socks", "retail_price": Decimal(5)},
+        {"id": 6, "category": "Socks", "retail_price": Decimal(5)},
+    ])
+    items = make(spark, "shop_order_items", [
+        {"id": 1, "product_id": 1, "status": "completed", "sale_price": Decimal(9)},
+        {"id": 1, "product_id": 1, "status": "completed", "sale_price": Decimal(9)},
+        {"id": 2, "product_id": 4, "status": "completed", "sale_price": Decimal(39)},
+        {"id": 3, "product_id": 4, "status": "returned", "sale_price": Decimal(39)},
+        {"id": 4, "product_id": 6, "status": "completed", "sale_price": None},
+    ])
+    got = {(r.category, r.price_band): (r.products, r.items, r.revenue)
+           for r in ecommerce.category_price_bands(items, products).collect()}
+    assert got == {
+        ("Tops", 1): (1, 1, Decimal(9)), ("Tops", 2): (1, 0, None),
+        ("Tops", 3): (1, 0, None), ("Tops", 4): (1, 1, Decimal(39)),
+        ("Socks", 1): (2, 1, None),
+    }
