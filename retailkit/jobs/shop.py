@@ -118,6 +118,10 @@ def monthly_new_vs_returning_users(spark: SparkSession, tables_dir: str) -> Data
     return ecommerce.monthly_new_vs_returning_users(read_table(spark, tables_dir, "shop_orders"))
 
 
+def monthly_buyer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ecommerce.monthly_buyer_lifecycle(read_table(spark, tables_dir, "shop_orders"))
+
+
 def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_status_mix(read_table(spark, tables_dir, "shop_orders"))
 

@@ -521,6 +521,69 @@ def monthly_new_vs_returning_users(orders: DataFrame) -> DataFrame:
     )
 
 
+def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
+    """Per month: new, retained, reactivated and churned buyers (growth accounting).
+
+    A buyer is active in a month when they place any order with a user in it.
+    An active buyer is new in their first month, retained when they were also
+    active the calendar month before, and reactivated otherwise.  A buyer
+    active in a month and not in the next one counts as churned in that next
+    month.  Rows are the months with at least one active buyer.
+
+    Orders are first reduced to one row per buyer and month (map-side, so a
+    buyer with very many orders is collapsed before the shuffle); the
+    previous and next active month come from windows over those rows, which
+    the calendar bounds per buyer.
+    """
+    month = F.col("_month")
+    active = (
+        orders.filter(F.col("user_id").isNotNull())
+        .select("user_id", F.trunc(F.to_date("created_at"), "month").alias("_month"))
+        .distinct()
+    )
+    by_buyer = Window.partitionBy("user_id").orderBy("_month")
+    steps = active.select(
+        "user_id", "_month",
+        F.lag("_month").over(by_buyer).alias("_prev"),
+        F.lead("_month").over(by_buyer).alias("_next"),
+    )
+    prev = F.col("_prev")
+    nxt = F.col("_next")
+    last_month = F.add_months(month, -1)
+    next_month = F.add_months(month, 1)
+    # Each buyer-month row says how the buyer entered this month and, when
+    # they are gone the month after, a churn booked against that month: one
+    # pass over the rows, exploded into at most two events.
+    entry = (F.when(prev.isNull(), F.lit("new"))
+             .when(prev == last_month, F.lit("retained"))
+             .otherwise(F.lit("reactivated")))
+    leaves = nxt.isNull() | (nxt > next_month)
+    events = steps.select(
+        F.explode(
+            F.array_compact(
+                F.array(
+                    F.struct(month.alias("_month"), entry.alias("_kind")),
+                    F.when(leaves, F.struct(next_month.alias("_month"), F.lit("churned").alias("_kind"))),
+                )
+            )
+        ).alias("_event")
+    ).select("_event._month", "_event._kind")
+    kind = F.col("_kind")
+    return (
+        events.groupBy("_month")
+        .agg(
+            F.count_if(kind != F.lit("churned")).alias("active_buyers"),
+            F.count_if(kind == F.lit("new")).alias("new_buyers"),
+            F.count_if(kind == F.lit("retained")).alias("retained_buyers"),
+            F.count_if(kind == F.lit("reactivated")).alias("reactivated_buyers"),
+            F.count_if(kind == F.lit("churned")).alias("churned_buyers"),
+        )
+        .filter(F.col("active_buyers") > 0)
+        .select(month_label("_month").alias("month_year"), "active_buyers", "new_buyers",
+                "retained_buyers", "reactivated_buyers", "churned_buyers")
+    )
+
+
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Orders per status and month of creation, and each status's share of the month.
 

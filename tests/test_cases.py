@@ -584,3 +584,29 @@ def test_category_price_bands(spark):
         ("Tops", 3): (1, 0, None), ("Tops", 4): (1, 1, Decimal(39)),
         ("Socks", 1): (2, 1, None),
     }
+
+
+def test_monthly_buyer_lifecycle_matches_brute_force(spark):
+    months = {1: [1, 1, 1, 2, 4], 2: [2, 3], 3: [1] * 6, 4: [3, 5, 5]}
+    rows = [{"order_id": 100 * u + i, "user_id": u, "status": "completed",
+             "created_at": ts(2021, m, 28, 23, 59)}
+            for u, ms in months.items() for i, m in enumerate(ms)]
+    # Odd rows: an order without a user and an order repeated as is.
+    rows.append({"order_id": 1, "user_id": None, "status": "completed", "created_at": ts(2021, 7, 1)})
+    rows.append(dict(rows[0]))
+    orders = make(spark, "shop_orders", rows)
+
+    expect = {}
+    seen = {u: sorted(set(ms)) for u, ms in months.items()}
+    for m in sorted({m for ms in seen.values() for m in ms}):
+        active = [u for u, ms in seen.items() if m in ms]
+        new = [u for u in active if seen[u][0] == m]
+        retained = [u for u in active if m - 1 in seen[u]]
+        churned = [u for u, ms in seen.items() if m - 1 in ms and m not in ms]
+        expect[f"2021-{m:02d}"] = (len(active), len(new), len(retained),
+                                   len(active) - len(new) - len(retained), len(churned))
+    got = {r.month_year: (r.active_buyers, r.new_buyers, r.retained_buyers,
+                          r.reactivated_buyers, r.churned_buyers)
+           for r in ecommerce.monthly_buyer_lifecycle(orders).collect()}
+    assert got == expect
+    assert got["2021-04"] == (1, 0, 0, 1, 2)

@@ -11,7 +11,7 @@ QUERIES = [
     "customer_order_summary", "monthly_new_vs_returning_users", "returns_rate_by_category",
     "category_revenue_share", "brand_revenue_by_department", "distribution_center_fulfilment",
     "order_status_mix", "traffic_source_conversion", "country_revenue_by_year",
-    "product_line_revenue_year_to_date", "repeat_buyer_interval",
+    "product_line_revenue_year_to_date", "repeat_buyer_interval", "monthly_buyer_lifecycle",
 ]
 
 
