@@ -162,3 +162,7 @@ def sales_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_sales_lines_quarantine(
         spark, tables_dir, f"{root}/loadable", f"{root}/quarantine"
     )
+
+
+def customer_revenue_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales_reports.customer_revenue_deciles(clean_table(spark, tables_dir))

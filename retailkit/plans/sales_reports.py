@@ -146,3 +146,34 @@ def product_line_revenue_year_to_date(clean: DataFrame) -> DataFrame:
         "productline", "year_id", "month_id", "revenue",
         F.sum("revenue").over(to_date).cast("decimal(28,2)").alias("revenue_to_date"),
     )
+
+
+def customer_revenue_deciles(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Customers and revenue per revenue decile, and the share each decile holds.
+
+    Lines with a customer name are summed per customer (partial aggregation
+    collapses a customer with very many lines before the shuffle); customers
+    are cut into ``n`` equal-count tiles by revenue, largest first (NULL
+    revenue last, ties by name), with the exact distributed NTILE.  Per tile:
+    customers, revenue, its share of all revenue and the running share from
+    the top tile down, so the first rows show how concentrated revenue is.
+    The share windows run over the ``n`` tile rows only.
+    """
+    per_customer = clean.filter(F.col("customername").isNotNull()).groupBy("customername").agg(
+        F.sum("sales").alias("revenue")
+    )
+    tiled = global_ntile(
+        per_customer, n, [F.col("revenue").desc_nulls_last(), F.col("customername").asc()],
+        "decile",
+    )
+    per_tile = tiled.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+    total = F.sum("revenue").over(Window.partitionBy()).cast("double")
+    down = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_tile.select(
+        "decile", "customers", "revenue",
+        F.try_divide(F.col("revenue").cast("double"), total).alias("revenue_share"),
+        F.try_divide(F.sum("revenue").over(down).cast("double"), total).alias("cumulative_share"),
+    )

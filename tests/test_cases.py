@@ -610,3 +610,33 @@ def test_monthly_buyer_lifecycle_matches_brute_force(spark):
            for r in ecommerce.monthly_buyer_lifecycle(orders).collect()}
     assert got == expect
     assert got["2021-04"] == (1, 0, 0, 1, 2)
+
+
+def test_customer_revenue_deciles_matches_brute_force(spark):
+    lines = [("A", Decimal("50.00")), ("A", Decimal("50.00")), ("B", Decimal("100.00")),
+             ("C", Decimal("30.00")), ("D", Decimal("20.00")), ("E", Decimal("20.00")),
+             ("F", Decimal("5.00")),
+             # A customer whose only line has no price, and a line without a customer.
+             ("G", None), (None, Decimal("1000.00"))]
+    clean = spark.createDataFrame(lines, "customername string, sales decimal(18,2)")
+    got = [(r.decile, r.customers, r.revenue, r.revenue_share, r.cumulative_share)
+           for r in sales_reports.customer_revenue_deciles(clean, n=3).orderBy("decile").collect()]
+
+    totals = {}
+    for name, sales in lines:
+        if name is not None:
+            totals[name] = totals.get(name, Decimal(0)) + sales if sales is not None else totals.get(name)
+    ranked = sorted(totals, key=lambda c: (totals[c] is None, -(totals[c] or 0), c))
+    # NTILE(3) of 7 customers: tiles of 3, 2 and 2.
+    tiles = [ranked[:3], ranked[3:5], ranked[5:]]
+    grand = float(sum(v for v in totals.values() if v is not None))
+    running = 0.0
+    expect = []
+    for i, tile in enumerate(tiles, 1):
+        revenue = sum(totals[c] for c in tile if totals[c] is not None)
+        running += float(revenue)
+        expect.append((i, len(tile), revenue, float(revenue) / grand, running / grand))
+    assert [g[:3] for g in got] == [e[:3] for e in expect]
+    for g, e in zip(got, expect):
+        assert g[3] == pytest.approx(e[3]) and g[4] == pytest.approx(e[4])
+    assert got[0][2] == Decimal("230.00")
