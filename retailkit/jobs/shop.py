@@ -70,6 +70,11 @@ def brand_revenue_by_department(spark: SparkSession, tables_dir: str) -> DataFra
     return ecommerce.brand_revenue_by_department(items, products)
 
 
+def brand_repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return ecommerce.brand_repeat_buyers(items, products)
+
+
 def distribution_center_fulfilment(spark: SparkSession, tables_dir: str) -> DataFrame:
     items, orders, products = read_tables(
         spark, tables_dir, "shop_order_items", "shop_orders", "shop_products"

@@ -304,6 +304,31 @@ def brand_revenue_by_department(items: DataFrame, products: DataFrame) -> DataFr
     )
 
 
+def brand_repeat_buyers(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Buyers of each brand and the share who bought it again in another order.
+
+    Completed items (status exactly 'completed', each id once) with a buyer
+    meet the catalogue on product id; a repeat buyer of a brand has completed
+    items of it in at least two orders.  The distinct order count per (brand,
+    buyer) is combined map-side and shuffles on (brand, buyer, order), so a
+    dominant brand or buyer still spreads over many tasks.
+    """
+    bought = distinct_items(
+        items.filter((F.col("status") == F.lit("completed")) & F.col("user_id").isNotNull())
+        .select("id", "user_id", "product_id", "order_id")
+    )
+    prod = products.select(F.col("id").alias("product_id"), "brand")
+    per_buyer = (
+        bought.join(prod, "product_id")
+        .groupBy("brand", "user_id")
+        .agg(F.count_distinct("order_id").alias("_orders"))
+    )
+    return per_buyer.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_orders") > 1).alias("repeat_buyers"),
+    ).withColumn("repeat_share", (F.col("repeat_buyers") / F.col("buyers")).cast("double"))
+
+
 def distribution_center_fulfilment(
     items: DataFrame, orders: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -640,3 +640,26 @@ def test_customer_revenue_deciles_matches_brute_force(spark):
     for g, e in zip(got, expect):
         assert g[3] == pytest.approx(e[3]) and g[4] == pytest.approx(e[4])
     assert got[0][2] == Decimal("230.00")
+
+
+def test_brand_repeat_buyers(spark):
+    products = make(spark, "shop_products", [
+        {"id": 1, "brand": "North"}, {"id": 2, "brand": "North"}, {"id": 3, "brand": "South"},
+    ])
+    items = make(spark, "shop_order_items", [
+        # Buyer 1 buys North in two orders (two products): a repeat buyer.
+        {"id": 1, "order_id": 10, "user_id": 1, "product_id": 1, "status": "completed"},
+        {"id": 2, "order_id": 11, "user_id": 1, "product_id": 2, "status": "completed"},
+        # Buyer 2 buys North twice in one order, and a delivered copy of an item.
+        {"id": 3, "order_id": 20, "user_id": 2, "product_id": 1, "status": "completed"},
+        {"id": 4, "order_id": 20, "user_id": 2, "product_id": 2, "status": "completed"},
+        {"id": 4, "order_id": 20, "user_id": 2, "product_id": 2, "status": "completed"},
+        # Buyer 2's second South order was returned, so it does not count.
+        {"id": 5, "order_id": 21, "user_id": 2, "product_id": 3, "status": "completed"},
+        {"id": 6, "order_id": 22, "user_id": 2, "product_id": 3, "status": "returned"},
+        # An item without a buyer.
+        {"id": 7, "order_id": 30, "user_id": None, "product_id": 3, "status": "completed"},
+    ])
+    got = {r.brand: (r.buyers, r.repeat_buyers, r.repeat_share)
+           for r in ecommerce.brand_repeat_buyers(items, products).collect()}
+    assert got == {"North": (2, 1, 0.5), "South": (1, 0, 0.0)}
