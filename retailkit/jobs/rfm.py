@@ -79,3 +79,13 @@ def rfm_segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, "rfm_customers", "rfm_purchases", "segment_codes"
     )
     return rfm.rfm_segment_transitions(customers, purchases, codes)
+
+
+def customer_activation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers, purchases = read_tables(spark, tables_dir, "rfm_customers", "rfm_purchases")
+    return rfm.customer_activation(customers, purchases)
+
+
+def refunds_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers, purchases = read_tables(spark, tables_dir, "rfm_customers", "rfm_purchases")
+    return rfm.refunds_by_country(customers, purchases)

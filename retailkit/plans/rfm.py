@@ -221,3 +221,75 @@ def rfm_segment_transitions(
         .groupBy("from_segment", "to_segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
+
+
+def customer_activation(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Customers per signup month, the share who ever bought and how soon.
+
+    A customer's first purchase is the earliest ``order_date`` of any of
+    their purchase lines; purchases naming no or an unknown customer drop
+    out.  Purchases are reduced to one row per customer (map-side, so a
+    customer with very many lines is collapsed) before they meet the
+    customers, so the join pairs one row per customer on each side.
+    ``avg_days_to_first_purchase`` averages the days from signup to the
+    first purchase over the month's buyers (negative when a purchase
+    predates the signup record; NULL without buyers).
+    """
+    first = (
+        purchases.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_date").alias("_first"))
+    )
+    days = F.datediff(F.col("_first"), F.col("signup_date"))
+    return (
+        customers.select("customer_id", "signup_date")
+        .join(first, "customer_id", "left")
+        .groupBy(F.date_format("signup_date", "yyyy-MM").alias("signup_month"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("_first").alias("buyers"),
+            F.avg(days).alias("avg_days_to_first_purchase"),
+        )
+        .withColumn("activation_rate", (F.col("buyers") / F.col("customers")).cast("double"))
+        .select("signup_month", "customers", "buyers", "activation_rate",
+                "avg_days_to_first_purchase")
+    )
+
+
+def refunds_by_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchase lines, refund lines, gross sales and refunds per country and year.
+
+    Exact repeats of a purchase line (same order and line number) count
+    once.  A refund is a line with negative sales; ``refunds`` is their
+    absolute total and ``refund_share`` refunds over gross (positive) sales,
+    NULL when gross sales are zero.  Lines are reduced to one row per (customer,
+    year) before they meet the customers, whose country they take; lines of
+    no or an unknown customer drop out.
+    """
+    sales = F.col("sales")
+    per_customer_year = (
+        purchases.filter(F.col("customer_id").isNotNull())
+        .dropDuplicates(["order_id", "line_number"])
+        .groupBy("customer_id", F.year("order_date").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_if(sales < 0).alias("_refund_lines"),
+            F.sum(F.when(sales > 0, sales)).alias("_gross"),
+            F.sum(F.when(sales < 0, -sales)).alias("_refunds"),
+        )
+    )
+    per_country = (
+        per_customer_year.join(customers.select("customer_id", "country"), "customer_id")
+        .groupBy("country", "year")
+        .agg(
+            F.sum("_lines").cast("bigint").alias("lines"),
+            F.sum("_refund_lines").cast("bigint").alias("refund_lines"),
+            F.coalesce(F.sum("_gross"), F.lit(0)).cast("decimal(28,2)").alias("gross_sales"),
+            F.coalesce(F.sum("_refunds"), F.lit(0)).cast("decimal(28,2)").alias("refunds"),
+        )
+    )
+    return per_country.withColumn(
+        "refund_share",
+        F.try_divide(F.col("refunds").cast("double"),
+                     F.when(F.col("gross_sales") > 0, F.col("gross_sales").cast("double"))),
+    )

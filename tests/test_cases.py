@@ -663,3 +663,56 @@ def test_brand_repeat_buyers(spark):
     got = {r.brand: (r.buyers, r.repeat_buyers, r.repeat_share)
            for r in ecommerce.brand_repeat_buyers(items, products).collect()}
     assert got == {"North": (2, 1, 0.5), "South": (1, 0, 0.0)}
+
+
+def test_customer_activation(spark):
+    customers = make(spark, "rfm_customers", [
+        {"customer_id": 1, "country": "FR", "signup_date": dt.date(2021, 1, 5)},
+        {"customer_id": 2, "country": "FR", "signup_date": dt.date(2021, 1, 20)},
+        {"customer_id": 3, "country": "DE", "signup_date": dt.date(2021, 1, 31)},
+        {"customer_id": 4, "country": "DE", "signup_date": dt.date(2021, 2, 1)},
+    ])
+    purchases = make(spark, "rfm_purchases", [
+        # Customer 1: the earliest of three lines counts, 10 days after signup.
+        {"order_id": 1, "line_number": 1, "customer_id": 1, "order_date": dt.date(2021, 2, 4)},
+        {"order_id": 2, "line_number": 1, "customer_id": 1, "order_date": dt.date(2021, 1, 15)},
+        {"order_id": 2, "line_number": 1, "customer_id": 1, "order_date": dt.date(2021, 1, 15)},
+        # Customer 2 has a purchase dated before the signup record.
+        {"order_id": 3, "line_number": 1, "customer_id": 2, "order_date": dt.date(2021, 1, 18)},
+        # Unknown and missing customers drop out.
+        {"order_id": 4, "line_number": 1, "customer_id": 99, "order_date": dt.date(2021, 1, 1)},
+        {"order_id": 5, "line_number": 1, "customer_id": None, "order_date": dt.date(2021, 1, 1)},
+    ])
+    got = {r.signup_month: (r.customers, r.buyers, r.activation_rate, r.avg_days_to_first_purchase)
+           for r in rfm.customer_activation(customers, purchases).collect()}
+    assert got["2021-01"][:3] == (3, 2, pytest.approx(2 / 3))
+    assert got["2021-01"][3] == pytest.approx((10 + -2) / 2)
+    assert got["2021-02"] == (1, 0, 0.0, None)
+    assert set(got) == {"2021-01", "2021-02"}
+
+
+def test_refunds_by_country(spark):
+    customers = make(spark, "rfm_customers", [
+        {"customer_id": 1, "country": "FR", "signup_date": dt.date(2020, 1, 1)},
+        {"customer_id": 2, "country": "FR", "signup_date": dt.date(2020, 1, 1)},
+        {"customer_id": 3, "country": "DE", "signup_date": dt.date(2020, 1, 1)},
+    ])
+    d = dt.date(2021, 3, 1)
+    purchases = make(spark, "rfm_purchases", [
+        {"order_id": 1, "line_number": 1, "customer_id": 1, "order_date": d, "sales": Decimal("100.00")},
+        # An exact repeat of a line counts once.
+        {"order_id": 1, "line_number": 1, "customer_id": 1, "order_date": d, "sales": Decimal("100.00")},
+        {"order_id": 1, "line_number": 2, "customer_id": 1, "order_date": d, "sales": Decimal("-25.00")},
+        {"order_id": 2, "line_number": 1, "customer_id": 2, "order_date": d, "sales": None},
+        {"order_id": 3, "line_number": 1, "customer_id": 2, "order_date": dt.date(2022, 1, 1),
+         "sales": Decimal("-5.00")},
+        {"order_id": 4, "line_number": 1, "customer_id": 3, "order_date": d, "sales": Decimal("0.00")},
+        {"order_id": 5, "line_number": 1, "customer_id": 99, "order_date": d, "sales": Decimal("-9.00")},
+    ])
+    got = {(r.country, r.year): (r.lines, r.refund_lines, r.gross_sales, r.refunds, r.refund_share)
+           for r in rfm.refunds_by_country(customers, purchases).collect()}
+    assert got == {
+        ("FR", 2021): (3, 1, Decimal("100.00"), Decimal("25.00"), 0.25),
+        ("FR", 2022): (1, 1, Decimal("0.00"), Decimal("5.00"), None),
+        ("DE", 2021): (1, 0, Decimal("0.00"), Decimal("0.00"), None),
+    }

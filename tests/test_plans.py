@@ -12,7 +12,7 @@ QUERIES = [
     "category_revenue_share", "brand_revenue_by_department", "distribution_center_fulfilment",
     "order_status_mix", "traffic_source_conversion", "country_revenue_by_year",
     "product_line_revenue_year_to_date", "repeat_buyer_interval", "monthly_buyer_lifecycle",
-    "customer_revenue_deciles", "brand_repeat_buyers",
+    "customer_revenue_deciles", "brand_repeat_buyers", "customer_activation", "refunds_by_country",
 ]
 
 
