@@ -127,6 +127,10 @@ def monthly_buyer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.monthly_buyer_lifecycle(read_table(spark, tables_dir, "shop_orders"))
 
 
+def basket_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ecommerce.basket_size_by_month(read_table(spark, tables_dir, "shop_order_items"))
+
+
 def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_status_mix(read_table(spark, tables_dir, "shop_orders"))
 

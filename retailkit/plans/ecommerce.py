@@ -609,6 +609,29 @@ def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_by_month(items: DataFrame, status: str = "completed") -> DataFrame:
+    """Orders, items and items per order per month, with single- and multi-item orders.
+
+    Items with status exactly ``status`` count once per id.  An order's month
+    is that of its earliest such item.  Items are reduced to one row per
+    order (map-side partial aggregation collapses a very large order before
+    the shuffle), then orders to one row per month.
+    """
+    per_order = (
+        distinct_items(items.filter(F.col("status") == F.lit(status))
+                       .select("id", "order_id", "created_at"))
+        .groupBy("order_id")
+        .agg(F.count(F.lit(1)).alias("_items"), F.min("created_at").alias("_at"))
+    )
+    return per_order.groupBy(month_label("_at").alias("month_year")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_items").cast("bigint").alias("items"),
+        F.avg("_items").alias("items_per_order"),
+        F.count_if(F.col("_items") == 1).alias("single_item_orders"),
+        F.count_if(F.col("_items") > 1).alias("multi_item_orders"),
+    )
+
+
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Orders per status and month of creation, and each status's share of the month.
 

@@ -716,3 +716,22 @@ def test_refunds_by_country(spark):
         ("FR", 2022): (1, 1, Decimal("0.00"), Decimal("5.00"), None),
         ("DE", 2021): (1, 0, Decimal("0.00"), Decimal("0.00"), None),
     }
+
+
+def test_basket_size_by_month(spark):
+    items = make(spark, "shop_order_items", [
+        # Order 1: two items, one delivered twice; its earliest item is in January.
+        {"id": 1, "order_id": 1, "status": "completed", "created_at": ts(2021, 1, 31, 23)},
+        {"id": 2, "order_id": 1, "status": "completed", "created_at": ts(2021, 2, 1, 1)},
+        {"id": 2, "order_id": 1, "status": "completed", "created_at": ts(2021, 2, 1, 1)},
+        # Order 2: one completed item and one returned item.
+        {"id": 3, "order_id": 2, "status": "completed", "created_at": ts(2021, 1, 5)},
+        {"id": 4, "order_id": 2, "status": "returned", "created_at": ts(2021, 1, 5)},
+        {"id": 5, "order_id": 3, "status": "completed", "created_at": ts(2021, 2, 5)},
+        # An order with no completed item does not appear.
+        {"id": 6, "order_id": 4, "status": "cancelled", "created_at": ts(2021, 3, 5)},
+    ])
+    got = {r.month_year: (r.orders, r.items, r.items_per_order, r.single_item_orders,
+                          r.multi_item_orders)
+           for r in ecommerce.basket_size_by_month(items).collect()}
+    assert got == {"2021-01": (2, 3, 1.5, 1, 1), "2021-02": (1, 1, 1.0, 1, 0)}
