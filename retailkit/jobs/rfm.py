@@ -74,6 +74,10 @@ def rfm_segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segment_profile(_segmented(spark, tables_dir))
 
 
+def rfm_segment_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_segment_revenue_share(_segmented(spark, tables_dir))
+
+
 def rfm_segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers, purchases, codes = read_tables(
         spark, tables_dir, "rfm_customers", "rfm_purchases", "segment_codes"

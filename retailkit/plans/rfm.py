@@ -10,7 +10,7 @@ cut points for very large customer tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_since
@@ -158,6 +158,28 @@ def rfm_segment_profile(segmented: DataFrame) -> DataFrame:
     )
 
 
+def rfm_segment_revenue_share(segmented: DataFrame) -> DataFrame:
+    """Customers and money per segment, with each segment's share of both.
+
+    Every scored customer counts, so the shares add up to one: customers
+    whose code has no segment name form the NULL segment.  Money is the sum
+    of ``m`` (NULL money left out).  One row per segment; the totals are
+    windows over those rows only.
+    """
+    per_segment = segmented.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("m").cast("decimal(28,2)").alias("money"),
+    )
+    everyone = Window.partitionBy()
+    return per_segment.select(
+        "segment", "customers", "money",
+        (F.col("customers") / F.sum("customers").over(everyone)).cast("double")
+        .alias("customer_share"),
+        F.try_divide(F.col("money").cast("double"), F.sum("money").over(everyone).cast("double"))
+        .alias("money_share"),
+    )
+
+
 def approx_rfm_scores(
     metrics: DataFrame, n: int = 5, accuracy: int = 10000
 ) -> DataFrame:

@@ -735,3 +735,20 @@ def test_basket_size_by_month(spark):
                           r.multi_item_orders)
            for r in ecommerce.basket_size_by_month(items).collect()}
     assert got == {"2021-01": (2, 3, 1.5, 1, 1), "2021-02": (1, 1, 1.0, 1, 0)}
+
+
+def test_rfm_segment_revenue_share(spark):
+    segmented = spark.createDataFrame(
+        [(1, "Champions", Decimal("60.00")), (2, "Champions", Decimal("20.00")),
+         (3, "Lost", None),
+         # A customer whose code has no segment name still counts.
+         (4, None, Decimal("20.00"))],
+        "customer_id bigint, segment string, m decimal(28,2)",
+    )
+    got = {r.segment: (r.customers, r.money, r.customer_share, r.money_share)
+           for r in rfm.rfm_segment_revenue_share(segmented).collect()}
+    assert got == {
+        "Champions": (2, Decimal("80.00"), 0.5, 0.8),
+        "Lost": (1, None, 0.25, None),
+        None: (1, Decimal("20.00"), 0.25, 0.2),
+    }
