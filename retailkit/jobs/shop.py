@@ -87,6 +87,10 @@ def category_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.category_price_bands(items, products)
 
 
+def stock_days_to_sell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ecommerce.stock_days_to_sell(read_table(spark, tables_dir, "stock_units"))
+
+
 def stock_on_hand_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.stock_on_hand_by_product(read_table(spark, tables_dir, "stock_units"))
 

@@ -429,6 +429,29 @@ def stock_on_hand_by_product(stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_days_to_sell(stock: DataFrame) -> DataFrame:
+    """Units stocked per category and month, how many sold and how fast.
+
+    The month is that of the unit's ``created_at`` (when it was stocked).
+    ``avg_days_to_sell`` averages the days from stocking to sale over the
+    sold units (NULL when none sold); ``sell_through`` is sold over stocked
+    units.  One grouped aggregate, combined map-side, so the result is as
+    small as categories × months however many units there are.
+    """
+    sold = F.col("sold_at").isNotNull()
+    day_us = F.lit(86_400_000_000.0)
+    days = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("sold_at")) / day_us
+    return (
+        stock.groupBy("product_category", month_label("created_at").alias("month_year"))
+        .agg(
+            F.count(F.lit(1)).alias("units"),
+            F.count_if(sold).alias("sold_units"),
+            F.avg(days).alias("avg_days_to_sell"),
+        )
+        .withColumn("sell_through", (F.col("sold_units") / F.col("units")).cast("double"))
+    )
+
+
 def distinct_items(items: DataFrame) -> DataFrame:
     """One row per item id; repeated deliveries of an id are exact copies."""
     return items.dropDuplicates(["id"])

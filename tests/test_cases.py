@@ -752,3 +752,24 @@ def test_rfm_segment_revenue_share(spark):
         "Lost": (1, None, 0.25, None),
         None: (1, Decimal("20.00"), 0.25, 0.2),
     }
+
+
+def test_stock_days_to_sell(spark):
+    stock = make(spark, "stock_units", [
+        {"id": 1, "product_category": "Tops", "created_at": ts(2021, 1, 1),
+         "sold_at": ts(2021, 1, 3, 12)},
+        {"id": 2, "product_category": "Tops", "created_at": ts(2021, 1, 10),
+         "sold_at": ts(2021, 1, 11, 12)},
+        {"id": 3, "product_category": "Tops", "created_at": ts(2021, 1, 20), "sold_at": None},
+        {"id": 4, "product_category": "Tops", "created_at": ts(2021, 2, 1), "sold_at": None},
+        {"id": 5, "product_category": "Socks", "created_at": ts(2021, 1, 31, 23),
+         "sold_at": ts(2021, 2, 1, 23)},
+    ])
+    got = {(r.product_category, r.month_year): (r.units, r.sold_units, r.avg_days_to_sell,
+                                                r.sell_through)
+           for r in ecommerce.stock_days_to_sell(stock).collect()}
+    assert got == {
+        ("Tops", "2021-01"): (3, 2, pytest.approx(2.0), pytest.approx(2 / 3)),
+        ("Tops", "2021-02"): (1, 0, None, 0.0),
+        ("Socks", "2021-01"): (1, 1, pytest.approx(1.0), 1.0),
+    }
