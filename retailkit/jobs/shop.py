@@ -275,5 +275,9 @@ def cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_cohort_report(spark, tables_dir, scratch_path(spark, "cohort_report"))
 
 
+def cohort_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.cohort_basket_size(read_table(spark, tables_dir, "shop_orders"))
+
+
 def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(cohort_activity(spark, tables_dir))

@@ -155,3 +155,36 @@ def cohort_revenue_retention(activity: DataFrame, periods: int = PERIODS) -> Dat
             for n in names
         ],
     )
+
+
+def cohort_basket_size(orders: DataFrame) -> DataFrame:
+    """Buyers, orders and items per order by cohort month and month number.
+
+    A buyer's cohort is the month of their first order (any status); the
+    month number counts calendar months from it, starting at 1.  Items per
+    order average ``num_of_item`` over the orders that state it (0 counts,
+    NULL does not).  Orders are first reduced to one row per (buyer, month)
+    with map-side partial aggregation, so the first-month window runs over
+    rows that the calendar bounds per buyer, even for a buyer with very many
+    orders.
+    """
+    per_month = (
+        orders.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.trunc(F.to_date("created_at"), "month").alias("_month"))
+        .agg(
+            F.count(F.lit(1)).alias("_orders"),
+            F.sum("num_of_item").alias("_items"),
+            F.count("num_of_item").alias("_stated"),
+        )
+    )
+    first = F.min("_month").over(Window.partitionBy("user_id"))
+    labelled = per_month.withColumn("_first", first)
+    return labelled.groupBy(
+        month_label("_first").alias("cohort_month"),
+        month_number_since(F.col("_month"), F.col("_first")).cast("int").alias("month_number"),
+    ).agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.sum("_orders").cast("bigint").alias("orders"),
+        F.try_divide(F.sum("_items").cast("double"), F.sum("_stated").cast("double"))
+        .alias("items_per_order"),
+    )

@@ -773,3 +773,28 @@ def test_stock_days_to_sell(spark):
         ("Tops", "2021-02"): (1, 0, None, 0.0),
         ("Socks", "2021-01"): (1, 1, pytest.approx(1.0), 1.0),
     }
+
+
+def test_cohort_basket_size(spark):
+    orders = make(spark, "shop_orders", [
+        # Buyer 1: cohort January; two orders in January, one in March.
+        {"order_id": 1, "user_id": 1, "status": "completed", "created_at": ts(2021, 1, 5), "num_of_item": 1},
+        {"order_id": 2, "user_id": 1, "status": "cancelled", "created_at": ts(2021, 1, 25), "num_of_item": 3},
+        {"order_id": 3, "user_id": 1, "status": "completed", "created_at": ts(2021, 3, 2), "num_of_item": 4},
+        # Buyer 2: cohort January; a February order with no stated item count.
+        {"order_id": 4, "user_id": 2, "status": "completed", "created_at": ts(2021, 1, 31), "num_of_item": 0},
+        {"order_id": 5, "user_id": 2, "status": "completed", "created_at": ts(2021, 2, 1), "num_of_item": None},
+        # Buyer 3 first orders in December; January is their month 2.
+        {"order_id": 6, "user_id": 3, "status": "completed", "created_at": ts(2020, 12, 31), "num_of_item": 2},
+        {"order_id": 7, "user_id": 3, "status": "completed", "created_at": ts(2021, 1, 1), "num_of_item": 2},
+        {"order_id": 8, "user_id": None, "status": "completed", "created_at": ts(2021, 1, 1), "num_of_item": 9},
+    ])
+    got = {(r.cohort_month, r.month_number): (r.buyers, r.orders, r.items_per_order)
+           for r in cohorts.cohort_basket_size(orders).collect()}
+    assert got == {
+        ("2021-01", 1): (2, 3, pytest.approx(4 / 3)),
+        ("2021-01", 2): (1, 1, None),
+        ("2021-01", 3): (1, 1, 4.0),
+        ("2020-12", 1): (1, 1, 2.0),
+        ("2020-12", 2): (1, 1, 2.0),
+    }
