@@ -279,5 +279,12 @@ def cohort_basket_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_basket_size(read_table(spark, tables_dir, "shop_orders"))
 
 
+def cohort_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, items, products = read_tables(
+        spark, tables_dir, "shop_orders", "shop_order_items", "shop_products"
+    )
+    return cohorts.cohort_category_mix(orders, items, products)
+
+
 def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(cohort_activity(spark, tables_dir))

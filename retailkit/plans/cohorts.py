@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import month_label, month_number_since, percent_label
 from ..operators.distinct import approx_distinct_exact_small
 from ..operators.table_ops import conditional_pivot
+from .ecommerce import distinct_items
 
 PERIODS = 13
 
@@ -188,3 +189,48 @@ def cohort_basket_size(orders: DataFrame) -> DataFrame:
         F.try_divide(F.sum("_items").cast("double"), F.sum("_stated").cast("double"))
         .alias("items_per_order"),
     )
+
+
+def cohort_category_mix(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Completed revenue and buyers per product category, cohort month and month number.
+
+    A buyer's cohort is the month of their first order (any status); an
+    item's month number counts calendar months from it, starting at 1.
+    Completed items (status exactly 'completed', each id once) with a buyer
+    who has an order are reduced to one row per (buyer, product, month)
+    map-side before they meet the catalogue, then to one row per (buyer,
+    category, month) before they meet the buyers' first orders, so
+    ``buyers`` is a plain count and a buyer with very many items is
+    collapsed before any shuffle.
+    """
+    first = (
+        orders.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.min("created_at").alias("_first"))
+    )
+    month = F.trunc(F.to_date("created_at"), "month")
+    per_product = (
+        distinct_items(
+            items.filter((F.col("status") == F.lit("completed")) & F.col("user_id").isNotNull())
+            .select("id", "user_id", "product_id", "created_at", "sale_price")
+        )
+        .groupBy("user_id", "product_id", month.alias("_month"))
+        .agg(F.sum("sale_price").alias("_revenue"))
+    )
+    per_category = (
+        per_product.join(products.select(F.col("id").alias("product_id"), "category"), "product_id")
+        .groupBy("user_id", "category", "_month")
+        .agg(F.sum("_revenue").alias("_revenue"))
+    )
+    return (
+        per_category.join(first, "user_id")
+        .groupBy(
+            month_label("_first").alias("cohort_month"),
+            month_number_since(F.col("_month"), F.col("_first")).cast("int").alias("month_number"),
+            "category",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("_revenue").cast("decimal(28,2)").alias("revenue"),
+        )
+    )

@@ -798,3 +798,38 @@ def test_cohort_basket_size(spark):
         ("2020-12", 1): (1, 1, 2.0),
         ("2020-12", 2): (1, 1, 2.0),
     }
+
+
+def test_cohort_category_mix(spark):
+    orders = make(spark, "shop_orders", [
+        {"order_id": 1, "user_id": 1, "status": "cancelled", "created_at": ts(2021, 1, 20)},
+        {"order_id": 2, "user_id": 1, "status": "completed", "created_at": ts(2021, 3, 2)},
+        {"order_id": 3, "user_id": 2, "status": "completed", "created_at": ts(2021, 3, 5)},
+    ])
+    products = make(spark, "shop_products", [
+        {"id": 10, "category": "Tops"}, {"id": 11, "category": "Tops"}, {"id": 12, "category": "Socks"},
+    ])
+    items = make(spark, "shop_order_items", [
+        # Buyer 1 (cohort January) buys two Tops products in March: one buyer, both prices.
+        {"id": 1, "order_id": 2, "user_id": 1, "product_id": 10, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal("10.00")},
+        {"id": 2, "order_id": 2, "user_id": 1, "product_id": 11, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal("5.00")},
+        # A delivered copy of an item counts once.
+        {"id": 2, "order_id": 2, "user_id": 1, "product_id": 11, "status": "completed",
+         "created_at": ts(2021, 3, 2), "sale_price": Decimal("5.00")},
+        # Buyer 2 (cohort March) buys Socks in March; a returned item does not count.
+        {"id": 3, "order_id": 3, "user_id": 2, "product_id": 12, "status": "completed",
+         "created_at": ts(2021, 3, 5), "sale_price": None},
+        {"id": 4, "order_id": 3, "user_id": 2, "product_id": 10, "status": "returned",
+         "created_at": ts(2021, 3, 5), "sale_price": Decimal("7.00")},
+        # A buyer without any order has no cohort.
+        {"id": 5, "order_id": 9, "user_id": 9, "product_id": 10, "status": "completed",
+         "created_at": ts(2021, 3, 5), "sale_price": Decimal("99.00")},
+    ])
+    got = {(r.cohort_month, r.month_number, r.category): (r.buyers, r.revenue)
+           for r in cohorts.cohort_category_mix(orders, items, products).collect()}
+    assert got == {
+        ("2021-01", 3, "Tops"): (1, Decimal("15.00")),
+        ("2021-03", 1, "Socks"): (1, None),
+    }
