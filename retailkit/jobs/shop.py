@@ -286,5 +286,10 @@ def cohort_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_category_mix(orders, items, products)
 
 
+def cohort_traffic_source_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, users = read_tables(spark, tables_dir, "shop_orders", "shop_users")
+    return cohorts.cohort_traffic_source_retention(orders, users)
+
+
 def cohort_revenue_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.cohort_revenue_retention(cohort_activity(spark, tables_dir))

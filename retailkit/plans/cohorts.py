@@ -234,3 +234,37 @@ def cohort_category_mix(orders: DataFrame, items: DataFrame, products: DataFrame
             F.sum("_revenue").cast("decimal(28,2)").alias("revenue"),
         )
     )
+
+
+def cohort_traffic_source_retention(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Buyers and retention per traffic source, cohort month and month number.
+
+    A buyer is active in a month when they place any order in it; their
+    cohort is their first such month and the month number counts calendar
+    months from it, starting at 1.  The traffic source is the user's; buyers
+    missing from the users table form the NULL source.  ``retention`` is the
+    month's active buyers over the cohort's size (its month 1).  Orders are
+    first reduced to one row per (buyer, month), so the first-month window
+    and the user lookup see rows that the calendar bounds per buyer; the
+    cohort size is a window over the few (source, cohort) rows.
+    """
+    active = (
+        orders.filter(F.col("user_id").isNotNull())
+        .select("user_id", F.trunc(F.to_date("created_at"), "month").alias("_month"))
+        .distinct()
+        .withColumn("_first", F.min("_month").over(Window.partitionBy("user_id")))
+    )
+    sources = users.select(F.col("id").alias("user_id"), "traffic_source")
+    counted = (
+        active.join(sources, "user_id", "left")
+        .groupBy(
+            "traffic_source",
+            month_label("_first").alias("cohort_month"),
+            month_number_since(F.col("_month"), F.col("_first")).cast("int").alias("month_number"),
+        )
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    size = F.max(F.when(F.col("month_number") == 1, F.col("buyers"))).over(
+        Window.partitionBy("traffic_source", "cohort_month")
+    )
+    return counted.withColumn("retention", (F.col("buyers") / size).cast("double"))

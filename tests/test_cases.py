@@ -833,3 +833,32 @@ def test_cohort_category_mix(spark):
         ("2021-01", 3, "Tops"): (1, Decimal("15.00")),
         ("2021-03", 1, "Socks"): (1, None),
     }
+
+
+def test_cohort_traffic_source_retention(spark):
+    users = make(spark, "shop_users", [
+        {"id": 1, "traffic_source": "Search", "created_at": ts(2020, 1, 1)},
+        {"id": 2, "traffic_source": "Search", "created_at": ts(2020, 1, 1)},
+        {"id": 3, "traffic_source": None, "created_at": ts(2020, 1, 1)},
+    ])
+    orders = make(spark, "shop_orders", [
+        # Search, cohort January: both buyers in month 1, one back in month 3 (twice).
+        {"order_id": 1, "user_id": 1, "status": "completed", "created_at": ts(2021, 1, 3)},
+        {"order_id": 2, "user_id": 2, "status": "cancelled", "created_at": ts(2021, 1, 9)},
+        {"order_id": 3, "user_id": 1, "status": "completed", "created_at": ts(2021, 3, 1)},
+        {"order_id": 4, "user_id": 1, "status": "completed", "created_at": ts(2021, 3, 2)},
+        # A user without a source and a buyer missing from the users table
+        # share the NULL source.
+        {"order_id": 5, "user_id": 3, "status": "completed", "created_at": ts(2021, 1, 4)},
+        {"order_id": 6, "user_id": 9, "status": "completed", "created_at": ts(2021, 1, 5)},
+        {"order_id": 7, "user_id": 9, "status": "completed", "created_at": ts(2021, 2, 5)},
+        {"order_id": 8, "user_id": None, "status": "completed", "created_at": ts(2021, 2, 5)},
+    ])
+    got = {(r.traffic_source, r.cohort_month, r.month_number): (r.buyers, r.retention)
+           for r in cohorts.cohort_traffic_source_retention(orders, users).collect()}
+    assert got == {
+        ("Search", "2021-01", 1): (2, 1.0),
+        ("Search", "2021-01", 3): (1, 0.5),
+        (None, "2021-01", 1): (2, 1.0),
+        (None, "2021-01", 2): (1, 0.5),
+    }
