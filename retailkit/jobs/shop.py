@@ -131,6 +131,11 @@ def monthly_buyer_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.monthly_buyer_lifecycle(read_table(spark, tables_dir, "shop_orders"))
 
 
+def monthly_buyer_lifecycle_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, users = read_tables(spark, tables_dir, "shop_orders", "shop_users")
+    return ecommerce.monthly_buyer_lifecycle_by_country(orders, users)
+
+
 def basket_size_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.basket_size_by_month(read_table(spark, tables_dir, "shop_order_items"))
 

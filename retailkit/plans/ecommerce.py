@@ -569,29 +569,25 @@ def monthly_new_vs_returning_users(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
-    """Per month: new, retained, reactivated and churned buyers (growth accounting).
-
-    A buyer is active in a month when they place any order with a user in it.
-    An active buyer is new in their first month, retained when they were also
-    active the calendar month before, and reactivated otherwise.  A buyer
-    active in a month and not in the next one counts as churned in that next
-    month.  Rows are the months with at least one active buyer.
-
-    Orders are first reduced to one row per buyer and month (map-side, so a
-    buyer with very many orders is collapsed before the shuffle); the
-    previous and next active month come from windows over those rows, which
-    the calendar bounds per buyer.
-    """
-    month = F.col("_month")
-    active = (
+def _active_buyer_months(orders: DataFrame) -> DataFrame:
+    """One row per buyer and month with any order (map-side combined)."""
+    return (
         orders.filter(F.col("user_id").isNotNull())
         .select("user_id", F.trunc(F.to_date("created_at"), "month").alias("_month"))
         .distinct()
     )
+
+
+def _buyer_lifecycle(active: DataFrame, keys: list[str]) -> DataFrame:
+    """Lifecycle counts per ``keys`` and month from (user_id, _month, *keys) rows.
+
+    ``keys`` must be constant per buyer (a user attribute), so a churn booked
+    against the following month carries the same keys.
+    """
+    month = F.col("_month")
     by_buyer = Window.partitionBy("user_id").orderBy("_month")
     steps = active.select(
-        "user_id", "_month",
+        "user_id", "_month", *keys,
         F.lag("_month").over(by_buyer).alias("_prev"),
         F.lead("_month").over(by_buyer).alias("_next"),
     )
@@ -607,6 +603,7 @@ def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
              .otherwise(F.lit("reactivated")))
     leaves = nxt.isNull() | (nxt > next_month)
     events = steps.select(
+        *keys,
         F.explode(
             F.array_compact(
                 F.array(
@@ -614,11 +611,11 @@ def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
                     F.when(leaves, F.struct(next_month.alias("_month"), F.lit("churned").alias("_kind"))),
                 )
             )
-        ).alias("_event")
-    ).select("_event._month", "_event._kind")
+        ).alias("_event"),
+    ).select(*keys, "_event._month", "_event._kind")
     kind = F.col("_kind")
     return (
-        events.groupBy("_month")
+        events.groupBy(*keys, "_month")
         .agg(
             F.count_if(kind != F.lit("churned")).alias("active_buyers"),
             F.count_if(kind == F.lit("new")).alias("new_buyers"),
@@ -627,11 +624,40 @@ def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
             F.count_if(kind == F.lit("churned")).alias("churned_buyers"),
         )
         .filter(F.col("active_buyers") > 0)
-        .select(month_label("_month").alias("month_year"), "active_buyers", "new_buyers",
+        .select(*keys, month_label("_month").alias("month_year"), "active_buyers", "new_buyers",
                 "retained_buyers", "reactivated_buyers", "churned_buyers")
     )
 
 
+def monthly_buyer_lifecycle(orders: DataFrame) -> DataFrame:
+    """Per month: new, retained, reactivated and churned buyers (growth accounting).
+
+    A buyer is active in a month when they place any order with a user in it.
+    An active buyer is new in their first month, retained when they were also
+    active the calendar month before, and reactivated otherwise.  A buyer
+    active in a month and not in the next one counts as churned in that next
+    month.  Rows are the months with at least one active buyer.
+
+    Orders are first reduced to one row per buyer and month (map-side, so a
+    buyer with very many orders is collapsed before the shuffle); the
+    previous and next active month come from windows over those rows, which
+    the calendar bounds per buyer.
+    """
+    return _buyer_lifecycle(_active_buyer_months(orders), [])
+
+
+def monthly_buyer_lifecycle_by_country(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """``monthly_buyer_lifecycle`` per country of the buyer.
+
+    The country is the user's; buyers missing from the users table form the
+    NULL country.  Rows are the (country, month) pairs with an active buyer.
+    The users meet the buyer-month rows, not the orders.
+    """
+    countries = users.select(F.col("id").alias("user_id"), "country")
+    active = _active_buyer_months(orders).join(countries, "user_id", "left")
+    return _buyer_lifecycle(active, ["country"])
+
+
 def basket_size_by_month(items: DataFrame, status: str = "completed") -> DataFrame:
     """Orders, items and items per order per month, with single- and multi-item orders.
 

@@ -862,3 +862,30 @@ def test_cohort_traffic_source_retention(spark):
         (None, "2021-01", 1): (2, 1.0),
         (None, "2021-01", 2): (1, 0.5),
     }
+
+
+def test_monthly_buyer_lifecycle_by_country(spark):
+    users = make(spark, "shop_users", [
+        {"id": 1, "country": "Spain", "created_at": ts(2020, 1, 1)},
+        {"id": 2, "country": "Spain", "created_at": ts(2020, 1, 1)},
+        {"id": 3, "country": "Japan", "created_at": ts(2020, 1, 1)},
+    ])
+    months = {1: [1, 2], 2: [2, 4], 3: [1, 3], 9: [2]}
+    orders = make(spark, "shop_orders", [
+        {"order_id": 10 * u + i, "user_id": u, "status": "completed", "created_at": ts(2021, m, 15)}
+        for u, ms in months.items() for i, m in enumerate(ms)
+    ])
+    got = {(r.country, r.month_year): (r.active_buyers, r.new_buyers, r.retained_buyers,
+                                       r.reactivated_buyers, r.churned_buyers)
+           for r in ecommerce.monthly_buyer_lifecycle_by_country(orders, users).collect()}
+    assert got == {
+        ("Spain", "2021-01"): (1, 1, 0, 0, 0),
+        ("Spain", "2021-02"): (2, 1, 1, 0, 0),
+        ("Spain", "2021-04"): (1, 0, 0, 1, 0),
+        ("Japan", "2021-01"): (1, 1, 0, 0, 0),
+        ("Japan", "2021-03"): (1, 0, 0, 1, 0),
+        # Buyer 9 is missing from the users table.
+        (None, "2021-02"): (1, 1, 0, 0, 0),
+    }
+    # Months with churn but no active buyer of the country give no row
+    # (Spain in March, Japan in February and April).

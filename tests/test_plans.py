@@ -13,7 +13,7 @@ QUERIES = [
     "order_status_mix", "traffic_source_conversion", "country_revenue_by_year",
     "product_line_revenue_year_to_date", "repeat_buyer_interval", "monthly_buyer_lifecycle",
     "customer_revenue_deciles", "brand_repeat_buyers", "customer_activation", "refunds_by_country",
-    "basket_size_by_month", "stock_days_to_sell", "cohort_basket_size",
+    "basket_size_by_month", "stock_days_to_sell", "cohort_basket_size", "monthly_buyer_lifecycle_by_country",
     "cohort_category_mix", "cohort_traffic_source_retention",
 ]
 
