@@ -144,6 +144,11 @@ def order_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_status_mix(read_table(spark, tables_dir, "shop_orders"))
 
 
+def order_status_by_traffic_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    users, orders = read_tables(spark, tables_dir, "shop_users", "shop_orders")
+    return ecommerce.order_status_by_traffic_source(users, orders)
+
+
 def traffic_source_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     users, orders = read_tables(spark, tables_dir, "shop_users", "shop_orders")
     return ecommerce.traffic_source_conversion(users, orders)

@@ -698,6 +698,31 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_status_by_traffic_source(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders per traffic source of the buyer and status, and each status's share.
+
+    Shows whether some acquisition channels bring more cancellations or
+    returns.  Orders without a user are left out; orders of users missing
+    from the users table form the NULL source.  Orders are reduced to one row
+    per (user, status) map-side before they meet the users, so a user with
+    very many orders is collapsed before the shuffle; the source total is a
+    window over the few (source, status) rows.
+    """
+    per_user = (
+        orders.filter(F.col("user_id").isNotNull())
+        .groupBy("user_id", "status")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    sources = users.select(F.col("id").alias("user_id"), "traffic_source")
+    per_status = (
+        per_user.join(sources, "user_id", "left")
+        .groupBy("traffic_source", "status")
+        .agg(F.sum("_orders").cast("bigint").alias("orders"))
+    )
+    total = F.sum("orders").over(Window.partitionBy("traffic_source"))
+    return per_status.withColumn("share", (F.col("orders") / total).cast("double"))
+
+
 def traffic_source_conversion(users: DataFrame, orders: DataFrame) -> DataFrame:
     """Users per traffic source and signup month, and the share who became buyers.
 

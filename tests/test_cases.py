@@ -889,3 +889,27 @@ def test_monthly_buyer_lifecycle_by_country(spark):
     }
     # Months with churn but no active buyer of the country give no row
     # (Spain in March, Japan in February and April).
+
+
+def test_order_status_by_traffic_source(spark):
+    users = make(spark, "shop_users", [
+        {"id": 1, "traffic_source": "Email", "created_at": ts(2020, 1, 1)},
+        {"id": 2, "traffic_source": "Email", "created_at": ts(2020, 1, 1)},
+        {"id": 3, "traffic_source": "Search", "created_at": ts(2020, 1, 1)},
+    ])
+    orders = make(spark, "shop_orders", [
+        {"order_id": 1, "user_id": 1, "status": "completed", "created_at": ts(2021, 1, 1)},
+        {"order_id": 2, "user_id": 1, "status": "completed", "created_at": ts(2021, 1, 2)},
+        {"order_id": 3, "user_id": 2, "status": "cancelled", "created_at": ts(2021, 1, 3)},
+        {"order_id": 4, "user_id": 2, "status": "completed", "created_at": ts(2021, 1, 4)},
+        {"order_id": 5, "user_id": 3, "status": "returned", "created_at": ts(2021, 1, 5)},
+        # A user missing from the users table, and an order without a user.
+        {"order_id": 6, "user_id": 9, "status": "completed", "created_at": ts(2021, 1, 6)},
+        {"order_id": 7, "user_id": None, "status": "completed", "created_at": ts(2021, 1, 7)},
+    ])
+    got = {(r.traffic_source, r.status): (r.orders, r.share)
+           for r in ecommerce.order_status_by_traffic_source(users, orders).collect()}
+    assert got == {
+        ("Email", "completed"): (3, 0.75), ("Email", "cancelled"): (1, 0.25),
+        ("Search", "returned"): (1, 1.0), (None, "completed"): (1, 1.0),
+    }
