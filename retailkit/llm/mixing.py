@@ -93,7 +93,7 @@ def plan_mix(
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0))
         .cast("long")
         .alias("size"),
-    )
+    ).checkpoint()  # sorting reads them twice
     # The digest only orders rows that share id and size, so reruns agree on them too.
     placed, _ = global_positions(
         sized, [F.col("source").asc_nulls_last(), F.col("size"), F.col("id"), F.col("digest")]

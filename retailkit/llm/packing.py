@@ -145,6 +145,7 @@ def pack_documents(
     """
     checkpoint_root(docs.sparkSession)
     pieces = tokenized_pieces(docs, tokenizer_path, end_id, capacity, id_col, text_col)
+    pieces = pieces.checkpoint()  # sorting reads them twice
     placed, _ = global_positions(pieces, ["length", "id", "start", "ids_crc32"])
     placed = placed.drop("_total")
     # At most ``capacity`` rows, whatever the number of documents.

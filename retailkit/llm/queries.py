@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailkit.llm import exact_dedup, language, mixing, packing, simhash, url_filter, vector_search
+from retailkit.llm import (
+    exact_dedup,
+    language,
+    licenses,
+    mixing,
+    packing,
+    pseudonyms,
+    simhash,
+    url_filter,
+    vector_search,
+)
 from retailkit.sources.tables import read_table
 
 # Words per source: sources in code point order weigh 5, 2, 1, 5, ... and fill
@@ -52,6 +62,22 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def private_data_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with pseudonyms for personal data.
+
+    The environment variable PSEUDONYM_KEY holds the key that links values
+    across runs; without it a key for trials is used, which protects nothing.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise_documents(docs, os.environ.get("PSEUDONYM_KEY", "trial"))
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses whose notice stands in a document."""
+    found = licenses.find_licenses(read_table(spark, tables, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the one that stays for its text, the largest id of equal texts."""
     groups = exact_dedup.copy_groups(read_table(spark, tables, "documents"), keep="largest")
