@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 _BUCKETS = 1 << 16
 _WORTH = 60  # bytes of text after which more of the same makes no surer
-_BLOCK = 1 << 22  # bytes turned into n-grams at a time, which bounds memory
+_BLOCK = 1 << 21  # bytes turned into n-grams at a time, which bounds memory
 
 
 def codewords(languages: int, seed: int = 0) -> np.ndarray:
@@ -66,13 +66,15 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     plain = pc.binary_join_element_wise("", plain, " ")
     if isinstance(plain, pa.ChunkedArray):
         plain = plain.combine_chunks()
+    if not len(plain):
+        return
     plain = plain.cast(pa.large_string())
     bounds = np.frombuffer(plain.buffers()[1], np.int64)[plain.offset :][: len(plain) + 1]
-    data = np.frombuffer(plain.buffers()[2], np.uint8) if len(plain) else np.empty(0, np.uint8)
-    document = np.repeat(np.arange(len(plain)), np.diff(bounds))
-    data = data[bounds[0] : bounds[-1]] if len(plain) else data
-    for k in range(0, len(data), _BLOCK):
-        yield data[k : k + _BLOCK], document[k : k + _BLOCK]
+    data = np.frombuffer(plain.buffers()[2], np.uint8)
+    documents = np.arange(len(plain))
+    for k in range(int(bounds[0]), int(bounds[-1]), _BLOCK):
+        inside = np.diff(np.clip(bounds, k, k + _BLOCK))
+        yield data[k : min(k + _BLOCK, bounds[-1])], np.repeat(documents, inside)
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:

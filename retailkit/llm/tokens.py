@@ -37,8 +37,8 @@ class WordCachedTokenizer:
     add_special_tokens=False).ids``; ``load`` verifies the assumption on a probe.
     """
 
-    CACHED_WORDS = 800_000  # the cache is emptied beyond this, which bounds memory
-    BLOCK_BYTES = 16 << 20
+    CACHED_WORDS = 400_000  # the cache is emptied beyond this, which bounds memory
+    BLOCK_BYTES = 8 << 20
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
