@@ -16,14 +16,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Before a candidate: up to two words with their marks.  The candidate: 16 or
-# more characters of the alphabets that keys, hashes and tokens are written in.
-# After it: up to one word.
-_CANDIDATE = (
-    r"((?:[^\s]{1,40}\s+){0,2}[^\sA-Za-z0-9+/_=\-]{0,3})"
-    r"(?<![A-Za-z0-9+/_=\-])([A-Za-z0-9+/_=\-]{16,512})(?![A-Za-z0-9+/_=\-])"
-    r"([^\s]{0,3}(?:\s+[^\s]{1,40})?)"
-)
+# 16 or more characters of the alphabets that keys, hashes and tokens are written in.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_=\-]{16,512}+(?![A-Za-z0-9+/_=\-])"
+# Characters on either side of a candidate that are looked at: the neighbouring words.
+_BEFORE, _AFTER = 40, 20
 
 # Words that often make up placeholders, names and paths rather than keys.
 _DICTIONARY = [
@@ -89,22 +85,29 @@ def find_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
     """Every string that may be a credential: ``id, path, candidate, before, after``."""
-    found = F.regexp_extract_all(F.col(f"`{text_col}`").cast("string"), F.lit(_CANDIDATE), F.lit(0))
-    return (
-        docs.select(
+    text = F.col(f"`{text_col}`").cast("string")
+    # The parts between candidates hold the words before and after each of them.
+    places = (
+        docs.where(text.rlike(_CANDIDATE))
+        .select(
             F.col(f"`{id_col}`").alias("id"),
             F.col(f"`{path_col}`").cast("string").alias("path"),
-            F.explode(found).alias("found"),
-        )
-        .select(
-            "id",
-            "path",
-            *[
-                F.regexp_extract("found", _CANDIDATE, n).alias(name)
-                for n, name in ((2, "candidate"), (1, "before"), (3, "after"))
-            ],
+            F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("found"),
+            F.transform(
+                F.split(text, _CANDIDATE, -1),
+                lambda part: F.struct(
+                    F.right(part, F.lit(_BEFORE)).alias("before"), F.left(part, F.lit(_AFTER)).alias("after")
+                ),
+            ).alias("parts"),
         )
-        .where("candidate <> ''")
+        .select("id", "path", "parts", F.posexplode("found").alias("n", "candidate"))
+    )
+    return places.select(
+        "id",
+        "path",
+        "candidate",
+        F.get("parts", F.col("n"))["before"].alias("before"),
+        F.get("parts", F.col("n") + 1)["after"].alias("after"),
     )
 
 
