@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..plans import rfm
 from ..session import scratch_path
-from ..sources.sinks import publish_table
+from ..sources.sinks import publish_tables, read_published
 from ..sources.tables import read_table, read_tables
 
 
@@ -50,14 +50,14 @@ def _segmented(spark: SparkSession, tables_dir: str, as_of: str = rfm.DEFAULT_AS
 def publish_rfm_customer_segments(
     spark: SparkSession, tables_dir: str, target: str, as_of: str = rfm.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Add the scored customer table as partition ``as_of`` of ``target``; return it.
+    """Publish the scored customers of ``as_of`` under ``target``; return them.
 
-    Each scoring date is its own partition, so the table keeps the history of
-    snapshots; publishing a date that is already there fails instead of
-    replacing it.
+    Each scoring date has its own versions, so a rerun replaces what readers see
+    of that date and leaves the other dates alone.
     """
-    publish_table(_segmented(spark, tables_dir, as_of), target, partition={"as_of": as_of})
-    return spark.read.parquet(target).filter(F.col("as_of") == as_of).drop("as_of")
+    root = f"{target.rstrip('/')}/as_of={as_of}"
+    publish_tables(spark, {"segments": _segmented(spark, tables_dir, as_of)}, root)
+    return read_published(spark, root, "segments")
 
 
 def rfm_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import cohorts, ecommerce, kpi
 from ..session import scratch_path
-from ..sources.sinks import publish_table, publish_tables, read_published
+from ..sources.sinks import publish_tables, read_published
 from ..sources.tables import read_table, read_tables
 
 
@@ -171,12 +171,17 @@ def _base(spark: SparkSession, tables_dir: str, as_written: bool = False) -> Dat
     return kpi.monthly_base(orders, items, products, as_written=as_written)
 
 
+def _sales_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, items = read_tables(spark, tables_dir, "shop_orders", "shop_order_items")
+    return kpi.monthly_base(orders, items, products=None)
+
+
 def monthly_tpv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.monthly_tpv(_base(spark, tables_dir))
+    return kpi.monthly_tpv(_sales_base(spark, tables_dir))
 
 
 def monthly_tpo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.monthly_tpo(_base(spark, tables_dir))
+    return kpi.monthly_tpo(_sales_base(spark, tables_dir))
 
 
 def monthly_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,16 +197,21 @@ def profit_to_cost_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.monthly_growth(_base(spark, tables_dir))
+    return kpi.monthly_growth(_sales_base(spark, tables_dir))
 
 
 def publish_kpi_dashboard(
     spark: SparkSession, tables_dir: str, target: str, as_written: bool = False
 ) -> DataFrame:
-    """Write the dashboard as a new table (one sorted file) and read it back."""
+    """Publish the dashboard as the newest version under ``target`` and read it back.
+
+    Publishing again replaces what readers of ``read_published`` see; earlier
+    versions stay on disk.
+    """
     dashboard = kpi.kpi_dashboard(_base(spark, tables_dir, as_written), as_written)
-    publish_table(dashboard, target, single_file=True, sort_by=["year", "month"])
-    return spark.read.parquet(target)
+    publish_tables(spark, {"dashboard": dashboard.repartition(1)}, target,
+                   sort_by={"dashboard": ["year", "month"]})
+    return read_published(spark, target, "dashboard")
 
 
 def kpi_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:

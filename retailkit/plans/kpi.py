@@ -23,42 +23,51 @@ def _year_month(col: str = "created_at"):
     return [F.year(col).cast("int").alias("year"), F.month(col).cast("int").alias("month")]
 
 
-def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame,
+def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame | None,
                  as_written: bool = False, weight: str | None = "num_of_item") -> DataFrame:
     """year, month, tpv, tpo, total_cost and presence flags of each side.
 
     tpv sums sale_price × the order's ``weight`` column (num_of_item by
     default, as the dashboard has always reported it) over joined order-item
     rows, rounded to 2; ``weight=None`` sums the prices alone.  tpo counts
-    those rows; total_cost sums the product cost once per row (rounded to 2).
+    those rows; total_cost sums the product cost once per row (rounded to 2),
+    and is NULL throughout without ``products``.
     """
-    prod = products.select(F.col("id").alias("product_id"), F.col("cost"))
     w = F.col(weight) if weight else F.lit(1)
     o = orders.select("order_id", w.alias("_weight"), *_year_month())
     tpv = round_half_up(F.sum(F.col("_price_sum") * F.col("_weight")), 2)
     if not as_written:
-        # One pass over the items: price, rows and cost per order together.
-        per_order = (
-            items.select("order_id", "product_id", "sale_price")
-            .join(prod, "product_id", "left")
-            .groupBy("order_id")
-            .agg(
-                F.sum("sale_price").alias("_price_sum"),
-                F.count(F.lit(1)).alias("_rows"),
-                F.sum("cost").alias("_cost"),
-                F.count("cost").alias("_costed"),
-            )
+        per_order = items.groupBy("order_id").agg(
+            F.sum("sale_price").alias("_price_sum"), F.count(F.lit(1)).alias("_rows")
         )
         monthly = per_order.join(o, "order_id").groupBy("year", "month").agg(
-            tpv.cast("decimal(38,2)").alias("tpv"),
-            F.sum("_rows").cast("bigint").alias("tpo"),
-            round_half_up(F.sum("_cost"), 2).cast("decimal(38,2)").alias("total_cost"),
-            F.sum("_costed").alias("_cost_rows"),
+            tpv.cast("decimal(38,2)").alias("tpv"), F.sum("_rows").cast("bigint").alias("tpo")
+        )
+        if products is None:
+            return monthly.select(
+                "*", F.lit(None).cast("decimal(38,2)").alias("total_cost"),
+                F.lit(True).alias("_has_sales"), F.lit(False).alias("_has_cost"),
+            )
+        # Rows per month and product first: the catalogue meets those, not every item.
+        sold = (
+            items.select("order_id", "product_id")
+            .join(o.select("order_id", "year", "month"), "order_id")
+            .groupBy("year", "month", "product_id")
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
+        cost = sold.join(
+            products.select(F.col("id").alias("product_id"), "cost"), "product_id"
+        ).groupBy(F.col("year").alias("_year"), F.col("month").alias("_month")).agg(
+            round_half_up(F.sum(F.col("cost") * F.col("_rows")), 2)
+            .cast("decimal(38,2)").alias("total_cost"),
+            F.count("cost").alias("_cost_rows"),
         )
-        return monthly.select(
+        same_month = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
+        return monthly.join(cost, same_month, "left").select(
             "year", "month", "tpv", "tpo", "total_cost",
-            F.lit(True).alias("_has_sales"), (F.col("_cost_rows") > 0).alias("_has_cost"),
+            F.lit(True).alias("_has_sales"), (F.coalesce("_cost_rows", F.lit(0)) > 0).alias("_has_cost"),
         )
+    prod = products.select(F.col("id").alias("product_id"), F.col("cost"))
     per_order = items.groupBy("order_id").agg(
         F.sum("sale_price").alias("_price_sum"), F.count(F.lit(1)).alias("_rows")
     )

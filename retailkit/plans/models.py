@@ -10,6 +10,7 @@ sums, so a per-product trend is one aggregate over all products at once.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.ml import Pipeline
@@ -25,9 +26,11 @@ from .rfm import rfm_metrics
 
 
 def _shift(date: str, months: int) -> str:
+    """``date`` some months later; the last day of the month where the day is missing."""
     d = dt.date.fromisoformat(date)
     m = d.month - 1 + months
-    return dt.date(d.year + m // 12, m % 12 + 1, 1).isoformat() if d.day == 1 else date
+    year, month = d.year + m // 12, m % 12 + 1
+    return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1])).isoformat()
 
 
 def _fit_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str],
@@ -272,7 +275,7 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
             "id", "label", "created_at",
             F.coalesce(F.col("sale_price").cast("double"), F.lit(0.0)).alias("price"),
             F.coalesce(
-                F.col("sale_price").cast("double") / F.col("retail_price").cast("double"),
+                F.try_divide(F.col("sale_price").cast("double"), F.col("retail_price").cast("double")),
                 F.lit(1.0),
             ).alias("price_ratio"),
             F.coalesce("category", F.lit("unknown")).alias("category"),
@@ -351,39 +354,39 @@ def monthly_revenue_forecast(orders: DataFrame, items: DataFrame, horizon: int =
     ).orderBy("year", "month")
 
 
-def product_demand_forecast(items: DataFrame, stock: DataFrame, lookback: int = 6) -> DataFrame:
+def product_demand_forecast(items: DataFrame, stock: DataFrame) -> DataFrame:
     """Next month's units sold per product and the stock to order.
 
-    Units are item rows per product and month (all statuses, repeats of an
-    id once).  The forecast is a per-product linear trend over the last
-    ``lookback`` months of the data (months without sales count as 0),
-    floored at 0; ``to_order`` is the forecast minus units on hand.
+    One row for every product that was sold or stocked.  Units are item rows
+    per product and month (all statuses, repeats of an id once).  The forecast
+    is a per-product linear trend over all months of the data, months without
+    sales counting as 0, floored at 0; ``to_order`` is the forecast minus units
+    on hand.
     """
-    sold = distinct_items(items).withColumn(
-        "t", (F.year("created_at") * 12 + F.month("created_at") - 1)
+    month = F.year("created_at") * 12 + F.month("created_at") - 1
+    first_t, last_t = items.agg(F.min(month), F.max(month)).first()
+    if last_t is None:  # nothing sold yet: there is no next month to name
+        first_t = last_t = 0
+    # Every product has the same months, so the sums over them are constants and
+    # a product adds only its number of units and the sum of their months.
+    n = last_t - first_t + 1
+    sum_t, sum_tt = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    sold = distinct_items(items).groupBy("product_id").agg(
+        F.count(F.lit(1)).cast("double").alias("_units"),
+        F.sum(month - F.lit(first_t)).cast("double").alias("_months"),
     )
-    last_t = sold.agg(F.max("t").alias("last")).first()["last"]
-    recent = sold.filter(F.col("t") > F.lit(last_t - lookback))
-    units = recent.groupBy("product_id", "t").agg(F.count(F.lit(1)).alias("units"))
-    # Fill empty months with 0 so a product that stopped selling trends down;
-    # a product has at most ``lookback`` monthly rows, so its map is bounded.
-    months = F.sequence(F.lit(last_t - lookback + 1), F.lit(last_t))
-    filled = (
-        units.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("t", "units")))
-                                        .alias("_m"))
-        .select("product_id", F.explode(months).alias("t"), "_m")
-        .select("product_id", F.col("t").cast("double").alias("t"),
-                F.coalesce(F.col("_m")[F.col("t")], F.lit(0)).cast("double").alias("units"))
-    )
-    fit = _trend_fit(filled, ["product_id"], "t", "units")
-    forecast = fit.select(
-        "product_id",
-        F.round(F.greatest(F.col("intercept") + F.col("slope") * F.lit(float(last_t + 1)),
-                           F.lit(0.0)), 2).alias("forecast_units"),
+    spread = n * sum_tt - sum_t**2
+    slope = (n * F.col("_months") - sum_t * F.col("_units")) / spread if spread else F.lit(0.0)
+    trend = (F.col("_units") - slope * sum_t) / n + slope * n
+    forecast = sold.select(
+        "product_id", F.round(F.greatest(trend, F.lit(0.0)), 2).alias("forecast_units")
     )
     on_hand = stock.groupBy("product_id").agg(F.count_if(F.col("sold_at").isNull()).alias("on_hand"))
     nxt = last_t + 1
-    return forecast.join(on_hand, "product_id", "left").select(
+    known = forecast.join(on_hand, "product_id", "full").withColumn(
+        "forecast_units", F.coalesce("forecast_units", F.lit(0.0))
+    )
+    return known.select(
         "product_id",
         F.lit(f"{nxt // 12:04d}-{nxt % 12 + 1:02d}").alias("month_year"),
         "forecast_units",

@@ -1,3 +1,6 @@
-SELECT user_id, sale_price, created_at, strftime(first_purchase_date, '%Y-%m') AS cohort_date,
-       CAST((year(created_at) - year(first_purchase_date)) * 12 + month(created_at) - month(first_purchase_date) + 1 AS INTEGER) AS index
-FROM (SELECT *, min(created_at) OVER (PARTITION BY user_id) AS first_purchase_date FROM @cohort_base)
+WITH bought AS (FROM @cohort_base), started AS (
+  SELECT user_id, min(created_at) AS first_time FROM bought GROUP BY user_id
+)
+SELECT user_id, sale_price, created_at, strftime(first_time, '%Y-%m') AS cohort_date,
+       CAST(date_diff('month', first_time, created_at) + 1 AS INTEGER) AS index
+FROM bought JOIN started USING (user_id)

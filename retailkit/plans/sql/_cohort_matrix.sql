@@ -1,9 +1,6 @@
-SELECT cohort_date,
-  sum(CASE WHEN index = 1 THEN cnt ELSE 0 END)::BIGINT AS m1, sum(CASE WHEN index = 2 THEN cnt ELSE 0 END)::BIGINT AS m2,
-  sum(CASE WHEN index = 3 THEN cnt ELSE 0 END)::BIGINT AS m3, sum(CASE WHEN index = 4 THEN cnt ELSE 0 END)::BIGINT AS m4,
-  sum(CASE WHEN index = 5 THEN cnt ELSE 0 END)::BIGINT AS m5, sum(CASE WHEN index = 6 THEN cnt ELSE 0 END)::BIGINT AS m6,
-  sum(CASE WHEN index = 7 THEN cnt ELSE 0 END)::BIGINT AS m7, sum(CASE WHEN index = 8 THEN cnt ELSE 0 END)::BIGINT AS m8,
-  sum(CASE WHEN index = 9 THEN cnt ELSE 0 END)::BIGINT AS m9, sum(CASE WHEN index = 10 THEN cnt ELSE 0 END)::BIGINT AS m10,
-  sum(CASE WHEN index = 11 THEN cnt ELSE 0 END)::BIGINT AS m11, sum(CASE WHEN index = 12 THEN cnt ELSE 0 END)::BIGINT AS m12,
-  sum(CASE WHEN index = 13 THEN cnt ELSE 0 END)::BIGINT AS m13
-FROM @cohort_activity GROUP BY cohort_date
+WITH wide AS (
+  PIVOT (SELECT cohort_date, 'm' || index AS month_number, cnt FROM @cohort_activity)
+  ON month_number IN ('m1', 'm2', 'm3', 'm4', 'm5', 'm6', 'm7', 'm8', 'm9', 'm10', 'm11', 'm12', 'm13')
+  USING sum(cnt) GROUP BY cohort_date
+)
+SELECT cohort_date, CAST(coalesce(COLUMNS(* EXCLUDE cohort_date), 0) AS BIGINT) FROM wide

@@ -32,28 +32,32 @@ from .slices import SliceTable, latest_per_key, read_latest_result, run_id_for,
 class StreamSource:
     """Where a table's files arrive.
 
-    ``path`` is a folder; ``glob`` restricts it to matching file names (for a
-    folder holding several tables as single files).  ``max_files`` caps the
-    files per micro-batch.
+    ``path`` is a folder or a glob of paths.  ``max_files`` caps the files per
+    micro-batch.  ``must_exist`` refuses to wait for a path that isn't there.
     """
 
     path: str
     table: str
-    glob: str | None = None
     max_files: int | None = None
+    must_exist: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(SCHEMAS[self.table])
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
+        if self.must_exist:  # a batch reader checks the path at once
+            spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(self.path)
 
 
 def table_source(tables_dir: str, table: str, max_files: int | None = None) -> StreamSource:
-    """A stream over one table stored as ``<tables_dir>/<table>.parquet``."""
-    return StreamSource(tables_dir, table, glob=f"{table}.parquet", max_files=max_files)
+    """A stream over the table ``<tables_dir>/<table>.parquet``, one file or a folder of files.
+
+    A stream accepts a single file only through a glob; this one matches
+    nothing but the table's own name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{table}.parque[t]"
+    return StreamSource(path, table, max_files=max_files, must_exist=True)
 
 
 def _start(df: DataFrame, checkpoint: str, fn, available_now: bool) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from retailkit.jobs import rfm, shop
 from retailkit.sources.sinks import publish_table, publish_tables, read_published
 
 
@@ -32,3 +33,12 @@ def test_read_published_takes_newest_complete_version(spark, scratch):
     publish_tables(spark, {"t": spark.createDataFrame([(1,)], "k int")}, root)
     publish_tables(spark, {"t": spark.createDataFrame([(2,)], "k int")}, root)
     assert [r.k for r in read_published(spark, root, "t").collect()] == [2]
+
+
+def test_reports_can_be_published_again(spark, sf01, scratch):
+    first, second = (shop.publish_kpi_dashboard(spark, sf01, f"{scratch}/kpi") for _ in range(2))
+    assert first.collect() == second.collect() != []
+    for as_of in ("2023-07-01", "2024-01-01", "2024-01-01"):
+        found = rfm.publish_rfm_customer_segments(spark, sf01, f"{scratch}/rfm", as_of=as_of)
+        assert found.count() > 0
+    assert read_published(spark, f"{scratch}/rfm/as_of=2023-07-01", "segments").count() > 0

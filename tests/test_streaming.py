@@ -116,3 +116,23 @@ def test_daily_category_revenue_counts_each_item_once(spark, sf01, data_root, sc
                                         out, ckpt).awaitTermination()
     got = canon_rows(sj.read_result(spark, out).collect())
     assert got == _expected(data_root, "streaming_daily_category_revenue")
+
+
+def test_streams_read_tables_of_several_files(spark, sf01, scratch):
+    from retailkit.jobs import shop, streams
+
+    for table in ("stock_units", "shop_order_items"):
+        whole = spark.read.parquet(f"{sf01}/{table}.parquet")
+        whole.repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+        whole.limit(5).write.parquet(f"{scratch}/{table}.parquet.old")
+    found = streams.streaming_stock_on_hand(spark, scratch)
+    assert found.count() == shop.stock_on_hand_by_product(spark, sf01).count() > 0
+    ids = spark.read.parquet(f"{sf01}/shop_order_items.parquet").select("id").distinct().count()
+    assert streams.order_items_stream_dedup(spark, scratch).count() == ids
+
+
+def test_streams_refuse_a_missing_table(spark, scratch):
+    from retailkit.jobs import streams
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.order_items_stream_dedup(spark, scratch)
