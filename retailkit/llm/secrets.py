@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailkit.session import checkpoint_root
+
 # 16 or more characters of the alphabets that keys, hashes and tokens are written in.
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_=\-]{16,512}+(?![A-Za-z0-9+/_=\-])"
 # Characters on either side of a candidate that are looked at: the neighbouring words.
@@ -120,12 +122,15 @@ def fit_forest(
     about ``max_findings`` labelled rows are used, chosen by hash so that a
     rerun takes the same; rows without a candidate or label are left out.
     """
+    checkpoint_root(findings.sparkSession)
     rows = findings.where("length(candidate) > 0 and secret is not null")
     total = rows.count()
     if not total:
         raise ValueError("no labelled findings")
     chosen = F.pmod(F.xxhash64(F.lit(seed), "candidate", "before", "after"), F.lit(total)) < max_findings
-    featured = add_features(rows.where(chosen)).withColumn("label", F.col("secret").cast("double"))
+    featured = add_features(rows.where(chosen)).select(
+        *FEATURES, F.col("secret").cast("double").alias("label")
+    ).checkpoint()  # training reads them once per level of the trees
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]
     return Pipeline(stages=stages).fit(featured)
