@@ -89,27 +89,26 @@ def find_candidates(
     """Every string that may be a credential: ``id, path, candidate, before, after``."""
     text = F.col(f"`{text_col}`").cast("string")
     # The parts between candidates hold the words before and after each of them.
-    places = (
-        docs.where(text.rlike(_CANDIDATE))
-        .select(
-            F.col(f"`{id_col}`").alias("id"),
-            F.col(f"`{path_col}`").cast("string").alias("path"),
-            F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("found"),
-            F.transform(
-                F.split(text, _CANDIDATE, -1),
-                lambda part: F.struct(
-                    F.right(part, F.lit(_BEFORE)).alias("before"), F.left(part, F.lit(_AFTER)).alias("after")
-                ),
-            ).alias("parts"),
-        )
-        .select("id", "path", "parts", F.posexplode("found").alias("n", "candidate"))
+    parts = docs.where(text.rlike(_CANDIDATE)).select(
+        F.col(f"`{id_col}`").alias("id"),
+        F.col(f"`{path_col}`").cast("string").alias("path"),
+        F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("candidate"),
+        F.split(text, _CANDIDATE, -1).alias("parts"),
     )
-    return places.select(
+    # Each candidate takes only its own neighbours along, however many a text has.
+    # Every text left has one, so the outer form changes nothing but saves a second search.
+    return parts.select(
         "id",
         "path",
-        "candidate",
-        F.get("parts", F.col("n"))["before"].alias("before"),
-        F.get("parts", F.col("n") + 1)["after"].alias("after"),
+        F.inline_outer(
+            F.arrays_zip(
+                "candidate",
+                F.transform(F.slice("parts", 1, F.size("candidate")), lambda p: F.right(p, F.lit(_BEFORE)))
+                .alias("before"),
+                F.transform(F.slice("parts", 2, F.size("candidate")), lambda p: F.left(p, F.lit(_AFTER)))
+                .alias("after"),
+            )
+        ),
     )
 
 
