@@ -76,31 +76,21 @@ def age_extremes(users: DataFrame) -> DataFrame:
     NULL gender is its own group; NULL age sorts smallest, so NULL-age users
     are a gender's youngest when it has any.  A user can carry both tags.
     """
-    stats = users.groupBy(F.col("gender").alias("_g")).agg(
-        F.min("age").alias("_min"),
-        F.max("age").alias("_max"),
-        F.max(F.col("age").isNull()).alias("_has_null"),
-    )
-    u = users.select("first_name", "last_name", "gender", "age")
-    joined = u.join(stats, F.col("gender").eqNullSafe(F.col("_g")))
-    age = F.col("age")
-    youngest = F.when(F.col("_has_null"), age.isNull()).otherwise(age == F.col("_min"))
-    oldest = F.when(F.col("_max").isNull(), age.isNull()).otherwise(age == F.col("_max"))
-    tagged = joined.select(
-        "first_name", "last_name", "gender", "age",
-        F.explode(
-            F.array_compact(
-                F.array(
-                    F.when(youngest, F.lit("youngest")), F.when(oldest, F.lit("oldest"))
-                )
-            )
-        ).alias("tag"),
-    )
-    sizes = tagged.groupBy(F.col("gender").alias("_g"), F.col("tag").alias("_t")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return tagged.join(
-        sizes, F.col("gender").eqNullSafe(F.col("_g")) & (F.col("tag") == F.col("_t"))
+    # Few (gender, age) pairs exist, so the extremes come from a small table.
+    ages = users.groupBy("gender", "age").agg(F.count(F.lit(1)).alias("count"))
+    extremes = ages.groupBy("gender").agg(
+        F.min(F.struct("age", "count")).alias("youngest"),
+        F.max(F.struct("age", "count")).alias("oldest"),
+    )
+    tags = extremes.select(
+        F.col("gender").alias("_g"),
+        F.explode(F.array(*[
+            F.struct(F.lit(tag).alias("tag"), F.col(f"{tag}.age").alias("_a"), F.col(f"{tag}.count"))
+            for tag in ("youngest", "oldest")
+        ])).alias("_e"),
+    ).select("_g", "_e.*")
+    return users.join(
+        tags, F.col("gender").eqNullSafe(F.col("_g")) & F.col("age").eqNullSafe(F.col("_a"))
     ).select("first_name", "last_name", "gender", "age", "tag", "count")
 
 
@@ -478,7 +468,7 @@ def returns_rate_by_category(items: DataFrame, products: DataFrame) -> DataFrame
 
 def revenue_by_gender_age_band(items: DataFrame, users: DataFrame) -> DataFrame:
     """Completed-item buyers, items and revenue per gender and ten-year age band."""
-    completed = distinct_items(items).filter(F.col("status") == F.lit("completed"))
+    completed = distinct_items(items.filter(F.col("status") == F.lit("completed")))
     per_user = completed.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum("sale_price").alias("_revenue")
     )
@@ -501,7 +491,7 @@ def top_products_by_revenue_per_category(
     items: DataFrame, products: DataFrame, k: int = 3
 ) -> DataFrame:
     """Products ranked at most k (with gaps for ties) by completed revenue per category."""
-    completed = distinct_items(items).filter(F.col("status") == F.lit("completed"))
+    completed = distinct_items(items.filter(F.col("status") == F.lit("completed")))
     per_product = completed.groupBy("product_id").agg(
         F.sum("sale_price").alias("revenue"), F.count(F.lit(1)).alias("items")
     )

@@ -18,9 +18,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import month_start
+from ..session import checkpoint_root
 from .ecommerce import distinct_items
 from .rfm import rfm_metrics
 
@@ -160,13 +162,14 @@ def customer_lifetime_value_forecast(customers: DataFrame, purchases: DataFrame,
 def rfm_kmeans_clusters(customers: DataFrame, purchases: DataFrame, k: int = 4,
                         as_of: str = "2024-01-01", seed: int = 7) -> DataFrame:
     """Cluster customers on standardised recency, log frequency and log money (k-means)."""
+    checkpoint_root(customers.sparkSession)
     metrics = rfm_metrics(customers, purchases, as_of).select(
         "customer_id", "r", "f", "m",
         F.col("r").cast("double").alias("_r"),
         F.log1p(F.col("f").cast("double")).alias("_f"),
         F.log1p(F.greatest(F.coalesce(F.col("m").cast("double"), F.lit(0.0)), F.lit(0.0)))
         .alias("_m"),
-    )
+    ).checkpoint()  # scaling, clustering and scoring each read them
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -191,7 +194,7 @@ def _shop_features(users: DataFrame, orders: DataFrame, items: DataFrame, cutoff
         F.count_if(F.col("created_at") >= c - F.make_dt_interval(F.lit(91))).alias("recent_orders"),
     )
     spend = (
-        distinct_items(items).filter(F.col("created_at") < c)
+        distinct_items(items.filter(F.col("created_at") < c))
         .groupBy("user_id").agg(
             F.coalesce(F.sum("sale_price"), F.lit(0)).cast("double").alias("spend"),
             F.count(F.lit(1)).alias("items"),
@@ -238,25 +241,54 @@ def shop_user_repeat_propensity(users: DataFrame, orders: DataFrame, items: Data
     return _fit_score(train, score, _SHOP_NUMERIC, ["gender", "traffic_source"], "user_id")
 
 
+def buyer_history(sold: DataFrame, cutoff: str) -> DataFrame:
+    """What was known of each buyer at the start of every month they bought in.
+
+    From ``sold(user_id, created_at, returned_at, label)``: ``known_items`` and
+    ``known_returns`` count the sales and the returns of earlier months, before
+    ``cutoff``.  Rows are summed per buyer and month first, so the running
+    totals cover months, however many items a buyer has.
+    """
+    end = F.lit(cutoff).cast("timestamp_ntz")
+    events = F.array(
+        F.struct(F.col("created_at").alias("at"), F.lit(1).alias("sale"), F.lit(0).alias("back")),
+        F.struct(
+            F.when(F.col("label") == 1, F.col("returned_at")).alias("at"),
+            F.lit(0).alias("sale"), F.lit(1).alias("back"),
+        ),
+    )
+    monthly = (
+        sold.filter(F.col("user_id").isNotNull())
+        .select("user_id", F.explode(events).alias("e"))
+        .select("user_id", "e.*")
+        .filter(F.col("at").isNotNull())
+        .groupBy("user_id", month_start("at").alias("sold_month"))
+        .agg(*[F.sum(F.when(F.col("at") < end, F.col(c)).otherwise(0)).alias(c) for c in ("sale", "back")])
+    )
+    earlier = Window.partitionBy("user_id").orderBy("sold_month").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return monthly.select(
+        "user_id", "sold_month",
+        F.coalesce(F.sum("sale").over(earlier), F.lit(0)).alias("known_items"),
+        F.coalesce(F.sum("back").over(earlier), F.lit(0)).alias("known_returns"),
+    )
+
+
 def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
                      cutoff: str = "2022-07-01") -> DataFrame:
     """Chance that each sold item is returned.
 
     Learned from items created before ``cutoff`` (status 'returned' is the
     label); every item is scored.  Features: price, its ratio to the retail
-    price, category and department, buyer age and gender, and the buyer's
-    return share over items before ``cutoff``.  The share is a grouped
-    aggregate joined back (no window over a buyer's items, however many);
-    a training row leaves its own label out of it.
+    price, category and department, buyer age and gender, and the share of the
+    buyer's items that had come back before the month of the sale.
     """
     sold = distinct_items(items).select(
-        "id", "user_id", "product_id", "created_at", "sale_price",
+        "id", "user_id", "product_id", "created_at", "returned_at", "sale_price",
+        month_start("created_at").alias("sold_month"),
         (F.col("status") == "returned").cast("double").alias("label"),
     )
-    before = F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")
-    history = sold.filter(before & F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("double").alias("_n"), F.sum("label").alias("_r")
-    )
     prod = products.select(
         F.col("id").alias("product_id"), "category", "department", "retail_price"
     )
@@ -265,12 +297,13 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
         F.coalesce("gender", F.lit("unknown")).alias("gender"),
         F.coalesce(F.col("age").cast("double"), F.lit(40.0)).alias("age"),
     )
-    own = F.when(before, F.col("label")).otherwise(F.lit(0.0))
-    n = F.coalesce(F.col("_n"), F.lit(0.0)) - F.when(before & F.col("_n").isNotNull(), 1.0).otherwise(0.0)
-    r = F.coalesce(F.col("_r"), F.lit(0.0)) - F.when(F.col("_n").isNotNull(), own).otherwise(0.0)
+
+    def known(count: str):
+        return F.coalesce(F.col(count), F.lit(0))
+
     feats = (
         sold.join(prod, "product_id", "left").join(people, "user_id", "left")
-        .join(history, "user_id", "left")
+        .join(buyer_history(sold, cutoff), ["user_id", "sold_month"], "left")
         .select(
             "id", "label", "created_at",
             F.coalesce(F.col("sale_price").cast("double"), F.lit(0.0)).alias("price"),
@@ -282,7 +315,7 @@ def item_return_risk(items: DataFrame, products: DataFrame, users: DataFrame,
             F.coalesce("department", F.lit("unknown")).alias("department"),
             F.coalesce("gender", F.lit("unknown")).alias("gender"),
             F.coalesce("age", F.lit(40.0)).alias("age"),
-            ((r + 0.1) / (n + 1.0)).alias("prior_return_share"),
+            ((known("known_returns") + 0.1) / (known("known_items") + 1.0)).alias("prior_return_share"),
         )
     )
     train = feats.filter(F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz"))

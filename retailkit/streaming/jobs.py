@@ -134,7 +134,7 @@ def start_order_items_upsert(spark: SparkSession, source: StreamSource, out: str
 def read_order_items_upsert(spark: SparkSession, out: str) -> DataFrame:
     run = "unused"
     return SliceTable(spark, f"{out}/items", SCHEMAS["shop_order_items"], run).read().drop(
-        "_run", "_batch"
+        "_run", "_batch", "_written"
     )
 
 
@@ -170,7 +170,7 @@ def start_monthly_activity(spark: SparkSession, source: StreamSource, out: str,
         )
         pairs.write(fresh, batch_id)
         counts.write(rows.groupBy("month_year").agg(F.count("order_id").alias("rows")), batch_id)
-        write_result(_monthly_activity_result(pairs, counts, batch_id), out, batch_id)
+        write_result(_monthly_activity_result(pairs, counts, batch_id), out, batch_id, run)
 
     return _start(source.read(spark), checkpoint, update, available_now)
 
@@ -219,7 +219,7 @@ def start_daily_category_revenue(spark: SparkSession, source: StreamSource, prod
             .agg(F.sum("items").alias("items"),
                  F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
         )
-        write_result(result, out, batch_id)
+        write_result(result, out, batch_id, run)
 
     return _start(source.read(spark), checkpoint, update, available_now)
 
@@ -282,7 +282,7 @@ def start_monthly_tpv_tpo(spark: SparkSession, orders: StreamSource, items: Stre
             .agg(F.round(F.sum("tpv"), 2).cast("decimal(38,2)").alias("tpv"),
                  F.sum("tpo").cast("bigint").alias("tpo"))
         )
-        write_result(result, out, batch_id)
+        write_result(result, out, batch_id, run)
 
     return _start(o.unionByName(i), checkpoint, update, available_now)
 
@@ -440,7 +440,7 @@ def start_order_lines_ingest(spark: SparkSession, source: StreamSource, out: str
 
 
 def read_order_lines_ingest(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").drop("_run", "_batch")
+    return spark.read.parquet(f"{out}/clean").drop("_run", "_batch", "_written")
 
 
 # Orders upsert keeping the most advanced lifecycle state ---------------------
@@ -460,6 +460,7 @@ def start_orders_upsert_latest(spark: SparkSession, source: StreamSource, out: s
     of returned, delivered, shipped and created times; later arrival on ties)
     as a slice.  ``read_orders_upsert_latest`` resolves the slices to one row
     per order with the same rule, later batches counting as later arrivals.
+    Within a batch, newer files arrive later, and so do later rows of a file.
     Writes are proportional to the batch, and merging the same rows again
     leaves the resolved table unchanged.
     """
@@ -470,16 +471,18 @@ def start_orders_upsert_latest(spark: SparkSession, source: StreamSource, out: s
             "_latest", F.greatest("returned_at", "delivered_at", "shipped_at", "created_at")
         ).withColumn("_seq", F.monotonically_increasing_id())
         best = rows.groupBy("order_id").agg(
-            F.max_by(F.struct(*rows.columns), F.struct("_latest", "_seq")).alias("_r")
+            F.max_by(F.struct(*rows.columns), F.struct("_latest", "_arrival", "_seq")).alias("_r")
         ).select("_r.*")
         table.write(best, batch_id)
 
-    return _start(source.read(spark), checkpoint, merge, available_now)
+    place = [f"_metadata.{c}" for c in ("file_modification_time", "file_path", "file_block_start")]
+    arriving = source.read(spark).withColumn("_arrival", F.struct(*place))
+    return _start(arriving, checkpoint, merge, available_now)
 
 
 def read_orders_upsert_latest(spark: SparkSession, out: str) -> DataFrame:
     slices = SliceTable(spark, f"{out}/orders", _ORDER_CANDIDATES, "unused").read()
     best = slices.groupBy("order_id").agg(
-        F.max_by(F.struct(*_ORDER_COLUMNS), F.struct("_latest", "_run", "_batch", "_seq")).alias("_r")
+        F.max_by(F.struct(*_ORDER_COLUMNS), F.struct("_latest", "_written")).alias("_r")
     )
     return best.select("_r.*")

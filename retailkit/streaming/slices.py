@@ -8,19 +8,21 @@ instead of adding to it.  Reading "everything before this batch" excludes the
 current run's slices from this batch on, which keeps a replay deterministic.
 
 The run id is derived from the checkpoint location, so a stopped query that
-restarts from its checkpoint continues the same run.
+restarts from its checkpoint continues the same run.  Every slice also carries
+the time it was written, which orders the slices of different runs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN, BATCH = "_run", "_batch"
+RUN, BATCH, WRITTEN = "_run", "_batch", "_written"
 
 
 def run_id_for(checkpoint: str) -> str:
@@ -41,6 +43,7 @@ class SliceTable:
         """Replace this run's slice for ``batch_id`` with ``df``."""
         (
             df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            .withColumn(WRITTEN, F.lit(time.time_ns()))
             .withColumn(RUN, F.lit(self.run_id))
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -53,7 +56,11 @@ class SliceTable:
         """Rows of all slices, optionally only those before or up to a batch of this run."""
         full = T.StructType(
             self.schema.fields
-            + [T.StructField(RUN, T.StringType()), T.StructField(BATCH, T.LongType())]
+            + [
+                T.StructField(WRITTEN, T.LongType()),
+                T.StructField(RUN, T.StringType()),
+                T.StructField(BATCH, T.LongType()),
+            ]
         )
         try:
             df = self.spark.read.schema(full).parquet(self.root)
@@ -70,30 +77,24 @@ class SliceTable:
 def latest_per_key(slices: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The most recent slice's values for each key (a log-structured table read).
 
-    Slices of one run are ordered by batch id; the groups are one row per key
-    and slice, so they stay small.
+    The slice written last counts, whichever run wrote it; the groups are one
+    row per key and slice, so they stay small.
     """
-    latest = F.max_by(F.struct(*values), F.struct(F.col(RUN), F.col(BATCH)))
+    latest = F.max_by(F.struct(*values), F.col(WRITTEN))
     return slices.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
-def write_result(df: DataFrame, out: str, batch_id: int) -> None:
+def write_result(df: DataFrame, out: str, batch_id: int, run_id: str) -> None:
     """Write the job's whole (bounded) result as of ``batch_id`` as its own slice.
 
     Earlier results stay; a replay of the batch replaces only the slice that
-    this batch writes, as ``SliceTable.write`` does.
+    this batch writes.
     """
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(f"{out}/result")
-    )
+    SliceTable(df.sparkSession, f"{out}/result", df.schema, run_id).write(df, batch_id)
 
 
 def read_latest_result(spark: SparkSession, out: str) -> DataFrame:
-    """The result slice of the newest micro-batch."""
+    """The result slice written last, also when a new checkpoint began a new run."""
     slices = spark.read.parquet(f"{out}/result")
-    newest = slices.agg(F.max(BATCH).alias("b")).first()["b"]
-    return slices.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    newest = slices.agg(F.max(WRITTEN).alias("w")).first()["w"]
+    return slices.filter(F.col(WRITTEN) == F.lit(newest)).drop(RUN, BATCH, WRITTEN)

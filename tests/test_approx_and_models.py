@@ -112,3 +112,21 @@ def test_kmeans_and_forecasts_shape(spark, sf01):
     assert demand.filter("forecast_units < 0 or to_order < 0").count() == 0
     clv = models.customer_lifetime_value_forecast(spark, sf01)
     assert clv.filter("expected_spend < 0 or p_active > 1").count() == 0
+
+
+def test_buyer_history_knows_only_earlier_months(spark):
+    from retailkit.plans.models import buyer_history
+
+    sold = spark.sql("""
+        select user_id, cast(sold as timestamp_ntz) created_at, cast(back as timestamp_ntz) returned_at,
+               if(back is null, 0D, 1D) label
+        from values (1, '2022-01-05', '2022-03-02'), (1, '2022-02-05', null), (1, '2022-03-05', null),
+                    (1, '2022-04-05', '2022-09-01'), (1, '2022-10-05', null), (null, '2022-01-05', null)
+             as t(user_id, sold, back)""")
+    found = {
+        r["sold_month"].month: (r["known_items"], r["known_returns"])
+        for r in buyer_history(sold, "2022-07-01").collect()
+    }
+    # The January item came back in March, so April is the first month that knows of it;
+    # the return of September lies after the cutoff.
+    assert found == {1: (0, 0), 2: (1, 0), 3: (2, 0), 4: (3, 1), 9: (4, 1), 10: (4, 1)}

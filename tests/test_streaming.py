@@ -136,3 +136,20 @@ def test_streams_refuse_a_missing_table(spark, scratch):
 
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         streams.order_items_stream_dedup(spark, scratch)
+
+
+def test_a_new_checkpoint_counts_as_later_arrival(spark, scratch):
+    """Ties between runs go to the later one, and readers see its totals (rows made up here)."""
+    schema = "order_id long, user_id long, status string, created_at timestamp_ntz"
+    out = os.path.join(scratch, "out")
+    for run in range(4):
+        landing = os.path.join(scratch, f"landing{run}")
+        rows = spark.createDataFrame([(1, 7, f"status {run}", None)] * (run + 1), schema)
+        rows.withColumn("created_at", F.lit("2022-01-01").cast("timestamp_ntz")).write.parquet(landing)
+        source = sj.StreamSource(landing, "shop_orders")
+        for name, start in (("o", sj.start_orders_upsert_latest), ("u", sj.start_first_purchase_cohorts)):
+            checkpoint = os.path.join(scratch, f"{name}{run}")
+            start(spark, source, os.path.join(out, name), checkpoint).awaitTermination()
+        order = sj.read_orders_upsert_latest(spark, os.path.join(out, "o")).first()
+        buyer = sj.read_first_purchase_cohorts(spark, os.path.join(out, "u")).first()
+        assert (order["status"], buyer["orders"]) == (f"status {run}", run + 1)
