@@ -267,8 +267,7 @@ def cohort_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_revenue_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    activity = cohort_activity(spark, tables_dir)
-    return cohorts.cohort_revenue_per_user(activity, cohorts.cohort_matrix(activity))
+    return cohorts.cohort_revenue_per_user(cohort_activity(spark, tables_dir))
 
 
 def publish_cohort_report(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:

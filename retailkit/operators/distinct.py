@@ -1,39 +1,19 @@
-"""Approximate distinct counts that stay exact for small groups.
-
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per group,
-so its memory does not grow with the data.  Small groups, where a reader
-notices any error, are recounted exactly: only the rows of groups whose
-estimate is under ``exact_below`` are read again, and those groups are small
-by construction.
-"""
+"""Approximate distinct counts that are exact for small groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def approx_distinct_exact_small(
-    df: DataFrame,
-    keys: list[str],
-    col: str,
-    out_col: str,
-    rsd: float = 0.01,
-    exact_below: int = 128,
-) -> DataFrame:
-    """Per group of (non-NULL) ``keys``: estimated distinct non-NULL ``col``.
+def approx_distinct(col: str, log_entries: int = 14) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``col``.
 
-    Groups estimated under ``exact_below`` get the exact count instead.  With
-    ``rsd=0.01`` the estimate of a group with fewer than 100 distinct values is
-    far below 128, so every such group is exact.
+    A theta sketch keeps the hashes of up to 2 ** ``log_entries`` values, so the
+    count is exact up to that many and off by about 0.8 % beyond (by default).
+    Its size is bounded whatever the group, it is combined before the shuffle,
+    and other aggregates can be taken in the same pass.
     """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct(col).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("bigint").alias(out_col)
-    )
+    return F.coalesce(
+        F.theta_sketch_estimate(F.theta_sketch_agg(col, log_entries)), F.lit(0)
+    ).cast("bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_label, month_number_since, percent_label
-from ..operators.distinct import approx_distinct_exact_small
+from ..operators.distinct import approx_distinct
 from ..operators.table_ops import conditional_pivot
 from .ecommerce import distinct_items
 
@@ -77,13 +77,12 @@ def cohort_activity(indexed: DataFrame) -> DataFrame:
     )
 
 
-def approx_cohort_activity(indexed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_cohort_activity(indexed: DataFrame) -> DataFrame:
     """As ``cohort_activity`` with approximate distinct buyers (exact when small)."""
-    counts = approx_distinct_exact_small(indexed, ["cohort_date", "index"], "user_id", "cnt", rsd)
-    revenue = indexed.groupBy("cohort_date", "index").agg(
-        F.sum("sale_price").cast("decimal(28,2)").alias("revenue")
+    return indexed.groupBy("cohort_date", "index").agg(
+        approx_distinct("user_id").alias("cnt"),
+        F.sum("sale_price").cast("decimal(28,2)").alias("revenue"),
     )
-    return counts.join(revenue, ["cohort_date", "index"])
 
 
 def cohort_matrix(activity: DataFrame, periods: int = PERIODS) -> DataFrame:
@@ -115,24 +114,27 @@ def cohort_churn(matrix: DataFrame, periods: int = PERIODS) -> DataFrame:
     return _shares(matrix, churn=True, periods=periods)
 
 
-def cohort_revenue_per_user(activity: DataFrame, matrix: DataFrame,
-                            periods: int = PERIODS) -> DataFrame:
-    """Cumulative revenue per cohort member over months 1..periods present."""
-    w = (
-        Window.partitionBy("cohort_date").orderBy("index")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def cohort_revenue_per_user(activity: DataFrame, periods: int = PERIODS) -> DataFrame:
+    """Cumulative revenue per cohort member over months 1..periods present.
+
+    A cohort's members are the buyers of its month 1.
+    """
     # A cohort has at most ``periods`` rows here, so each window partition is tiny.
-    cumulative = activity.filter(F.col("index").between(1, periods)).withColumn(
-        "cumulative_revenue", F.sum("revenue").over(w).cast("decimal(28,2)")
+    cohort = Window.partitionBy("cohort_date")
+    so_far = cohort.orderBy("index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    members = F.max(F.when(F.col("index") == 1, F.col("cnt"))).over(cohort)
+    cumulative = activity.filter(F.col("index").between(1, periods)).select(
+        "cohort_date",
+        "index",
+        F.sum("revenue").over(so_far).cast("decimal(28,2)").alias("cumulative_revenue"),
+        members.cast("decimal(20,0)").alias("_members"),
     )
-    per_user = F.round(
-        F.try_divide(F.col("cumulative_revenue").cast("decimal(20,2)"),
-                     F.col("m1").cast("decimal(20,0)")),
-        2,
-    ).cast("decimal(28,2)")
-    return cumulative.join(matrix.select("cohort_date", "m1"), "cohort_date").select(
-        "cohort_date", "index", "cumulative_revenue", per_user.alias("revenue_per_user")
+    per_user = F.try_divide(F.col("cumulative_revenue").cast("decimal(20,2)"), F.col("_members"))
+    return cumulative.select(
+        "cohort_date",
+        "index",
+        "cumulative_revenue",
+        F.round(per_user, 2).cast("decimal(28,2)").alias("revenue_per_user"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import day_start, month_label, month_start, round_half_up
-from ..operators.distinct import approx_distinct_exact_small
+from ..operators.distinct import approx_distinct
 from ..operators.ranking import top_per_group
 
 
@@ -777,19 +777,22 @@ def order_fulfilment_times(orders: DataFrame) -> DataFrame:
 
 
 def approx_monthly_activity(items: DataFrame, status: str = "completed",
-                            start: str = "2019-01-01", end: str = "2022-04-30",
-                            rsd: float = 0.01) -> DataFrame:
+                            start: str = "2019-01-01", end: str = "2022-04-30") -> DataFrame:
     """``monthly_activity`` with estimated buyers (exact for small months)."""
-    rows = completed_items_in_range(items, status, start, end).withColumn(
-        "month_year", month_label("created_at")
+    return (
+        completed_items_in_range(items, status, start, end)
+        .groupBy(month_label("created_at").alias("month_year"))
+        .agg(
+            approx_distinct("user_id").alias("total_users"),
+            F.count("order_id").alias("total_orders"),
+        )
     )
-    users = approx_distinct_exact_small(rows, ["month_year"], "user_id", "total_users", rsd)
-    orders = rows.groupBy("month_year").agg(F.count("order_id").alias("total_orders"))
-    return users.join(orders, "month_year").select("month_year", "total_users", "total_orders")
 
 
-def approx_distinct_buyers_by_product(items: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_by_product(items: DataFrame) -> DataFrame:
     """Exact distinct items and estimated distinct buyers per product."""
-    buyers = approx_distinct_exact_small(items, ["product_id"], "user_id", "buyers", rsd)
-    counted = distinct_items(items).groupBy("product_id").agg(F.count(F.lit(1)).alias("items"))
-    return counted.join(buyers, "product_id").select("product_id", "items", "buyers")
+    return (
+        distinct_items(items.select("id", "product_id", "user_id"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("items"), approx_distinct("user_id").alias("buyers"))
+    )

@@ -75,7 +75,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of tables with its declared schema."""
+    """Read one table of a folder of tables, or of a catalog schema.
+
+    ``base_dir`` names a schema (``retail``, ``lake.retail``) if it has no slash
+    and the catalog knows it; otherwise it is a folder, whose files are read
+    with the table's declared schema.
+    """
+    if "/" not in base_dir and spark.catalog.databaseExists(base_dir):
+        return spark.table(f"{base_dir}.{name}")
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
