@@ -171,6 +171,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
             for lang in pc.unique(langs).to_pylist():
                 grams = count_grams(texts.filter(pc.equal(langs, lang)))
                 totals[lang] = totals.get(lang, 0) + grams
+        pa.default_memory_pool().release_unused()  # the worker stays for later stages
         for lang, grams in totals.items():
             used = np.flatnonzero(grams)
             yield pa.RecordBatch.from_arrays(
@@ -213,6 +214,7 @@ def identify_languages(
                 [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(score), pa.array(ambiguous)],
                 [*carried, *names],
             )
+        pa.default_memory_pool().release_unused()  # the worker stays for later stages
 
     fields = docs.select(*[f"`{c}`" for c in carried]).schema
     schema = fields.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")

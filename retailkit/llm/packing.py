@@ -118,6 +118,7 @@ def tokenized_pieces(
                     [pa.array(c, pa.int64()) for c in zip(*rows)],
                     ["id", "start", "length", "ids_crc32", "doc_tokens"],
                 )
+        pa.default_memory_pool().release_unused()  # the worker stays for later stages
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).mapInArrow(
