@@ -8,6 +8,7 @@ executor never makes an earlier stage run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailkit.llm import exact_dedup, language, mixing, simhash
 from retailkit.llm.queries import MIX, NEAR_COPIES, packed
@@ -16,12 +17,14 @@ from retailkit.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, that is without letters; set ``lang`` where it is missing."""
+    """Drop documents without letters; set ``lang`` where it is missing.
+
+    Without any labelled text no language can be learned, and ``lang`` stays missing.
+    """
     model = language.fit_languages(docs)
-    found = language.identify_languages(docs, model).where(f"lang_pred <> '{language.UNKNOWN}'")
-    return found.selectExpr(
-        *["coalesce(lang, lang_pred) as lang" if c == "lang" else f"`{c}`" for c in docs.columns]
-    )
+    found = language.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model)
+    known = f"coalesce(lang, nullif(lang_pred, '{language.UNKNOWN}')) as lang"
+    return found.selectExpr(*[known if c == "lang" else f"`{c}`" for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def test_stages_drop_what_they_should(spark, documents, scratch):
         assert stage(spark, empty, scratch).count() == 0
 
 
+def test_texts_stay_when_no_language_is_labelled(spark, documents, scratch):
+    docs = documents([(1, "a text"), (2, "ein Text"), (3, None), (4, "123 !!"), (5, "да")])
+    kept = corpus_pipeline.identify_language(spark, docs, scratch)
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (2, None), (5, None)}
+
+
 def test_whole_run_gives_pieces_of_known_documents(spark, sf01):
     pieces = corpus_pipeline.run(spark, sf01)
     docs = read_table(spark, sf01, "documents")
