@@ -67,6 +67,30 @@ def _card(found: str, key: bytes) -> str | None:
     return _refill(found, new + luhn_digit(new))
 
 
+# Countries by the length of their IBANs.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> re.Pattern:
+    """An IBAN as long as its country's are, so that no word after it is taken for a part of it.
+
+    It is looked for at every word, because something else may seem to begin before it.
+    """
+    forms = []
+    for length, countries in _IBAN_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        end = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(rf"(?:{countries.replace(' ', '|')})\d{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{end}")
+    forms.append(r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")  # any other country
+    return re.compile(rf"\b(?=[A-Z]{{2}}\d\d)(?=(?P<value>(?:{'|'.join(forms)})\b))")
+
+
 def _iban_check(country: str, account: str) -> str:
     number = "".join(str(int(c, 36)) for c in account + country + "00")
     return str(98 - int(number) % 97).zfill(2)
@@ -157,7 +181,7 @@ def _email(found: str, key: bytes) -> str | None:
 # What each kind looks like; its function returns null for values that prove invalid.
 KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("email", re.compile(r"[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email),
-    ("iban", re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _iban),
+    ("iban", _iban_pattern(), _iban),
     ("card", re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"), _card),
     ("phone", re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])"), _phone),
     ("address", re.compile(r"(?<![\w.+-])(?:\d{1,3}\.){3}\d{1,3}(?!\.?[\w-])"), _address),
@@ -175,9 +199,9 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     spans: list[tuple[int, int, str]] = []
     for _, pattern, replace in KINDS:
         for match in pattern.finditer(text):
-            begin, end = match.span()
+            begin, end = match.span("value" if "value" in pattern.groupindex else 0)
             if all(end <= a or b <= begin for a, b, _ in spans):
-                new = replace(match[0], key)
+                new = replace(text[begin:end], key)
                 if new is not None:
                     spans.append((begin, end, new))
     out, done = [], 0

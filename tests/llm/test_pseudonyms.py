@@ -62,6 +62,22 @@ def test_values_keep_their_link_across_formats():
     assert pseudonymise("7536784127813050 4845168114407329", KEY)[1] == 2
 
 
+# Accounts are the published examples of their countries.
+@pytest.mark.parametrize("text", [
+    "BE68 5390 0754 7034 BIC GKCCBEBB", "BE68539007547034 BIC", "ES91 2100 0418 4502 0005 1332 BBVA",
+    "REF AB12 BE68 5390 0754 7034 BANK", "NO93 8601 1117 947 DNB",
+])
+def test_words_beside_an_iban_stay(text):
+    new, count = pseudonymise(text, KEY)
+    assert count == 1 and new != text
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", text)
+
+
+def test_ibans_in_a_row():
+    new, count = pseudonymise("BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332", KEY)
+    assert count == 2 and pseudonymise(new, KEY)[1] == 2
+
+
 def test_documents(documents):
     long = "word " * 100_000 + "10.0.0.1"
     docs = documents([(1, "call +1 (171) 555-2028"), (2, None), (3, ""), (4, "clean text 12"), (5, long),
