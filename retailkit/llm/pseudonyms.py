@@ -124,11 +124,16 @@ def _phone(found: str, key: bytes) -> str | None:
     digits = _digits(found)
     if not 8 <= len(digits) <= 15:
         return None
-    # The country code is what follows + up to the first mark; it stays.
+    # The country code is what follows + up to the first mark; it stays, as do a
+    # leading 1 of national numbers and zeros.  The rest is the same in all forms.
     country = re.match(r"\+(\d{1,3})(?!\d)|\+?", found)[1] or ""
-    own = digits[len(country):]
-    new = str(permute(int(own), 10 ** len(own), key, "phone")).zfill(len(own))
-    return _refill(found, country + new)
+    if found[0] != "+" and len(digits) == 11 and digits[0] == "1":
+        country = "1"
+    own = digits[len(country):].lstrip("0")
+    if not own:
+        return None
+    lead, least = digits[: len(digits) - len(own)], 10 ** (len(own) - 1)
+    return _refill(found, lead + str(least + permute(int(own) - least, 9 * least, key, "phone")))
 
 
 def _address(found: str, key: bytes) -> str | None:
@@ -178,15 +183,27 @@ def _email(found: str, key: bytes) -> str | None:
     return "".join(reversed(new)) + "@" + host
 
 
+_PHONE = re.compile(
+    r"""(?<![\w.+-])(?:
+        \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}  # with a country code
+        | (?:1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}            # 3, 3 and 4 digits
+        | (?!\d{1,2}([ ./-])\d{1,2}\1\d{4}(?!\d)|\d{3}-\d\d-\d{4}(?!\d)     # no date, no social
+          |(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))                               # security number or address
+          (?!(?<=\d{4}[ ])0\d{3}[ ]\d{4}(?!\d))                             # nor the rest of fours
+          (?:\(0\d{1,4}\)|0\d{1,4})(?:[ .-]\d{2,4}){2,4}                    # with a leading zero
+    )(?![\w-])""",
+    re.VERBOSE,
+)
+
 # What each kind looks like; its function returns null for values that prove invalid.
 KINDS: list[tuple[str, re.Pattern, Callable[[str, bytes], str | None]]] = [
     ("email", re.compile(r"[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email),
     ("iban", _iban_pattern(), _iban),
     ("card", re.compile(r"(?<![\w.+-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])"), _card),
-    ("phone", re.compile(r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4})(?![\w-])"), _phone),
+    ("phone", _PHONE, _phone),
     ("address", re.compile(r"(?<![\w.+-])(?:\d{1,3}\.){3}\d{1,3}(?!\.?[\w-])"), _address),
     ("social", re.compile(r"(?<![\w.+-])\d{3}-\d{2}-\d{4}(?![\w-])"), _social),
-    ("date", re.compile(r"(?<![\w.+/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\3\d{4})(?![\w/-])".replace(r"\3", r"\1")), _date),
+    ("date", re.compile(r"(?<![\w.+/-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\3\d{4})(?:(?=T\d\d)|(?![\w/-]))".replace(r"\3", r"\1")), _date),
 ]
 _DIGIT = re.compile(r"\d")
 

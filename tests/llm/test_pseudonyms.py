@@ -19,6 +19,11 @@ VALID = {
     "4845168114407329": r"\d{16}",
     "+1 (171) 555-2028": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+    "555.123.4567": r"\d{3}\.\d{3}\.\d{4}",
+    "555 123 4567": r"\d{3} \d{3} \d{4}",
+    "1-800-555-1234": r"1-\d{3}-\d{3}-\d{4}",
+    "06 12 34 56 78": r"0\d( \d\d){4}",
+    "020 7946 0958": r"0\d\d \d{4} \d{4}",
     "123-45-6789": r"\d{3}-\d\d-\d{4}",
     "64.147.79.24": r"(\d{1,3}\.){3}\d{1,3}",
     "2024-02-29": r"\d{4}-\d\d-\d\d",
@@ -27,7 +32,7 @@ VALID = {
 }
 INVALID = [
     "4845168114407328", "9807915762804490", "2023-02-29", "300.1.2.3", "DE88 3704 0044 0532 0130 00",
-    "666-45-6789", "version 3.14", "1234567", "a1b2c3d4e5f60718", "32/13/1999",
+    "666-45-6789", "version 3.14", "1234567", "01-13-2024", "000-12-3456", "a1b2c3d4e5f60718", "32/13/1999",
 ]
 
 
@@ -59,6 +64,10 @@ def test_check_digits_and_dates_remain_valid():
 def test_values_keep_their_link_across_formats():
     spaced, plain = (pseudonymise(v, KEY)[0] for v in ("4111 1111 1111 1111", "4111111111111111"))
     assert spaced.replace(" ", "") == plain
+    numbers = "555-123-4567", "(555) 123-4567", "1.555.123.4567", "+1 555 123 4567"
+    assert len({re.sub(r"\D", "", pseudonymise(v, KEY)[0])[-10:] for v in numbers}) == 1
+    day = pseudonymise("2024-01-05", KEY)[0]
+    assert pseudonymise("at 2024-01-05T10:00:00Z", KEY) == (f"at {day}T10:00:00Z", 1)
     assert pseudonymise("7536784127813050 4845168114407329", KEY)[1] == 2
 
 
