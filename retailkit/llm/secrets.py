@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from retailkit.session import checkpoint_root
 
 # 16 or more characters of the alphabets that keys, hashes and tokens are written in.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_=\-]{16,512}+(?![A-Za-z0-9+/_=\-])"
+# "=" only pads the end, so that in name=value the name stands before the value.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,512}+(?![A-Za-z0-9+/_\-])(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
 # Characters on either side of a candidate that are looked at: the neighbouring words.
 _BEFORE, _AFTER = 40, 20
 
@@ -95,7 +96,16 @@ def find_candidates(
         F.regexp_extract_all(text, F.lit(_CANDIDATE), F.lit(0)).alias("candidate"),
         F.split(text, _CANDIDATE, -1).alias("parts"),
     )
-    # Each candidate takes only its own neighbours along, however many a text has.
+    # Each candidate takes only its own neighbours along, however many a text has:
+    # the part beside it and, where that is short, the next candidate and part.
+    def before(part: Column, k: Column) -> Column:
+        near = [F.get("parts", k - 1), F.get("candidate", k - 1), part]
+        return F.right(F.concat_ws("", *[F.right(n, F.lit(_BEFORE)) for n in near]), F.lit(_BEFORE))
+
+    def after(part: Column, k: Column) -> Column:
+        near = [part, F.get("candidate", k + 1), F.get("parts", k + 2)]
+        return F.left(F.concat_ws("", *[F.left(n, F.lit(_AFTER)) for n in near]), F.lit(_AFTER))
+
     # Every text left has one, so the outer form changes nothing but saves a second search.
     return parts.select(
         "id",
@@ -103,10 +113,8 @@ def find_candidates(
         F.inline_outer(
             F.arrays_zip(
                 "candidate",
-                F.transform(F.slice("parts", 1, F.size("candidate")), lambda p: F.right(p, F.lit(_BEFORE)))
-                .alias("before"),
-                F.transform(F.slice("parts", 2, F.size("candidate")), lambda p: F.left(p, F.lit(_AFTER)))
-                .alias("after"),
+                F.transform(F.slice("parts", 1, F.size("candidate")), before).alias("before"),
+                F.transform(F.slice("parts", 2, F.size("candidate")), after).alias("after"),
             )
         ),
     )
