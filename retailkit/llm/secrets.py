@@ -18,9 +18,22 @@ from pyspark.sql import functions as F
 
 from retailkit.session import checkpoint_root
 
-# 16 or more characters of the alphabets that keys, hashes and tokens are written in.
+# The end of an assignment to a credential's name: password = ", "api_key": ", <token>.
+# Its first two conditions only save the search for a name at most places.
+_ASSIGNED = (
+    r"(?<=[=:>\s\"'`])(?<=[=:>][ \t]{0,20}(?:(?i:bearer|basic)[ \t])?[\"'`]?)"
+    r"(?<=(?i:secret|token|passw|passphrase|pwd|credential|auth|private|key)[\w.\-]{0,30}\\?[\"'`]?\]?"
+    r"[ \t]{0,20}[=:>]{1,3}[ \t]{0,20}(?:(?i:bearer|basic)[ \t])?\\?[\"'`]?)(?!(?i:bearer|basic)[ \t])"
+)
+# What is assigned there, however short: up to the closing quote, else up to a blank or separator.
+_VALUE = (
+    r"(?:(?<=\")[^\"\r\n]+?(?=\\?\")|(?<=')[^'\r\n]+?(?=\\?')|(?<=`)[^`\r\n]+?(?=`)"
+    r"|(?<![\"'`])[^\s\"'`,;&<>=:\\][^\s\"'`,;&<>]*+)"
+)
+# Elsewhere 16 or more characters of the alphabets that keys, hashes and tokens are written in.
 # "=" only pads the end, so that in name=value the name stands before the value.
-_CANDIDATE = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,512}+(?![A-Za-z0-9+/_\-])(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
+_RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
+_CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_RUN}"
 # Characters on either side of a candidate that are looked at: the neighbouring words.
 _BEFORE, _AFTER = 40, 20
 
@@ -40,7 +53,7 @@ _DICTIONARY = [
 ]
 
 # Words beside a candidate that speak for a credential, and against one.
-_FOR = "secret|token|passw|passphrase|credential|auth|bearer|private|api.?key|access.?key|key"
+_FOR = "secret|token|passw|passphrase|pwd|credential|auth|bearer|private|api.?key|access.?key|key"
 _AGAINST = "sha|md5|checksum|digest|commit|hash|revision|etag|uuid|guid|build|version|example|sample|dummy"
 
 FEATURES = [
@@ -87,7 +100,11 @@ def add_features(findings: DataFrame) -> DataFrame:
 def find_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """Every string that may be a credential: ``id, path, candidate, before, after``."""
+    """Every string that may be a credential: ``id, path, candidate, before, after``.
+
+    These are all long runs of key characters, and values of any length that
+    are assigned to a credential's name.
+    """
     text = F.col(f"`{text_col}`").cast("string")
     # The parts between candidates hold the words before and after each of them.
     parts = docs.where(text.rlike(_CANDIDATE)).select(
