@@ -27,16 +27,29 @@ NOTICES = [
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed "
                    "under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
                    "CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it "
-                         "under the terms of the GNU General Public License as published by the Free "
-                         "Software Foundation, either version 3 of the License, or (at your option) "
-                         "any later version."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"),
+    # The BSD licenses begin alike; what follows the second condition tells them apart.
+    ("BSD-2-Clause OR BSD-3-Clause",
+     "Redistribution and use in source and binary forms, with or without modification, are permitted "
+     "provided that the following conditions are met"),
+    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived "
+                     "from this software without specific prior written permission"),
 ]
+# The GNU licenses share their notices but for name and version.
+for _id, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    NOTICES.append((_id, f"This work is licensed under the GNU {_name} Public License, version {_version}."))
+    for _work in ["program", "library"] if _id[0] == "L" else ["program"]:
+        NOTICES.append((
+            f"{_id}-or-later",
+            f"This {_work} is free software: you can redistribute it and/or modify it under the terms of the "
+            f"GNU {_name} Public License as published by the Free Software Foundation, either version "
+            f"{_version} of the License, or (at your option) any later version.",
+        ))
 
 MISSED = 0.001
 
@@ -66,6 +79,23 @@ def _rare_words(notices: list[tuple[str, str]], shingle: int, containment: float
     return sorted(chosen)
 
 
+def _telling(notices: list[tuple[str, str]], shingle: int) -> list[list[list[str]]]:
+    """For each notice, its shingles that each similar notice of another license lacks.
+
+    A text that holds none of them is as likely to be under that other license.
+    """
+    def shingles(notice: str) -> set[str]:
+        words = _plain_words(notice)
+        return {" ".join(words[k : k + shingle]) for k in range(max(1, len(words) - shingle + 1))}
+
+    held = [(name, shingles(notice)) for name, notice in notices]
+    return [
+        [sorted(own - other) for also, other in held
+         if also != name and own - other and 2 * len(own & other) >= len(own)]
+        for name, own in held
+    ]
+
+
 def _with_shingles(texts: DataFrame, shingle: int) -> DataFrame:
     """Replace the column ``text`` by ``hashes`` of every run of ``shingle`` words.
 
@@ -110,7 +140,8 @@ def find_licenses(
 
     Returns ``id, license, containment, first_word``: the largest share of a
     notice's word shingles found together, at least ``containment``, and the
-    number of words before the window that holds them.  Case and punctuation
+    number of words before the window that holds them.  Where licenses have similar
+    notices, the words that tell them apart must be there.  Case and punctuation
     don't count.  Documents without a notice, null and empty texts give no row;
     documents that share an id count as one.
     """
@@ -126,10 +157,14 @@ def find_licenses(
     )
     hashed = _with_shingles(
         spark.createDataFrame(
-            [(*pair, pair[1]) for pair in notices], "license string, spelled string, text string"
+            [(*pair, pair[1], telling) for pair, telling in zip(notices, _telling(notices, shingle))],
+            "license string, spelled string, text string, telling array<array<string>>",
         ),
         shingle,
-    ).select("license", "spelled", F.array_distinct("hashes").alias("notice"))
+    ).select(
+        "license", "spelled", F.array_distinct("hashes").alias("notice"),
+        F.transform("telling", lambda t: F.transform(t, lambda s: F.xxhash64(s))).alias("telling"),
+    )
     # Notices of about the same length share a set of windows.
     groups: dict[int, list[tuple[str, str]]] = {}
     for name, notice in notices:
@@ -145,7 +180,7 @@ def find_licenses(
         bands = math.ceil(math.log(MISSED) / math.log(1 - likeness))
         held = (
             hashed.where(F.col("spelled").isin([notice for _, notice in members]))
-            .select("license", "notice", F.lit(longest).alias("length"),
+            .select("license", "notice", "telling", F.lit(longest).alias("length"),
                     F.explode(_bands("notice", bands)).alias("key"))
         )
         known = held if known is None else known.union(held)
@@ -162,8 +197,9 @@ def find_licenses(
     share = F.size(F.array_intersect("window", "notice")) / F.size("notice")
     return (
         found.join(F.broadcast(known), ["length", "key"])
+        .where(share >= containment)
+        .where(F.forall("telling", lambda t: F.arrays_overlap("window", t)))
         .select("id", "license", "first_word", share.alias("share"))
-        .where(F.col("share") >= containment)
         .groupBy("id", "license")
         .agg(F.max(F.struct("share", (-F.col("first_word")).alias("before"))).alias("best"))
         .select("id", "license", F.col("best.share").alias("containment"),

@@ -10,13 +10,18 @@ def brute_force(text):
     def shingles(words):
         return {" ".join(words[k : k + 5]) for k in range(max(1, len(words) - 4))}
 
+    def speaks_for(name, held, wanted):
+        """Whether something speaks against each similar notice of another license."""
+        others = [shingles(_plain_words(n)) for other, n in NOTICES if other != name]
+        return all(held & (wanted - x) or wanted <= x for x in others if 2 * len(x & wanted) >= len(wanted))
+
     words, best = _plain_words(text or ""), {}
     for name, notice in NOTICES:
         wanted = _plain_words(notice)
         for k in range(max(1, len(words) - len(wanted) + 1)):
             held = shingles(words[k : k + len(wanted)])
             share = len(held & shingles(wanted)) / len(shingles(wanted))
-            if share >= 0.8:
+            if share >= 0.8 and speaks_for(name, held, shingles(wanted)):
                 best[name] = max(best.get(name, 0), share)
     return best
 
@@ -43,6 +48,27 @@ def test_finds_every_notice(documents, texts):
     assert all(0.8 <= r.containment <= 1 for r in found)
 
 
+def test_similar_licenses_are_told_apart(documents):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or "
+           "(at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met: 1. Redistributions of source code must retain the above copyright "
+           "notice. 2. Redistributions in binary form must reproduce it in the documentation and/or other materials "
+           "provided with the distribution. {} THIS SOFTWARE IS PROVIDED BY THE AUTHORS")
+    third = ("3. Neither the name of the firm nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.")
+    texts = {
+        "GPL-2.0-or-later": gnu.format("General", "2"), "GPL-3.0-or-later": gnu.format("General", "3"),
+        "LGPL-3.0-or-later": gnu.format("Lesser General", "3"), "AGPL-3.0-or-later": gnu.format("Affero General", "3"),
+        "GPL-2.0": "under the GNU General Public License, version 2. This work is licensed under the GNU General "
+                   "Public License, version 2.",
+        "BSD-2-Clause": bsd.format(""), "BSD-3-Clause": bsd.format(third),
+    }
+    found = find_licenses(documents(list(enumerate(texts.values())))).where("license not like '% OR %'").collect()
+    assert sorted((r.id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_odd_rows(documents):
     notice = "Released under the MIT License."
     rows = [(1, None), (2, ""), (3, "License"), (4, notice), (4, notice), (None, notice + " " + notice),
