@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailkit.llm import (
     exact_dedup,
+    infilling,
     language,
     licenses,
     mixing,
@@ -17,7 +18,10 @@ from retailkit.llm import (
     simhash,
     url_filter,
     vector_search,
+    warc,
+    whitening,
 )
+from retailkit.session import checkpoint_root, scratch_path
 from retailkit.sources.tables import read_table
 
 # Words per source: sources in code point order weigh 5, 2, 1, 5, ... and fill
@@ -136,3 +140,55 @@ def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, url_filter.RuleTrie(URL_RULES), default="allow")
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to web archives, and what their captures hold when read back."""
+    archive = scratch_path(spark, "captures")
+    warc.write_pages(read_table(spark, tables, "pages"), archive)
+    records = warc.read_records(spark, archive).select(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "payload_bytes",
+        # Of a response the payload that was read counts, a revisit names its response's.
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"),
+        F.when(F.col("record_type") == "metadata", F.col("payload").cast("string")).alias("note"),
+    )
+    captures = warc.assemble_captures(records.checkpoint())
+
+    def noted(field: str) -> Column:
+        value = F.regexp_extract(F.col("metadata")[0].note, rf"(?m)^{field}: (-?\d+)", 1)
+        return F.when(value != "", value).cast("long")
+
+    return captures.select(
+        noted("id").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        noted("refers-to-id").alias("refers_to"),
+        "capture_id",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first eight whitened components of every embedding, in steps of 1/1024."""
+    steps = vector_search.quantised("embedding", 1024)
+    vectors = read_table(spark, tables, "embeddings").select(
+        "vec_id", F.transform(steps, lambda x: F.try_add(x, F.lit(100_000))).alias("embedding")
+    )
+    return whitening.whiten(vectors, components=8).withColumnRenamed("id", "vec_id")
+
+
+def infilling_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, by digest, and restored again."""
+    texts = infilling.rearrange(read_table(spark, tables, "documents"))
+    return texts.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
