@@ -40,6 +40,10 @@ def rfm_best_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_best_customers(rfm_scores(spark, tables_dir))
 
 
+def rfm_customer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rfm.rfm_customer_ranking(rfm_scores(spark, tables_dir))
+
+
 def _segmented(spark: SparkSession, tables_dir: str, as_of: str = rfm.DEFAULT_AS_OF) -> DataFrame:
     customers, purchases, codes = read_tables(
         spark, tables_dir, "rfm_customers", "rfm_purchases", "segment_codes"

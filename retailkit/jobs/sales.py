@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import cleaning, sales_reports
 from ..session import scratch_path
-from ..sources.sinks import publish_table
+from ..sources.sinks import publish_named_table, publish_table
 from ..sources.tables import read_table
 
 
@@ -166,3 +166,19 @@ def sales_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_revenue_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.customer_revenue_deciles(clean_table(spark, tables_dir))
+
+
+def publish_yearly_sales_review(
+    spark: SparkSession, tables_dir: str, clean_name: str, review_name: str
+) -> DataFrame:
+    """Replace the clean sales table and the review made from it, both by name.
+
+    The review reads the clean table by its name, as any other report can.
+    """
+    publish_named_table(clean_table(spark, tables_dir), clean_name)
+    review = sales_reports.yearly_sales_review(spark.table(clean_name))
+    return publish_named_table(review, review_name).orderBy("year_id")
+
+
+def yearly_sales_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_yearly_sales_review(spark, tables_dir, "clean_sales", "yearly_sales_review")

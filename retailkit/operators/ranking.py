@@ -1,4 +1,4 @@
-"""Ranking operators: top-k per group, keep-first deduplication, exact global ntile.
+"""Ranking operators: top-k per group, keep-first deduplication, exact global ranks and ntile.
 
 Per-group ranks use Spark windows, which Catalyst turns into a
 ``WindowGroupLimit`` before the shuffle when the rank is filtered.  A global
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
+from .joins import with_group
 
 
 def _order(cols) -> list[Column]:
@@ -110,3 +111,25 @@ def global_ntile(df: DataFrame, n: int, order: list, out_col: str) -> DataFrame:
     return placed.withColumn(out_col, ntile_from_position(F.col("_pos"), total, n)).drop(
         "_pos", "_total"
     )
+
+
+def global_dense_rank(
+    df: DataFrame, value: str, out_col: str = "rank", descending: bool = True
+) -> DataFrame:
+    """Add ``out_col`` = DENSE_RANK() over the whole frame ordered by ``value``.
+
+    Equal values share a rank and no number is left out; NULL ranks as the
+    smallest value.  Only the distinct values are put in order, range
+    partitioned over all tasks, and each takes its rank back to its rows; a
+    value that many rows share doesn't meet them in one task.
+    """
+    key = F.coalesce(F.concat(F.lit("="), F.col(value).cast("string")), F.lit("null"))
+    values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    placed, _ = global_positions(values, [order], "_place")
+    ranks = placed.select(key.alias("_value"), "_rows", (F.col("_place") + 1).cast("int").alias("_rank"))
+    total = ranks.agg(F.sum("_rows")).first()[0] or 0
+    ranked = with_group(
+        df.withColumn("_value", key), ranks, "_value", "_rows", total, F.xxhash64(*df.columns)
+    )
+    return ranked.select(*df.columns, F.col("group._rank").alias(out_col))

@@ -4,17 +4,18 @@
 keeps a count per distinct value of its rows (a map-side histogram) and the
 final merge holds one entry per distinct value.  That suits measures such as
 quantities, whose distinct values stay bounded however many rows there are.
-For columns where nearly every row is distinct, ``method="positions"``
-interpolates between the two rows at the exact positions instead, without
-any single-task merge.
+For columns where nearly every row is distinct, ``method="brackets"`` and
+``grouped_percentiles`` narrow each position down to a small range of values
+first and put only those in order, without any single-task merge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import global_positions
+from ..session import checkpoint_root
+from .joins import with_group
 
 
 def exact_percentiles(
@@ -28,24 +29,77 @@ def exact_percentiles(
     values = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if method == "histogram":
         return values.agg(*[F.percentile("v", F.lit(p)).alias(n) for p, n in zip(ps, names)])
-    if method != "positions":
+    if method != "brackets":
         raise ValueError(f"unknown method {method}")
-    placed, total = global_positions(values, ["v"])
-    placed = placed.withColumn("_n", total)
-    aggs = []
-    for p, name in zip(ps, names):
-        h = p * (F.col("_n") - 1)
-        lo, hi = F.floor(h), F.ceil(h)
-        v_lo = F.max(F.when(F.col("_pos") == lo, F.col("v")))
-        v_hi = F.max(F.when(F.col("_pos") == hi, F.col("v")))
-        frac = F.max(h - lo)
-        aggs.append((v_lo + frac * (v_hi - v_lo)).alias(name))
-    wanted = None
-    for p in ps:
-        h = p * (F.col("_n") - 1)
-        cond = (F.col("_pos") == F.floor(h)) | (F.col("_pos") == F.ceil(h))
-        wanted = cond if wanted is None else wanted | cond
-    return placed.filter(wanted).agg(*aggs)
+    found = grouped_percentiles(values, [], "v", ps)
+    return found.agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in zip(ps, names)])
+
+
+def grouped_percentiles(
+    df: DataFrame, keys: list[str], col: str, ps: list[float], accuracy: int = 1000
+) -> DataFrame:
+    """Exact percentiles of ``col`` per group: ``*keys, p, n, value``, as doubles.
+
+    Interpolates linearly at position p·(n−1) of a group's sorted non-NULL
+    values, repeats counted; ``n`` is their number.  Groups without values have
+    no rows, and NULL is a key like any other.
+
+    No task holds all values of a group, however many are distinct: a first pass
+    brackets each position between two approximate percentiles, a second counts
+    the values below the bracket, and only those inside, at most about 6 in
+    ``accuracy``, are put in order, one entry per distinct value.  Groups of up
+    to 100 times ``accuracy`` values are put in order whole.
+    """
+    checkpoint_root(df.sparkSession)
+    key = F.concat_ws("|", *[F.coalesce(F.concat(F.lit("="), F.col(k).cast("string")), F.lit("-")) for k in keys])
+    values = df.select(
+        *[F.col(k) for k in keys], key.alias("_key"), F.col(col).cast("double").alias("_v")
+    ).filter(F.col("_v").isNotNull()).checkpoint()
+    # The summary's rank is off by n / accuracy at most; twice that is left on either side.
+    margin = 2 / accuracy
+    edges = [min(max(p + side, 0.0), 1.0) for p in ps for side in (-margin, margin)]
+    groups = values.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.first(k).alias(k) for k in keys],
+        F.percentile_approx("_v", edges, accuracy).alias("_edges"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    )
+
+    def bracket(k: int, p: float) -> Column:
+        """Where the value at ``p`` lies; the whole range in small groups and near its ends."""
+        position, small = F.lit(p) * (F.col("n") - 1), F.col("n") <= 100 * accuracy
+        return F.struct(
+            F.lit(p).alias("p"),
+            position.alias("at"),
+            F.when(small | F.lit(p <= margin), F.col("_min")).otherwise(F.col("_edges")[2 * k]).alias("low"),
+            F.when(small | F.lit(p >= 1 - margin), F.col("_max")).otherwise(F.col("_edges")[2 * k + 1]).alias("high"),
+        )
+
+    brackets = F.array(*[bracket(k, p) for k, p in enumerate(ps)])
+    groups = groups.select("_key", *keys, "n", brackets.alias("brackets")).checkpoint()
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    placed = with_group(values.select("_key", "_v"), groups, "_key", "n", total, F.xxhash64("_v"))
+    # One row per value and bracket it isn't above: below it (only counted) or inside.
+    parts = placed.select("_key", "_v", F.explode("group.brackets").alias("b")).filter("_v <= b.high")
+    inside = F.when(F.col("_v") >= F.col("b.low"), F.col("_v"))
+    counts = parts.groupBy("_key", F.col("b.p").alias("p"), F.col("b.at").alias("at"), inside.alias("v")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    order = Window.partitionBy("_key", "p").orderBy(F.asc_nulls_first("v"))
+    after = F.sum("c").over(order)
+    places = counts.select("_key", "p", "at", "v", (after - F.col("c")).alias("begin"), after.alias("end"))
+
+    def value_at(position: Column) -> Column:
+        found = F.max(F.when((F.col("begin") <= position) & (position < F.col("end")), F.col("v")))
+        return F.coalesce(found, F.raise_error(F.lit("a percentile lies outside its bracket; raise accuracy")))
+
+    low, high = value_at(F.floor("at")), value_at(F.ceil("at"))
+    found = places.groupBy("_key", "p", "at").agg(low.alias("low"), high.alias("high"))
+    share = F.col("at") - F.floor("at")
+    return found.join(groups.select("_key", *keys, "n"), "_key").select(
+        *keys, "p", "n", (F.col("low") + share * (F.col("high") - F.col("low"))).alias("value")
+    )
 
 
 def approx_percentiles(

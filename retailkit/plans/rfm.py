@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_since
-from ..operators.ranking import global_ntile
+from ..operators.ranking import global_dense_rank, global_ntile
 
 DEFAULT_AS_OF = "2024-01-01"
 
@@ -100,6 +100,15 @@ def rfm_best_customers(scores: DataFrame) -> DataFrame:
     return numeric.filter(F.col("numeric_score") == F.lit(top))
 
 
+def rfm_customer_ranking(scores: DataFrame) -> DataFrame:
+    """All scored customers by code as a number, best first; equal codes share a rank.
+
+    Ranks have no gaps, and those with rank 1 are ``rfm_best_customers``.
+    """
+    numeric = scores.select("customer_id", F.col("rfm_score").cast("bigint").alias("numeric_score"))
+    return global_dense_rank(numeric, "numeric_score").orderBy(F.desc("numeric_score"))
+
+
 def rfm_customer_segments(
     customers: DataFrame,
     purchases: DataFrame,

@@ -177,3 +177,50 @@ def customer_revenue_deciles(clean: DataFrame, n: int = 10) -> DataFrame:
         F.try_divide(F.col("revenue").cast("double"), total).alias("revenue_share"),
         F.try_divide(F.sum("revenue").over(down).cast("double"), total).alias("cumulative_share"),
     )
+
+
+def yearly_sales_review(clean: DataFrame) -> DataFrame:
+    """Each year's revenue, order lines, best month and leading product lines.
+
+    The November line has the most order lines in that month, the UK line the
+    highest revenue there; both are NULL in a year without such lines.  Ties go
+    to the earlier month and the smaller product line.  All measures come from
+    one pass that reduces the lines to year, month, product line and market.
+    """
+    in_uk = F.col("country") == "UK"
+    parts = clean.groupBy("year_id", "month_id", "productline", in_uk.alias("uk")).agg(
+        F.sum("sales").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+
+    def leader(rows: DataFrame, what: str, by: str, *measures: str) -> DataFrame:
+        """Per year the value of ``what`` with the largest sum of ``by``, the smaller one at a tie."""
+        sums = rows.groupBy("year_id", what).agg(F.sum(by).alias(by))
+        # min_by keeps the smaller value at a tie, as the order is on (-sum, value).
+        first = F.min_by(F.struct(what, by), F.struct(-F.col(by), what))
+        return sums.groupBy("year_id").agg(first.alias("_l")).select(
+            "year_id", *[F.col(f"_l.{c}").alias(m) for c, m in zip((what, by), measures)]
+        )
+
+    years = parts.groupBy("year_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("order_lines")
+    )
+    november = parts.filter("month_id = 11")
+    return (
+        years.join(leader(parts, "month_id", "revenue", "best_month_id", "best_month_revenue"), "year_id")
+        .join(leader(november, "productline", "lines", "november_productline", "november_lines"),
+              "year_id", "left")
+        .join(leader(parts.filter("uk"), "productline", "revenue", "uk_productline", "uk_revenue"),
+              "year_id", "left")
+        .select(
+            "year_id",
+            F.col("revenue").cast("decimal(28,2)"),
+            "order_lines",
+            F.col("best_month_id").cast("int"),
+            F.col("best_month_revenue").cast("decimal(28,2)"),
+            "november_productline",
+            "november_lines",
+            "uk_productline",
+            F.col("uk_revenue").cast("decimal(28,2)"),
+        )
+        .orderBy("year_id")
+    )

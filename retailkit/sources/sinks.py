@@ -88,3 +88,32 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if newest is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{base}/v={newest}/{name}")
+
+
+def publish_named_table(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` the content of the catalog table ``name`` and read it by that name.
+
+    ``name`` may lead with a schema.  Each run writes a folder of its own beside
+    the schema's tables and then points the name at it, so queries see either
+    the old or the new content, never a part, and those that still read the old
+    files can end.  No file is deleted.  A table of that name that keeps its own
+    files (a managed table) is refused, since replacing it would delete them.
+    """
+    spark = df.sparkSession
+    schema, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(schema or spark.catalog.currentDatabase()).locationUri
+    target = f"{home.rstrip('/')}/_versions/{table}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} keeps its own files and can't be replaced")
+        df.write.mode("errorifexists").parquet(target)
+        if spark.table(name).schema == spark.read.parquet(target).schema:
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION '{target}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {quoted}")  # the name only: its files stay
+    else:
+        df.write.mode("errorifexists").parquet(target)
+    spark.catalog.createTable(name, path=target, source="parquet")
+    return spark.table(name)

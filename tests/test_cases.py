@@ -105,7 +105,7 @@ def test_fences_and_outliers(quantities):
 def test_percentile_methods_agree(spark):
     df = spark.range(1, 1001).select((F.col("id") * 7 % 101).alias("v"))
     a = exact_percentiles(df, "v", [0.25, 0.5, 0.75], ["a", "b", "c"]).first()
-    b = exact_percentiles(df, "v", [0.25, 0.5, 0.75], ["a", "b", "c"], method="positions").first()
+    b = exact_percentiles(df, "v", [0.25, 0.5, 0.75], ["a", "b", "c"], method="brackets").first()
     assert tuple(a) == pytest.approx(tuple(b))
 
 
