@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import models
+from ..plans import models, recommendations
 from ..sources.tables import read_tables
 
 
@@ -45,3 +45,8 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     items, stock = read_tables(spark, tables_dir, "shop_order_items", "stock_units")
     return models.product_demand_forecast(items, stock)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return recommendations.product_recommendations(items, products)

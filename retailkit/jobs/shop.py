@@ -7,9 +7,10 @@ result as a DataFrame.  ``publish_*`` runners also write their tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..plans import cohorts, ecommerce, kpi
-from ..session import scratch_path
+from ..plans import audits, baskets, cohorts, ecommerce, inventory, kpi
+from ..session import checkpoint_root, scratch_path
 from ..sources.sinks import publish_tables, read_published
 from ..sources.tables import read_table, read_tables
 
@@ -162,6 +163,40 @@ def order_fulfilment_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ecommerce.order_fulfilment_times(read_table(spark, tables_dir, "shop_orders"))
 
 
+def products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_ordered_together(read_table(spark, tables_dir, "shop_order_items"))
+
+
+def order_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, items = read_tables(spark, tables_dir, "shop_orders", "shop_order_items")
+    return baskets.order_value_percentiles(orders, items)
+
+
+def stock_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stock_roll_forward(read_table(spark, tables_dir, "stock_units"))
+
+
+def publish_order_item_link_audit(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Publish the audit and the items that fail a check as one version; return the audit.
+
+    ``read_published(spark, target, "failed_items")`` lists those items with the
+    names of all checks they fail.
+    """
+    checkpoint_root(spark)
+    links = audits.order_item_links(*read_tables(
+        spark, tables_dir, "shop_order_items", "shop_orders", "shop_users", "shop_products", "stock_units"
+    )).checkpoint()  # both tables come from one pass over the links
+    failed = links.filter(F.size("failed_checks") > 0)
+    publish_tables(spark, {"audit": audits.order_item_link_audit(links), "failed_items": failed}, target)
+    return read_published(spark, target, "audit")
+
+
+def order_item_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_order_item_link_audit(
+        spark, tables_dir, scratch_path(spark, "order_item_link_audit")
+    )
+
+
 # Monthly KPIs.
 
 def _base(spark: SparkSession, tables_dir: str, as_written: bool = False) -> DataFrame:

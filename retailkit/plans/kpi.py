@@ -1,11 +1,11 @@
 """Monthly KPI dashboard: payment value, item rows, cost, profit, ratio and growth.
 
-The three base metrics come from one pass: items are costed by product,
-pre-aggregated to one row per order (sum of prices, rows, cost), joined to
-the orders once and grouped by the order's year and month.  Months missing
-from the cost side are tracked with a matched-row count, so the result is the
-same as joining three separate monthly aggregates.  Growth is a window over
-the monthly rows, whose number is bounded by the calendar.
+The three base metrics come from one pass: items join their orders once and are
+reduced to one row per month and product, which then take the product's cost.
+Months missing from the cost side are tracked with a matched-row count, so the
+result is the same as joining three separate monthly aggregates.  A metric that
+isn't asked for isn't computed.  Growth is a window over the monthly rows, whose
+number is bounded by the calendar.
 
 ``as_written=True`` reproduces the legacy SQL dashboard: cost joins an item's id to
 an order id, and growth is not multiplied by 100.
@@ -34,57 +34,38 @@ def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame | None
     and is NULL throughout without ``products``.
     """
     w = F.col(weight) if weight else F.lit(1)
-    o = orders.select("order_id", w.alias("_weight"), *_year_month())
-    tpv = round_half_up(F.sum(F.col("_price_sum") * F.col("_weight")), 2)
-    if not as_written:
-        per_order = items.groupBy("order_id").agg(
-            F.sum("sale_price").alias("_price_sum"), F.count(F.lit(1)).alias("_rows")
-        )
-        monthly = per_order.join(o, "order_id").groupBy("year", "month").agg(
-            tpv.cast("decimal(38,2)").alias("tpv"), F.sum("_rows").cast("bigint").alias("tpo")
-        )
-        if products is None:
-            return monthly.select(
-                "*", F.lit(None).cast("decimal(38,2)").alias("total_cost"),
-                F.lit(True).alias("_has_sales"), F.lit(False).alias("_has_cost"),
-            )
-        # Rows per month and product first: the catalogue meets those, not every item.
-        sold = (
-            items.select("order_id", "product_id")
-            .join(o.select("order_id", "year", "month"), "order_id")
-            .groupBy("year", "month", "product_id")
-            .agg(F.count(F.lit(1)).alias("_rows"))
-        )
-        cost = sold.join(
-            products.select(F.col("id").alias("product_id"), "cost"), "product_id"
-        ).groupBy(F.col("year").alias("_year"), F.col("month").alias("_month")).agg(
-            round_half_up(F.sum(F.col("cost") * F.col("_rows")), 2)
-            .cast("decimal(38,2)").alias("total_cost"),
-            F.count("cost").alias("_cost_rows"),
+    dated = orders.select("order_id", w.alias("_weight"), *_year_month())
+    paid = F.sum(F.col("sale_price") * F.col("_weight")).alias("_paid")
+    rows = F.count(F.lit(1)).alias("_rows")
+    tpv = round_half_up(F.sum("_paid"), 2).cast("decimal(38,2)").alias("tpv")
+    sold = items.join(dated, "order_id").groupBy("year", "month", "product_id").agg(paid, rows)
+    totals = [tpv, F.sum("_rows").cast("bigint").alias("tpo")]
+    if products is None:
+        return sold.groupBy("year", "month").agg(*totals).select(
+            "*", F.lit(None).cast("decimal(38,2)").alias("total_cost"),
+            F.lit(True).alias("_has_sales"), F.lit(False).alias("_has_cost"),
         )
-        same_month = F.col("year").eqNullSafe(F.col("_year")) & F.col("month").eqNullSafe(F.col("_month"))
-        return monthly.join(cost, same_month, "left").select(
+    costs = products.select(F.col("id").alias("product_id"), "cost", F.lit(1).alias("_known"))
+    spent = round_half_up(F.sum(F.col("cost") * F.col("_rows")), 2).cast("decimal(38,2)").alias("total_cost")
+    if not as_written:
+        # The catalogue meets one row per month and product, not every item.
+        return sold.join(costs, "product_id", "left").groupBy("year", "month").agg(
+            *totals, spent, F.count("_known").alias("_costed")
+        ).select(
             "year", "month", "tpv", "tpo", "total_cost",
-            F.lit(True).alias("_has_sales"), (F.coalesce("_cost_rows", F.lit(0)) > 0).alias("_has_cost"),
+            F.lit(True).alias("_has_sales"), (F.col("_costed") > 0).alias("_has_cost"),
         )
-    prod = products.select(F.col("id").alias("product_id"), F.col("cost"))
-    per_order = items.groupBy("order_id").agg(
-        F.sum("sale_price").alias("_price_sum"), F.count(F.lit(1)).alias("_rows")
-    )
-    sales = per_order.join(o, "order_id").groupBy("year", "month").agg(
-        tpv.cast("decimal(38,2)").alias("tpv"), F.sum("_rows").cast("bigint").alias("tpo")
-    )
     # As written: the item's own id is matched against the order id.
-    per_item_cost = (
+    cost = (
         items.select(F.col("id").alias("order_id"), "product_id")
-        .join(prod, "product_id")
-        .groupBy("order_id")
-        .agg(F.sum("cost").alias("_cost"))
-    )
-    cost = per_item_cost.join(o, "order_id").groupBy("year", "month").agg(
-        round_half_up(F.sum("_cost"), 2).cast("decimal(38,2)").alias("total_cost")
+        .join(dated, "order_id")
+        .groupBy("year", "month", "product_id")
+        .agg(rows)
+        .join(costs, "product_id")
+        .groupBy("year", "month")
+        .agg(spent)
     )
-    return sales.join(cost, ["year", "month"], "full").select(
+    return sold.groupBy("year", "month").agg(*totals).join(cost, ["year", "month"], "full").select(
         "year", "month", "tpv", "tpo", "total_cost",
         F.col("tpo").isNotNull().alias("_has_sales"),
         F.col("total_cost").isNotNull().alias("_has_cost"),

@@ -1,4 +1,2 @@
-SELECT CAST(year(o.created_at) AS INTEGER) AS year, CAST(month(o.created_at) AS INTEGER) AS month,
-       CAST(round(sum(p.cost), 2) AS DECIMAL(38,2)) AS total_cost
-FROM shop_products p JOIN shop_order_items oi ON oi.product_id = p.id JOIN shop_orders o ON oi.order_id = o.order_id
-GROUP BY 1, 2
+SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month, CAST(cost_cents * 0.01 AS DECIMAL(38,2)) AS total_cost
+FROM @month_totals WHERE cost_cents IS NOT NULL

@@ -1,17 +1,6 @@
-WITH t AS (
-  SELECT CAST(year(o.created_at) AS INTEGER) AS year, CAST(month(o.created_at) AS INTEGER) AS month,
-         CAST(round(sum(oi.sale_price * o.num_of_item), 2) AS DECIMAL(38,2)) AS tpv, count(*) AS tpo
-  FROM shop_orders o JOIN shop_order_items oi ON o.order_id = oi.order_id
-  GROUP BY 1, 2
-), l AS (
-  SELECT year, month,
-         CAST(tpv * 100 AS HUGEINT) AS a, CAST(lag(tpv) OVER (ORDER BY year, month) * 100 AS HUGEINT) AS pa,
-         CAST(tpo AS HUGEINT) AS b, CAST(lag(tpo) OVER (ORDER BY year, month) AS HUGEINT) AS pb
-  FROM t
-)
-SELECT year, month,
-  CASE WHEN pa IS NULL THEN '0%' WHEN pa = 0 THEN NULL
-       ELSE CAST(CAST(sign(a - pa) * ((200 * abs(100 * (a - pa)) // abs(pa) + 1) // 2) * sign(pa) * 0.01 AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS revenue_growth,
-  CASE WHEN pb IS NULL THEN '0%' WHEN pb = 0 THEN NULL
-       ELSE CAST(CAST(sign(b - pb) * ((200 * abs(100 * (b - pb)) // abs(pb) + 1) // 2) * sign(pb) * 0.01 AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS order_growth
-FROM l
+SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month,
+  CASE WHEN value_before IS NULL THEN '0%' WHEN value_before <> 0 THEN
+    CAST(CAST(sign(100 * (value_cents - value_before)) * sign(value_before) * ((200 * abs(100 * (value_cents - value_before)) + abs(value_before)) // (2 * abs(value_before))) * 0.01 AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS revenue_growth,
+  CASE WHEN rows_before IS NULL THEN '0%' WHEN rows_before <> 0 THEN
+    CAST(CAST(sign(100 * (item_rows - rows_before)) * sign(rows_before) * ((200 * abs(100 * (item_rows - rows_before)) + abs(rows_before)) // (2 * abs(rows_before))) * 0.01 AS DECIMAL(38,2)) AS VARCHAR) || '%' END AS order_growth
+FROM @growth_steps

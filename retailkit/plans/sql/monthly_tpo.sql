@@ -1,3 +1 @@
-SELECT CAST(year(o.created_at) AS INTEGER) AS year, CAST(month(o.created_at) AS INTEGER) AS month, count(*) AS tpo
-FROM shop_orders o JOIN shop_order_items oi ON o.order_id = oi.order_id
-GROUP BY 1, 2
+SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month, CAST(item_rows AS BIGINT) AS tpo FROM @month_totals

@@ -1,4 +1 @@
-SELECT CAST(year(o.created_at) AS INTEGER) AS year, CAST(month(o.created_at) AS INTEGER) AS month,
-       CAST(round(sum(oi.sale_price * o.num_of_item), 2) AS DECIMAL(38,2)) AS tpv
-FROM shop_orders o JOIN shop_order_items oi ON o.order_id = oi.order_id
-GROUP BY 1, 2
+SELECT CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month, CAST(value_cents * 0.01 AS DECIMAL(38,2)) AS tpv FROM @month_totals

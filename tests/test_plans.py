@@ -68,3 +68,10 @@ def test_configure_applies_recommended_settings_then_overrides():
     assert got["spark.sql.shuffle.partitions"] == "4000"
     assert got["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert set(RECOMMENDED_CONF) <= set(got)
+
+
+def test_monthly_cost_computes_no_sales(spark, sf01):
+    plan = _plan(runner("monthly_cost")(spark, sf01))
+    assert "sale_price" not in plan and "num_of_item" not in plan
+    # The items join their orders once.
+    assert plan.count("struct<order_id:bigint,product_id:bigint>") == 1
