@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +18,35 @@ def _numbered(df: DataFrame, col: str, name: str) -> DataFrame:
     return placed.select(col, F.col(name).cast("int"))
 
 
+def _best_new(model: ALSModel, owned: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """``user, item, rating, rank``: the ``k`` best items for each of ``users`` among those not owned.
+
+    Users are asked for as many items more as they own, in groups of similar
+    numbers: up to k owned, up to 2 k, up to 4 k, ..., so few groups however many
+    one user owns.
+    """
+    doublings = F.greatest(F.ceil(F.log2(F.count(F.lit(1)) / k)), F.lit(0)).cast("int")
+    sizes = owned.join(users, "user", "left_semi").groupBy("user").agg(doublings.alias("size")).checkpoint()
+    found = owned.sparkSession.createDataFrame([], "user int, item int, rating float")
+    for size in sorted(r["size"] for r in sizes.select("size").distinct().collect()):
+        group = sizes.filter(F.col("size") == size).select("user")
+        best = model.recommendForUserSubset(group, k + k * 2**size)
+        found = found.unionByName(best.select("user", F.inline("recommendations")))
+    order = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    return (
+        found.join(owned, ["user", "item"], "left_anti")
+        .withColumn("rank", F.row_number().over(order))
+        .filter(F.col("rank") <= k)
+    )
+
+
 def product_recommendations(
     items: DataFrame,
     products: DataFrame,
     k: int = 10,
     before: str | None = None,
-    rank: int = 16,
-    iterations: int = 10,
-    confidence: float = 20.0,
-    regularisation: float = 0.1,
+    ranks: tuple[int, ...] = (1, 16),
+    judges: int = 50_000,
     seed: int = 1,
 ) -> DataFrame:
     """The ``k`` best products of the catalogue for each buyer that they haven't bought yet.
@@ -34,9 +54,12 @@ def product_recommendations(
     Returns ``user_id, rank, product_id, score``, rank 1 first.  A matrix
     factorisation learns from who bought what in how many orders (items created
     before ``before``, or all); cancelled and returned items show interest too.
-    A buyer's own products never come back: buyers are asked for as many products
-    more as they own, in groups of similar numbers.  Buyers who own nearly the
-    whole catalogue get fewer rows, rows without user or product don't count.
+    With one factor it ranks by popularity, with more it tells tastes apart.  Of
+    ``ranks``, the number of factors is taken that finds most of a tenth of the
+    purchases held back from it, judged by about ``judges`` buyers.
+
+    Buyers who own nearly the whole catalogue get fewer rows; items without user
+    or product don't count.
     """
     checkpoint_root(items.sparkSession)
     if before:
@@ -51,26 +74,23 @@ def product_recommendations(
     owned = bought.join(users, "user_id").join(catalogue, "product_id").select("user", "item", "orders").checkpoint()
     if owned.isEmpty():
         return items.sparkSession.createDataFrame([], RECOMMENDED)
-    model = ALS(
-        rank=rank, maxIter=iterations, regParam=regularisation, alpha=confidence, implicitPrefs=True,
-        userCol="user", itemCol="item", ratingCol="orders", seed=seed,
-    ).fit(owned)
 
-    # 1 to k products owned, up to 2 k, up to 4 k, ...: few groups however many one buyer owns.
-    doublings = F.greatest(F.ceil(F.log2(F.count(F.lit(1)) / k)), F.lit(0)).cast("int")
-    sizes = owned.groupBy("user").agg(doublings.alias("size")).checkpoint()
-    found = None
-    for size in sorted(r["size"] for r in sizes.select("size").distinct().collect()):
-        group = sizes.filter(F.col("size") == size).select("user")
-        best = model.recommendForUserSubset(group, k + k * 2**size).select(
-            "user", F.inline("recommendations")
-        )
-        found = best if found is None else found.unionByName(best)
-    order = Window.partitionBy("user").orderBy(F.desc("rating"), "item")
+    def learn(rows: DataFrame, rank: int) -> ALSModel:
+        return ALS(
+            rank=rank, maxIter=10, regParam=0.1, alpha=20.0, implicitPrefs=True,
+            userCol="user", itemCol="item", ratingCol="orders", seed=seed,
+        ).fit(rows)
+
+    held_back = F.pmod(F.xxhash64("user", "item"), F.lit(10)) == 0
+    asked = users.filter(F.pmod(F.xxhash64("user"), F.lit(max(1, users.count() // judges))) == 0).select("user")
+    known = owned.filter(~held_back)
+    hits = {}
+    for rank in ranks if len(ranks) > 1 and not known.isEmpty() else ():
+        best = _best_new(learn(known, rank), known, asked, k)
+        hits[rank] = best.join(owned.filter(held_back), ["user", "item"], "left_semi").count()
+    model = learn(owned, max(hits, key=hits.get) if hits else ranks[0])
     return (
-        found.join(owned, ["user", "item"], "left_anti")
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= k)
+        _best_new(model, owned, users.select("user"), k)
         .join(users, "user")
         .join(catalogue, "item")
         .select("user_id", "rank", "product_id", F.col("rating").cast("double").alias("score"))
