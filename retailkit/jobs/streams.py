@@ -42,7 +42,7 @@ def streaming_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFram
     _run(sj.start_monthly_activity(
         spark, sj.table_source(tables_dir, "shop_order_items"), f"{root}/out", f"{root}/checkpoint"
     ))
-    return sj.read_result(spark, f"{root}/out")
+    return sj.read_monthly_activity(spark, f"{root}/out")
 
 
 def streaming_daily_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def streaming_daily_category_revenue(spark: SparkSession, tables_dir: str) -> Da
         spark, sj.table_source(tables_dir, "shop_order_items"),
         read_table(spark, tables_dir, "shop_products"), f"{root}/out", f"{root}/checkpoint",
     ))
-    return sj.read_result(spark, f"{root}/out")
+    return sj.read_daily_category_revenue(spark, f"{root}/out")
 
 
 def streaming_monthly_tpv_tpo(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def streaming_monthly_tpv_tpo(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, sj.table_source(tables_dir, "shop_orders"),
         sj.table_source(tables_dir, "shop_order_items"), f"{root}/out", f"{root}/checkpoint",
     ))
-    return sj.read_result(spark, f"{root}/out")
+    return sj.read_monthly_tpv_tpo(spark, f"{root}/out")
 
 
 def streaming_first_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:

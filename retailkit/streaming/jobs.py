@@ -2,10 +2,10 @@
 
 Every job reads new files of a table with Structured Streaming (a declared
 schema, no inference), tracks its progress in a checkpoint folder and writes
-its tables under an output folder.  No watermark is set: late rows still
-count and nothing is dropped for lateness, so state grows with the keys it
-tracks.  Use the RocksDB state store provider for the jobs that keep state in
-Spark's state store.
+its tables under an output folder.  Spark's stateful operators remember what has
+been seen; a micro-batch writes only what it adds.  No watermark is set: late
+rows still count and nothing is dropped for lateness, so state grows with the
+keys it tracks.  Use the RocksDB state store provider, which keeps it on disk.
 
 Each ``start_*`` function starts the query and returns it; ``read_*``
 functions return the job's current result from its output folder.  Stopping a
@@ -18,14 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import day_start, days_since, month_label
 from ..plans import cleaning
 from ..plans.ecommerce import completed_items_in_range
 from ..sources.tables import SCHEMAS
-from .slices import SliceTable, latest_per_key, read_latest_result, run_id_for, write_result
+from .slices import latest_per_key, read_newest_run, read_slices, write_slice
 
 
 @dataclass
@@ -60,30 +59,16 @@ def table_source(tables_dir: str, table: str, max_files: int | None = None) -> S
     return StreamSource(path, table, max_files=max_files, must_exist=True)
 
 
-def _start(df: DataFrame, checkpoint: str, fn, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-_TYPES = {
-    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
-    "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(), "double": T.DoubleType(),
-}
+def _start_slices(df: DataFrame, path: str, checkpoint: str, available_now: bool,
+                  mode: str = "append", change=None) -> StreamingQuery:
+    """Write every micro-batch of ``df``, after ``change``, as a slice of the table at ``path``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_slice(change(batch) if change else batch, path, checkpoint, batch_id)
 
-def _schema(ddl: str) -> T.StructType:
-    """A schema from 'name type, ...' text, without needing a running session."""
-    fields = []
-    for part in ddl.split(", "):
-        name, kind = part.split(" ", 1)
-        if kind.startswith("decimal("):
-            precision, scale = kind[len("decimal("):-1].split(",")
-            dtype = T.DecimalType(int(precision), int(scale))
-        else:
-            dtype = _TYPES[kind]
-        fields.append(T.StructField(name, dtype, True))
-    return T.StructType(fields)
+    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 # Deduplicated order items --------------------------------------------------
@@ -110,187 +95,116 @@ def read_order_items_dedup(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["shop_order_items"]).parquet(f"{out}/items")
 
 
-# Order items upsert (insert if absent) --------------------------------------
+# Order items upsert ----------------------------------------------------------
 
 def start_order_items_upsert(spark: SparkSession, source: StreamSource, out: str,
                              checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge delivered item rows into a curated table keyed by id.
 
-    Repeated deliveries of an id are identical, so merging is an insert of
-    the ids not yet present: each micro-batch appends only new ids as its
-    slice.  Running the same files again (even with a new checkpoint) adds
-    nothing, and no existing file is rewritten.
+    Repeated deliveries of an id are identical.  Spark's streaming deduplication
+    holds back those of this stream, and ``read_order_items_upsert`` resolves an
+    id that another run delivered as well, so running the same files again (even
+    with a new checkpoint) changes nothing and no file is rewritten.
     """
-    table = SliceTable(spark, f"{out}/items", SCHEMAS["shop_order_items"], run_id_for(checkpoint))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        known = table.read(before=batch_id).select("id")
-        fresh = batch.dropDuplicates(["id"]).join(known, "id", "left_anti")
-        table.write(fresh, batch_id)
-
-    return _start(source.read(spark), checkpoint, merge, available_now)
+    fresh = source.read(spark).dropDuplicates(["id"])
+    return _start_slices(fresh, f"{out}/items", checkpoint, available_now)
 
 
 def read_order_items_upsert(spark: SparkSession, out: str) -> DataFrame:
-    run = "unused"
-    return SliceTable(spark, f"{out}/items", SCHEMAS["shop_order_items"], run).read().drop(
-        "_run", "_batch", "_written"
-    )
+    columns = [f.name for f in SCHEMAS["shop_order_items"].fields]
+    return read_slices(spark, f"{out}/items").select(columns).dropDuplicates(["id"])
 
 
 # Monthly activity -----------------------------------------------------------
 
-_PAIRS = _schema("month_year string, user_id bigint")
-_MONTH_ROWS = _schema("month_year string, rows bigint")
-
-
 def start_monthly_activity(spark: SparkSession, source: StreamSource, out: str,
                            checkpoint: str, status: str = "completed",
                            start: str = "2019-01-01", end: str = "2022-04-30",
                            available_now: bool = True) -> StreamingQuery:
     """Keep monthly completed-item buyers and item rows current.
 
-    State: the distinct (month, buyer) pairs seen so far and per-batch row
-    counts.  A batch adds only pairs not seen before, so buyer counts are
-    exact however the rows are spread over batches.
+    Streaming deduplication lets each (month, buyer) pair through once, whatever
+    batch it first comes in, so buyer counts are exact; beside the pairs run all
+    rows.  A batch writes what it adds to each month.
     """
-    run = run_id_for(checkpoint)
-    pairs = SliceTable(spark, f"{out}/state/pairs", _PAIRS, run)
-    counts = SliceTable(spark, f"{out}/state/rows", _MONTH_ROWS, run)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = completed_items_in_range(batch, status, start, end).withColumn(
-            "month_year", month_label("created_at")
-        )
-        seen = pairs.read(before=batch_id)
-        fresh = (
-            rows.filter(F.col("user_id").isNotNull())
-            .select("month_year", "user_id").distinct()
-            .join(seen, ["month_year", "user_id"], "left_anti")
-        )
-        pairs.write(fresh, batch_id)
-        counts.write(rows.groupBy("month_year").agg(F.count("order_id").alias("rows")), batch_id)
-        write_result(_monthly_activity_result(pairs, counts, batch_id), out, batch_id, run)
-
-    return _start(source.read(spark), checkpoint, update, available_now)
-
-
-def _monthly_activity_result(pairs: SliceTable, counts: SliceTable, upto: int) -> DataFrame:
-    users = pairs.read(upto=upto).groupBy("month_year").agg(F.count(F.lit(1)).alias("total_users"))
-    rows = counts.read(upto=upto).groupBy("month_year").agg(F.sum("rows").alias("total_orders"))
-    return rows.join(users, "month_year", "left").select(
-        "month_year",
-        F.coalesce("total_users", F.lit(0)).cast("bigint").alias("total_users"),
-        F.col("total_orders").cast("bigint"),
+    rows = completed_items_in_range(source.read(spark), status, start, end).select(
+        month_label("created_at").alias("month_year"), "user_id", "order_id"
+    )
+    pairs = rows.filter(F.col("user_id").isNotNull()).select("month_year", "user_id").dropDuplicates()
+    none = F.lit(0).cast("bigint")
+    both = pairs.select("month_year", F.lit(1).cast("bigint").alias("total_users"), none.alias("total_orders"))
+    both = both.unionByName(rows.select(
+        "month_year", none.alias("total_users"),
+        F.col("order_id").isNotNull().cast("bigint").alias("total_orders"),
+    ))
+    return _start_slices(both, f"{out}/result", checkpoint, available_now, change=_monthly_sums)
+
+
+def _monthly_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month_year").agg(
+        F.sum("total_users").alias("total_users"), F.sum("total_orders").alias("total_orders")
     )
 
 
-def read_result(spark: SparkSession, out: str) -> DataFrame:
-    """The result table as of the newest micro-batch (one slice per batch)."""
-    return read_latest_result(spark, out)
+def read_monthly_activity(spark: SparkSession, out: str) -> DataFrame:
+    return _monthly_sums(read_newest_run(spark, f"{out}/result"))
 
 
 # Daily category revenue ----------------------------------------------------
 
-_IDS = _schema("id bigint")
-_DAY_CATEGORY = _schema("day timestamp_ntz, category string, items bigint, revenue decimal(28,2)")
-
-
 def start_daily_category_revenue(spark: SparkSession, source: StreamSource, products: DataFrame,
                                  out: str, checkpoint: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Keep daily revenue per category current, counting each item id once."""
-    run = run_id_for(checkpoint)
-    ids = SliceTable(spark, f"{out}/state/ids", _IDS, run)
-    sums = SliceTable(spark, f"{out}/state/sums", _DAY_CATEGORY, run)
-    prod = products.select(F.col("id").alias("product_id"), "category")
+    categories = products.select(F.col("id").alias("product_id"), "category")
+    # Static rows join within the batch, where adaptive execution can pick the join.
+    fresh = source.read(spark).select("id", "product_id", "created_at", "sale_price").dropDuplicates(["id"])
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["id"]).join(ids.read(before=batch_id), "id", "left_anti")
-        ids.write(fresh.select("id"), batch_id)
-        part = (
-            fresh.join(prod, "product_id")
-            .groupBy(day_start("created_at").alias("day"), "category")
-            .agg(F.count(F.lit(1)).alias("items"), F.sum("sale_price").alias("revenue"))
-        )
-        sums.write(part, batch_id)
-        result = (
-            sums.read(upto=batch_id).groupBy("day", "category")
-            .agg(F.sum("items").alias("items"),
-                 F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
-        )
-        write_result(result, out, batch_id, run)
+    def added(batch: DataFrame) -> DataFrame:
+        return batch.join(categories, "product_id").groupBy(
+            day_start("created_at").alias("day"), "category"
+        ).agg(F.count(F.lit(1)).alias("items"), F.sum("sale_price").cast("decimal(28,2)").alias("revenue"))
 
-    return _start(source.read(spark), checkpoint, update, available_now)
+    return _start_slices(fresh, f"{out}/result", checkpoint, available_now, change=added)
 
 
-# Monthly TPV and TPO from two streams ---------------------------------------
+def read_daily_category_revenue(spark: SparkSession, out: str) -> DataFrame:
+    return read_newest_run(spark, f"{out}/result").groupBy("day", "category").agg(
+        F.sum("items").alias("items"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+    )
 
-_ORDER_SIDE = _schema("order_id bigint, year int, month int, num_of_item int")
-_ITEM_SIDE = _schema("order_id bigint, price_sum decimal(28,2), item_rows bigint")
-_CONTRIB = _schema("year int, month int, tpv decimal(38,2), tpo bigint")
 
+# Monthly TPV and TPO from two streams ---------------------------------------
 
 def start_monthly_tpv_tpo(spark: SparkSession, orders: StreamSource, items: StreamSource,
                           out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep monthly payment value and item rows current from two streams.
 
-    Both tables stream in one query (a union).  Each micro-batch adds the
-    contributions of its new items joined with all orders known so far, plus
-    its new orders joined with all earlier items, so an item arriving before
-    or long after its order is counted exactly once.
+    A stream-stream join keeps both sides in Spark's state store, so an item
+    arriving before or long after its order is counted exactly once.
     """
-    run = run_id_for(checkpoint)
-    order_side = SliceTable(spark, f"{out}/state/orders", _ORDER_SIDE, run)
-    item_side = SliceTable(spark, f"{out}/state/items", _ITEM_SIDE, run)
-    contrib = SliceTable(spark, f"{out}/state/contrib", _CONTRIB, run)
-    o = orders.read(spark).select(
-        F.lit("order").alias("kind"), "order_id", "created_at", "num_of_item",
-        F.lit(None).cast("decimal(18,2)").alias("sale_price"),
-    )
-    i = items.read(spark).select(
-        F.lit("item").alias("kind"), "order_id", F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("int").alias("num_of_item"), "sale_price",
+    dated = orders.read(spark).select(
+        "order_id", F.year("created_at").alias("year"), F.month("created_at").alias("month"), "num_of_item"
     )
+    sold = items.read(spark).select("order_id", "sale_price").join(dated, "order_id")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        new_orders = batch.filter(F.col("kind") == "order").select(
-            "order_id", F.year("created_at").alias("year"), F.month("created_at").alias("month"),
-            "num_of_item",
+    def added(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("year", "month").agg(
+            F.sum(F.col("sale_price") * F.col("num_of_item")).cast("decimal(38,2)").alias("tpv"),
+            F.count(F.lit(1)).alias("tpo"),
         )
-        new_items = batch.filter(F.col("kind") == "item").groupBy("order_id").agg(
-            F.sum("sale_price").alias("price_sum"), F.count(F.lit(1)).alias("item_rows")
-        )
-        order_side.write(new_orders, batch_id)
-        item_side.write(new_items, batch_id)
-        all_orders = order_side.read(upto=batch_id)
-        earlier_items = item_side.read(before=batch_id)
-        cols = ["order_id", "price_sum", "item_rows", "year", "month", "num_of_item"]
-        pairs = new_items.join(all_orders, "order_id").select(*cols).unionByName(
-            earlier_items.join(new_orders, "order_id").select(*cols)
-        )
-        contrib.write(
-            pairs.groupBy("year", "month").agg(
-                F.sum(F.col("price_sum") * F.col("num_of_item")).alias("tpv"),
-                F.sum("item_rows").alias("tpo"),
-            ),
-            batch_id,
-        )
-        result = (
-            contrib.read(upto=batch_id).groupBy("year", "month")
-            .agg(F.round(F.sum("tpv"), 2).cast("decimal(38,2)").alias("tpv"),
-                 F.sum("tpo").cast("bigint").alias("tpo"))
-        )
-        write_result(result, out, batch_id, run)
 
-    return _start(o.unionByName(i), checkpoint, update, available_now)
+    return _start_slices(sold, f"{out}/result", checkpoint, available_now, change=added)
 
 
-# First-purchase cohorts (Spark state store, update mode) ---------------------
+def read_monthly_tpv_tpo(spark: SparkSession, out: str) -> DataFrame:
+    return read_newest_run(spark, f"{out}/result").groupBy("year", "month").agg(
+        F.sum("tpv").cast("decimal(38,2)").alias("tpv"), F.sum("tpo").alias("tpo")
+    )
 
-_FIRST = _schema("user_id bigint, first_order_at timestamp_ntz, orders bigint")
 
+# First-purchase cohorts (Spark state store, update mode) ---------------------
 
 def start_first_purchase_cohorts(spark: SparkSession, source: StreamSource, out: str,
                                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -300,23 +214,16 @@ def start_first_purchase_cohorts(spark: SparkSession, source: StreamSource, out:
     emits only the users it changed, which are upserted as a slice of the
     output table (read with ``read_first_purchase_cohorts``).
     """
-    changes = SliceTable(spark, f"{out}/users", _FIRST, run_id_for(checkpoint))
     agg = (
         source.read(spark).filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_order_at"), F.count(F.lit(1)).alias("orders"))
     )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_slices(agg, f"{out}/users", checkpoint, available_now, mode="update")
 
 
 def read_first_purchase_cohorts(spark: SparkSession, out: str) -> DataFrame:
-    slices = SliceTable(spark, f"{out}/users", _FIRST, "unused").read()
+    slices = read_slices(spark, f"{out}/users")
     latest = latest_per_key(slices, ["user_id"], ["first_order_at", "orders"])
     return latest.select(
         "user_id", "first_order_at", month_label("first_order_at").alias("cohort_month"), "orders"
@@ -325,30 +232,20 @@ def read_first_purchase_cohorts(spark: SparkSession, out: str) -> DataFrame:
 
 # Stock on hand (Spark state store, update mode) ------------------------------
 
-_STOCK = _schema("product_id bigint, units bigint, on_hand bigint, on_hand_cost decimal(28,2)")
-
-
 def start_stock_on_hand(spark: SparkSession, source: StreamSource, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep units, unsold units and their cost per product current."""
-    changes = SliceTable(spark, f"{out}/products", _STOCK, run_id_for(checkpoint))
     on_hand = F.col("sold_at").isNull()
     agg = source.read(spark).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("units"),
         F.count_if(on_hand).alias("on_hand"),
-        F.sum(F.when(on_hand, F.col("cost"))).alias("on_hand_cost"),
+        F.sum(F.when(on_hand, F.col("cost"))).cast("decimal(28,2)").alias("on_hand_cost"),
     )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: changes.write(df, batch_id))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_slices(agg, f"{out}/products", checkpoint, available_now, mode="update")
 
 
 def read_stock_on_hand(spark: SparkSession, out: str) -> DataFrame:
-    slices = SliceTable(spark, f"{out}/products", _STOCK, "unused").read()
+    slices = read_slices(spark, f"{out}/products")
     latest = latest_per_key(slices, ["product_id"], ["units", "on_hand", "on_hand_cost"])
     return latest.withColumn(
         "sell_through", ((F.col("units") - F.col("on_hand")) / F.col("units")).cast("double")
@@ -357,65 +254,37 @@ def read_stock_on_hand(spark: SparkSession, out: str) -> DataFrame:
 
 # RFM metrics ---------------------------------------------------------------
 
-_CUSTOMER_ORDERS = _schema("customer_id bigint, order_id bigint")
-_CUSTOMER_DELTA = _schema(
-    "customer_id bigint, last_date date, new_orders bigint, sales decimal(28,2)"
-)
-_RFM = _schema("customer_id bigint, r int, f bigint, m decimal(28,2)")
-
-
 def start_rfm_metrics(spark: SparkSession, purchases: StreamSource, customers: DataFrame,
                       out: str, checkpoint: str, as_of: str = "2024-01-01",
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-customer recency, frequency and money current.
 
-    Each micro-batch records the (customer, order) pairs it is first to see,
-    adds per-customer deltas (latest date, new orders, sales) and upserts the
-    changed customers' totals as a slice of the metrics table.
+    Streaming deduplication lets each (customer, order) pair through once, so
+    orders whose lines arrive apart count once.  A batch writes what it adds to
+    the customers it touches.
     """
-    run = run_id_for(checkpoint)
-    pairs = SliceTable(spark, f"{out}/state/orders", _CUSTOMER_ORDERS, run)
-    deltas = SliceTable(spark, f"{out}/state/deltas", _CUSTOMER_DELTA, run)
-    metrics = SliceTable(spark, f"{out}/metrics", _RFM, run)
+    lines = purchases.read(spark).filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", "order_id", "order_date", "sales"
+    )
+    orders = lines.filter(F.col("order_id").isNotNull()).select("customer_id", "order_id").dropDuplicates()
+    both = lines.select("customer_id", "order_date", "sales", F.lit(0).cast("bigint").alias("f"))
+    both = both.unionByName(orders.select("customer_id", F.lit(1).cast("bigint").alias("f")), True)
     known = customers.select("customer_id").filter(F.col("customer_id").isNotNull())
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.filter(F.col("customer_id").isNotNull())
-        per_order = lines.groupBy("customer_id", "order_id").agg(
-            F.max("order_date").alias("last_date"), F.sum("sales").alias("sales")
-        )
-        seen = pairs.read(before=batch_id)
-        is_new = per_order.join(
-            seen.withColumn("_seen", F.lit(True)), ["customer_id", "order_id"], "left"
-        ).withColumn("_new", F.col("_seen").isNull())
-        pairs.write(is_new.filter("_new").select("customer_id", "order_id"), batch_id)
-        deltas.write(
-            is_new.groupBy("customer_id").agg(
-                F.max("last_date").alias("last_date"),
-                F.count_if("_new").alias("new_orders"),
-                F.sum("sales").alias("sales"),
-            ),
-            batch_id,
-        )
-        touched = per_order.select("customer_id").distinct()
-        totals = (
-            deltas.read(upto=batch_id).join(touched, "customer_id", "left_semi")
-            .groupBy("customer_id")
-            .agg(
-                days_since(F.max("last_date"), as_of).cast("int").alias("r"),
-                F.sum("new_orders").alias("f"),
-                F.sum("sales").cast("decimal(28,2)").alias("m"),
-            )
-            .join(known, "customer_id", "left_semi")
-        )
-        metrics.write(totals, batch_id)
+    def added(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("customer_id").agg(
+            days_since(F.max("order_date"), as_of).cast("int").alias("r"),
+            F.sum("f").alias("f"),
+            F.sum("sales").cast("decimal(28,2)").alias("m"),
+        ).join(known, "customer_id", "left_semi")
 
-    return _start(purchases.read(spark), checkpoint, update, available_now)
+    return _start_slices(both, f"{out}/metrics", checkpoint, available_now, change=added)
 
 
 def read_rfm_metrics(spark: SparkSession, out: str) -> DataFrame:
-    slices = SliceTable(spark, f"{out}/metrics", _RFM, "unused").read()
-    return latest_per_key(slices, ["customer_id"], ["r", "f", "m"])
+    return read_newest_run(spark, f"{out}/metrics").groupBy("customer_id").agg(
+        F.min("r").alias("r"), F.sum("f").alias("f"), F.sum("m").cast("decimal(28,2)").alias("m")
+    )
 
 
 # Clean table ingestion ------------------------------------------------------
@@ -426,29 +295,23 @@ def start_order_lines_ingest(spark: SparkSession, source: StreamSource, out: str
 
     Outlier treatment needs the whole table and is left to the batch job.
     """
-    run = run_id_for(checkpoint)
-    clean_schema = None
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        nonlocal clean_schema
         loadable, quarantined = cleaning.split_loadable(batch)
-        clean_schema = clean_schema or loadable.schema
-        SliceTable(spark, f"{out}/clean", clean_schema, run).write(loadable, batch_id)
-        SliceTable(spark, f"{out}/quarantine", quarantined.schema, run).write(quarantined, batch_id)
+        write_slice(loadable, f"{out}/clean", checkpoint, batch_id)
+        write_slice(quarantined, f"{out}/quarantine", checkpoint, batch_id)
 
-    return _start(source.read(spark), checkpoint, update, available_now)
+    writer = source.read(spark).writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def read_order_lines_ingest(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/clean").drop("_run", "_batch", "_written")
+    return read_slices(spark, f"{out}/clean").drop("_run", "_batch", "_written")
 
 
 # Orders upsert keeping the most advanced lifecycle state ---------------------
 
-_ORDER_CANDIDATES = T.StructType(
-    SCHEMAS["shop_orders"].fields
-    + [T.StructField("_latest", T.TimestampNTZType()), T.StructField("_seq", T.LongType())]
-)
 _ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 
 
@@ -464,24 +327,23 @@ def start_orders_upsert_latest(spark: SparkSession, source: StreamSource, out: s
     Writes are proportional to the batch, and merging the same rows again
     leaves the resolved table unchanged.
     """
-    table = SliceTable(spark, f"{out}/orders", _ORDER_CANDIDATES, run_id_for(checkpoint))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def best(batch: DataFrame) -> DataFrame:
         rows = batch.withColumn(
             "_latest", F.greatest("returned_at", "delivered_at", "shipped_at", "created_at")
         ).withColumn("_seq", F.monotonically_increasing_id())
-        best = rows.groupBy("order_id").agg(
-            F.max_by(F.struct(*rows.columns), F.struct("_latest", "_arrival", "_seq")).alias("_r")
+        kept = F.struct(*_ORDER_COLUMNS, "_latest")
+        return rows.groupBy("order_id").agg(
+            F.max_by(kept, F.struct("_latest", "_arrival", "_seq")).alias("_r")
         ).select("_r.*")
-        table.write(best, batch_id)
 
     place = [f"_metadata.{c}" for c in ("file_modification_time", "file_path", "file_block_start")]
     arriving = source.read(spark).withColumn("_arrival", F.struct(*place))
-    return _start(arriving, checkpoint, merge, available_now)
+    return _start_slices(arriving, f"{out}/orders", checkpoint, available_now, change=best)
 
 
 def read_orders_upsert_latest(spark: SparkSession, out: str) -> DataFrame:
-    slices = SliceTable(spark, f"{out}/orders", _ORDER_CANDIDATES, "unused").read()
+    slices = read_slices(spark, f"{out}/orders")
     best = slices.groupBy("order_id").agg(
         F.max_by(F.struct(*_ORDER_COLUMNS), F.struct("_latest", "_written")).alias("_r")
     )

@@ -1,11 +1,11 @@
-"""Batch slices: incremental state that survives restarts and replays.
+"""Batch slices: output of a stream that survives restarts and replays.
 
-A streaming job written with ``foreachBatch`` keeps its state as Parquet
-tables partitioned by run and micro-batch id.  Every micro-batch writes its
-slice with dynamic partition overwrite, so when Spark replays a batch after a
-failure (``foreachBatch`` is at-least-once) the replay replaces the slice
-instead of adding to it.  Reading "everything before this batch" excludes the
-current run's slices from this batch on, which keeps a replay deterministic.
+Spark's own operators keep a stream's state.  What a micro-batch adds or changes
+is written with ``foreachBatch`` as a slice of a Parquet table, partitioned by run
+and micro-batch id, with dynamic partition overwrite: when Spark replays a batch
+after a failure (``foreachBatch`` is at-least-once), the replay replaces the slice
+instead of adding to it.  No micro-batch reads what earlier ones wrote; readers
+put the slices together.
 
 The run id is derived from the checkpoint location, so a stopped query that
 restarts from its checkpoint continues the same run.  Every slice also carries
@@ -17,10 +17,8 @@ from __future__ import annotations
 import hashlib
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RUN, BATCH, WRITTEN = "_run", "_batch", "_written"
 
@@ -30,48 +28,33 @@ def run_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
 
-class SliceTable:
-    """A Parquet table written one micro-batch slice at a time."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, run_id: str):
-        self.spark = spark
-        self.root = root
-        self.schema = schema
-        self.run_id = run_id
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this run's slice for ``batch_id`` with ``df``."""
-        (
-            df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-            .withColumn(WRITTEN, F.lit(time.time_ns()))
-            .withColumn(RUN, F.lit(self.run_id))
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(RUN, BATCH)
-            .parquet(self.root)
-        )
-
-    def read(self, before: int | None = None, upto: int | None = None) -> DataFrame:
-        """Rows of all slices, optionally only those before or up to a batch of this run."""
-        full = T.StructType(
-            self.schema.fields
-            + [
-                T.StructField(WRITTEN, T.LongType()),
-                T.StructField(RUN, T.StringType()),
-                T.StructField(BATCH, T.LongType()),
-            ]
-        )
-        try:
-            df = self.spark.read.schema(full).parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
-        mine = F.col(RUN) == F.lit(self.run_id)
-        if before is not None:
-            df = df.filter(~(mine & (F.col(BATCH) >= before)))
-        if upto is not None:
-            df = df.filter(~(mine & (F.col(BATCH) > upto)))
-        return df
+def write_slice(df: DataFrame, path: str, checkpoint: str, batch_id: int) -> None:
+    """Replace the slice of this stream's ``batch_id`` with ``df``."""
+    (
+        df.withColumn(WRITTEN, F.lit(time.time_ns()))
+        .withColumn(RUN, F.lit(run_id_for(checkpoint)))
+        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(RUN, BATCH)
+        .parquet(path)
+    )
+
+
+def read_slices(spark: SparkSession, path: str) -> DataFrame:
+    """All slices of all runs, with the columns ``_run, _batch, _written``."""
+    return spark.read.parquet(path)
+
+
+def read_newest_run(spark: SparkSession, path: str) -> DataFrame:
+    """The slices of the run that wrote last.
+
+    Amounts that slices add up to belong to one run: a new checkpoint reads its
+    source from the beginning and counts everything again.
+    """
+    slices = read_slices(spark, path)
+    newest = slices.agg(F.max_by(RUN, WRITTEN)).first()[0]
+    return slices.filter(F.col(RUN) == F.lit(newest))
 
 
 def latest_per_key(slices: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -82,19 +65,3 @@ def latest_per_key(slices: DataFrame, keys: list[str], values: list[str]) -> Dat
     """
     latest = F.max_by(F.struct(*values), F.col(WRITTEN))
     return slices.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
-
-
-def write_result(df: DataFrame, out: str, batch_id: int, run_id: str) -> None:
-    """Write the job's whole (bounded) result as of ``batch_id`` as its own slice.
-
-    Earlier results stay; a replay of the batch replaces only the slice that
-    this batch writes.
-    """
-    SliceTable(df.sparkSession, f"{out}/result", df.schema, run_id).write(df, batch_id)
-
-
-def read_latest_result(spark: SparkSession, out: str) -> DataFrame:
-    """The result slice written last, also when a new checkpoint began a new run."""
-    slices = spark.read.parquet(f"{out}/result")
-    newest = slices.agg(F.max(WRITTEN).alias("w")).first()["w"]
-    return slices.filter(F.col(WRITTEN) == F.lit(newest)).drop(RUN, BATCH, WRITTEN)

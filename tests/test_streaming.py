@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from retailkit.plans import sql
+from retailkit.plans import ecommerce, sql
 from retailkit.sources.tables import read_table
 from retailkit.streaming import jobs as sj
 
@@ -51,7 +51,8 @@ CASES = {
                                  sj.read_order_items_dedup),
     "order_items_upsert": ("shop_order_items", sj.start_order_items_upsert,
                            sj.read_order_items_upsert),
-    "streaming_monthly_activity": ("shop_order_items", sj.start_monthly_activity, sj.read_result),
+    "streaming_monthly_activity": ("shop_order_items", sj.start_monthly_activity,
+                                   sj.read_monthly_activity),
     "streaming_first_purchase_cohorts": ("shop_orders", sj.start_first_purchase_cohorts,
                                          sj.read_first_purchase_cohorts),
     "streaming_stock_on_hand": ("stock_units", sj.start_stock_on_hand, sj.read_stock_on_hand),
@@ -90,7 +91,7 @@ def test_two_streams_join_with_late_items(spark, sf01, data_root, scratch):
     _land(orders, lo, 6)
     sj.start_monthly_tpv_tpo(spark, _source(lo, "shop_orders"), _source(li, "shop_order_items"),
                              out, ckpt).awaitTermination()
-    got = canon_rows(sj.read_result(spark, out).collect())
+    got = canon_rows(sj.read_monthly_tpv_tpo(spark, out).collect())
     assert got == _expected(data_root, "streaming_monthly_tpv_tpo")
 
 
@@ -114,7 +115,7 @@ def test_daily_category_revenue_counts_each_item_once(spark, sf01, data_root, sc
         _land(paths, landing, upto)
         sj.start_daily_category_revenue(spark, _source(landing, "shop_order_items"), products,
                                         out, ckpt).awaitTermination()
-    got = canon_rows(sj.read_result(spark, out).collect())
+    got = canon_rows(sj.read_daily_category_revenue(spark, out).collect())
     assert got == _expected(data_root, "streaming_daily_category_revenue")
 
 
@@ -153,3 +154,17 @@ def test_a_new_checkpoint_counts_as_later_arrival(spark, scratch):
         order = sj.read_orders_upsert_latest(spark, os.path.join(out, "o")).first()
         buyer = sj.read_first_purchase_cohorts(spark, os.path.join(out, "u")).first()
         assert (order["status"], buyer["orders"]) == (f"status {run}", run + 1)
+
+
+def test_a_batch_reads_nothing_that_earlier_ones_wrote(spark, sf01, scratch):
+    """With the output of earlier batches out of reach, later ones still go on."""
+    paths = _split(spark, sf01, "shop_order_items", os.path.join(scratch, "p"), parts=2)
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    for upto in (1, 2):
+        _land(paths, landing, upto)
+        # The same checkpoint with another folder each time.
+        sj.start_monthly_activity(spark, _source(landing, "shop_order_items"), f"{scratch}/out{upto}", ckpt).awaitTermination()
+    parts = [sj.read_monthly_activity(spark, f"{scratch}/out{n}") for n in (1, 2)]
+    total = parts[0].unionByName(parts[1]).agg(F.sum("total_users"), F.sum("total_orders")).first()
+    whole = ecommerce.monthly_activity(read_table(spark, sf01, "shop_order_items"))
+    assert total == whole.agg(F.sum("total_users"), F.sum("total_orders")).first()
