@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailkit.llm.rows import apply_to_documents, first_of_repeats, text_digest
+from retailkit.operators.joins import with_group
 from retailkit.session import checkpoint_root
 
 
@@ -51,7 +52,7 @@ def copy_groups(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: str = "smallest",
-    fan_in: int = 64,
+    fan_in: int = 8,
 ) -> DataFrame:
     """For every row of ``docs``, the document that stays for its text.
 
@@ -75,22 +76,15 @@ def copy_groups(
         F.spark_partition_id().alias("run"),
     ).checkpoint()
     # Texts that occur once need no partner: only groups of copies are joined back.
-    groups = (
-        _merge_runs(entries, keep, fan_in)
-        .where("rows > 1")
-        .select(
-            F.col("digest").alias("group"),
-            F.col("best.id").alias("best_id"),
-            F.col("best.row").alias("best_row"),
-            "rows",
-        )
-    )
-    return entries.join(groups, F.col("digest") == F.col("group"), "left").select(
+    groups = _merge_runs(entries, keep, fan_in).where("rows > 1").checkpoint()
+    joined = with_group(entries, groups, "digest", "rows", entries.count(), F.col("row"))
+    alone = F.col("group").isNull()
+    return joined.select(
         "id",
         "digest",
-        F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("best_id")).alias("keep_id"),
-        F.coalesce("rows", F.lit(1)).alias("group_size"),
-        (F.col("group").isNull() | (F.col("row") == F.col("best_row"))).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("group.best.id")).alias("keep_id"),
+        F.coalesce("group.rows", F.lit(1)).alias("group_size"),
+        (alone | (F.col("row") == F.col("group.best.row"))).alias("kept"),
     )
 
 

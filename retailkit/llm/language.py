@@ -21,6 +21,7 @@ UNKNOWN = "und"
 _BUCKETS = 1 << 16
 _WORTH = 60  # bytes of text after which more of the same makes no surer
 _BLOCK = 1 << 21  # bytes turned into n-grams at a time, which bounds memory
+_LEAD = 3  # spaces before each text, so that its first n-grams hold nothing else
 
 
 def codewords(languages: int, seed: int = 0) -> np.ndarray:
@@ -56,14 +57,15 @@ def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs.astype(np.intp), (fours | np.uint32(_BUCKETS // 2)).astype(np.intp)
 
 
-def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(bytes, document of each byte) in blocks; white space and digits become one space.
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(text of each n-gram, its pairs, its fours) in blocks; n-grams lie within one text.
 
-    Letters are lower-cased, and each text is led by a space.
+    Letters are lower-cased, all between them becomes one space, and spaces stand
+    around each text.
     """
     plain = pc.utf8_lower(pc.fill_null(texts, ""))
     plain = pc.replace_substring_regex(plain, r"[^\pL\pM]+", " ")
-    plain = pc.binary_join_element_wise("", plain, " ")
+    plain = pc.binary_join_element_wise(" " * _LEAD, plain, " ", "")
     if isinstance(plain, pa.ChunkedArray):
         plain = plain.combine_chunks()
     if not len(plain):
@@ -73,15 +75,19 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data = np.frombuffer(plain.buffers()[2], np.uint8)
     documents = np.arange(len(plain))
     for k in range(int(bounds[0]), int(bounds[-1]), _BLOCK):
-        inside = np.diff(np.clip(bounds, k, k + _BLOCK))
-        yield data[k : min(k + _BLOCK, bounds[-1])], np.repeat(documents, inside)
+        end = min(k + _BLOCK, int(bounds[-1]))
+        document = np.repeat(documents, np.diff(np.clip(bounds, k, end)))
+        own = np.arange(k, end) - bounds[document] >= _LEAD
+        # The bytes before the block belong to the n-grams that end at its first ones.
+        before = min(_LEAD, k - int(bounds[0]))
+        yield document[own], *(grams[before:][own] for grams in _grams(data[k - before : end]))
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:
     """How often each n-gram bucket occurs in all of ``texts`` together."""
     total = np.zeros(_BUCKETS, np.int64)
-    for data, _ in _blocks(texts):
-        for grams in _grams(data):
+    for _, *kinds in _blocks(texts):
+        for grams in kinds:
             total += np.bincount(grams, minlength=_BUCKETS)
     return total
 
@@ -129,8 +135,7 @@ class LanguageModel:
         if not self.languages or not count:
             return [UNKNOWN] * count, np.zeros(count), np.zeros(count, bool)
         evidence, sizes = np.zeros((count, self.code.shape[1])), np.zeros(count)
-        for data, document in _blocks(texts):
-            pairs, fours = _grams(data)
+        for document, pairs, fours in _blocks(texts):
             starts = np.flatnonzero(np.diff(document, prepend=-1))
             for bit in range(self.code.shape[1]):
                 each = np.take(self.weights[bit], pairs, mode="clip")
@@ -160,8 +165,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn from all rows of ``labelled`` that have a language.
 
-    Every task counts the n-grams of its rows; what reaches the driver is one
-    array of fixed size per language, summed by Spark bucket by bucket.
+    Every task counts the n-grams of its rows, Spark sums them, and one row of
+    at most a fixed size per language reaches the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,26 +190,32 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         .mapInArrow(count, "lang string, bucket int, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
-        .toPandas()
+        .groupBy("lang")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("counts"))
     )
     counts = {}
-    for lang, part in rows.groupby("lang"):
+    for lang, found in rows.toLocalIterator():
         counts[lang] = np.zeros(_BUCKETS)
-        counts[lang][part["bucket"].to_numpy()] = part["n"].to_numpy()
+        counts[lang][list(found)] = list(found.values())
     return LanguageModel.fit(counts)
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    names: tuple[str, str, str] = ("lang_pred", "score", "ambiguous"),
 ) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` from the whole text.
 
+    ``names`` gives these columns other names.  A text's result depends on that
+    text alone, whatever stands in other rows.
+
     The language is ``und`` for null texts and texts without letters, and for
-    every text if nothing was learned.  Columns of ``docs`` with these names are
+    every text if nothing was learned.  Columns of ``docs`` with the new names are
     replaced; no column but the text is used.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["lang_pred", "score", "ambiguous"]
     carried = [c for c in docs.columns if c.lower() not in names]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +228,7 @@ def identify_languages(
         pa.default_memory_pool().release_unused()  # the worker stays for later stages
 
     fields = docs.select(*[f"`{c}`" for c in carried]).schema
-    schema = fields.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    schema = fields.add(names[0], "string").add(names[1], "double").add(names[2], "boolean")
     return docs.select(
         *[F.col(f"`{c}`") for c in carried], F.col(f"`{text_col}`").cast("string").alias("_text")
     ).mapInArrow(predict, schema)

@@ -214,13 +214,15 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
         return text, 0
     # Pseudonyms are put in at the end, so that no kind sees those of another.
     spans: list[tuple[int, int, str]] = []
+    covered = bytearray(len(text))
     for _, pattern, replace in KINDS:
         for match in pattern.finditer(text):
             begin, end = match.span("value" if "value" in pattern.groupindex else 0)
-            if all(end <= a or b <= begin for a, b, _ in spans):
+            if covered.find(1, begin, end) < 0:
                 new = replace(text[begin:end], key)
                 if new is not None:
                     spans.append((begin, end, new))
+                    covered[begin:end] = b"\1" * (end - begin)
     out, done = [], 0
     for begin, end, new in sorted(spans):
         out += [text[done:begin], new]

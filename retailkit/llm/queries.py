@@ -15,6 +15,7 @@ from retailkit.llm import (
     mixing,
     packing,
     pseudonyms,
+    secrets,
     simhash,
     url_filter,
     vector_search,
@@ -70,10 +71,10 @@ def private_data_pseudonyms(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with pseudonyms for personal data.
 
     The environment variable PSEUDONYM_KEY holds the key that links values
-    across runs; without it a key for trials is used, which protects nothing.
+    across runs; without it each run draws a random key of its own.
     """
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise_documents(docs, os.environ.get("PSEUDONYM_KEY", "trial"))
+    return pseudonyms.pseudonymise_documents(docs, os.environ.get("PSEUDONYM_KEY") or os.urandom(32).hex())
 
 
 def license_notices(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,6 +113,13 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return vector_search.top_matches(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def possible_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Every string in the documents that may be a credential, and whether it is one."""
+    forest = secrets.fit_forest(secrets.known_findings(spark))
+    found = secrets.scan_secrets(read_table(spark, tables, "documents"), forest)
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as token sequences of at most 4096 ids, one row per piece."""
     return packed(read_table(spark, tables, "documents"))

@@ -56,28 +56,3 @@ def first_of_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .dropDuplicates([id_col, digest])
         .drop(digest)
     )
-
-
-def with_group(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, total: int, spread: Column, parts: int = 1000
-) -> DataFrame:
-    """``rows`` and, as the struct ``group``, the one of ``groups`` with their binary ``key``, else null.
-
-    A group of ``size`` rows is hot if it holds at least one of ``parts`` equal
-    shares of all ``total`` rows.  At most ``parts`` groups can be, so those are
-    broadcast, and their rows are dealt by ``spread`` in the shuffle that joins
-    the others.  ``spread`` is any value that differs between most rows.
-    """
-    hot, other = F.col(size) * parts >= total, F.struct(*groups.columns)
-    large = groups.where(hot).select(F.col(key).alias("_hot_key"), other.alias("_hot"))
-    small = groups.where(~hot).select(F.col(key).alias("_key"), other.alias("_group"))
-    dealt = F.when(F.col("_hot").isNull(), F.col(key)).otherwise(
-        F.concat(F.lit(b"spread "), spread.cast("string").cast("binary"))
-    )
-    return (
-        rows.join(F.broadcast(large), F.col(key) == F.col("_hot_key"), "left")
-        .withColumn("_dealt", dealt)
-        .join(small, F.col("_dealt") == F.col("_key"), "left")
-        .withColumn("group", F.coalesce("_hot", "_group"))
-        .drop("_hot_key", "_hot", "_dealt", "_key", "_group")
-    )

@@ -13,16 +13,17 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailkit.llm.secret_examples import ISSUED, examples
 from retailkit.session import checkpoint_root
 
 # The end of an assignment to a credential's name: password = ", "api_key": ", <token>.
 # Its first two conditions only save the search for a name at most places.
 _ASSIGNED = (
     r"(?<=[=:>\s\"'`])(?<=[=:>][ \t]{0,20}(?:(?i:bearer|basic)[ \t])?[\"'`]?)"
-    r"(?<=(?i:secret|token|passw|passphrase|pwd|credential|auth|private|key)[\w.\-]{0,30}\\?[\"'`]?\]?"
+    r"(?<=(?i:secret|token|passw|passphrase|pwd|credential|auth|private|key)[\w.\-]{0,100}\\?[\"'`]?\]?"
     r"[ \t]{0,20}[=:>]{1,3}[ \t]{0,20}(?:(?i:bearer|basic)[ \t])?\\?[\"'`]?)(?!(?i:bearer|basic)[ \t])"
 )
 # What is assigned there, however short: up to the closing quote, else up to a blank or separator.
@@ -30,10 +31,12 @@ _VALUE = (
     r"(?:(?<=\")[^\"\r\n]+?(?=\\?\")|(?<=')[^'\r\n]+?(?=\\?')|(?<=`)[^`\r\n]+?(?=`)"
     r"|(?<![\"'`])[^\s\"'`,;&<>=:\\][^\s\"'`,;&<>]*+)"
 )
+# The password of a login in an address: postgres://user:password@host.
+_LOGIN = r"(?<=:)(?<=://[^\s:/@]{0,100}:)[^\s/@]++(?=@)"
 # Elsewhere 16 or more characters of the alphabets that keys, hashes and tokens are written in.
 # "=" only pads the end, so that in name=value the name stands before the value.
 _RUN = r"(?<![A-Za-z0-9+/_\-])[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\-]))?"
-_CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_RUN}"
+_CANDIDATE = f"{_LOGIN}|{_ASSIGNED}{_VALUE}|{_RUN}"
 # Characters on either side of a candidate that are looked at: the neighbouring words.
 _BEFORE, _AFTER = 40, 20
 
@@ -59,7 +62,7 @@ _AGAINST = "sha|md5|checksum|digest|commit|hash|revision|etag|uuid|guid|build|ve
 FEATURES = [
     "length", "digits", "uppers", "marks", "class_changes", "letter_pairs", "vowel_share",
     "different", "dictionary", "path_test", "path_code", "before_for", "before_against",
-    "after_for", "after_against", "assigned", "quoted",
+    "after_for", "after_against", "assigned", "quoted", "login", "issued",
 ]
 
 
@@ -93,6 +96,9 @@ def add_features(findings: DataFrame) -> DataFrame:
         "after_against": after.rlike(_AGAINST),
         "assigned": before.rlike(r"[=:]\W*$"),
         "quoted": before.rlike("[\"'`]$") & after.rlike("^[\"'`]"),
+        "login": before.rlike(r"://[^\s/@]*:$") & after.startswith("@"),
+        # Begins as the keys of a known issuer do.
+        "issued": value.rlike(f"^(?:{'|'.join(start for start, _, _ in ISSUED)})"),
     }
     return findings.withColumns({name: column.cast("double") for name, column in columns.items()})
 
@@ -103,7 +109,8 @@ def find_candidates(
     """Every string that may be a credential: ``id, path, candidate, before, after``.
 
     These are all long runs of key characters, and values of any length that
-    are assigned to a credential's name.
+    are assigned to a credential's name (which may go on for 100 characters after
+    words such as "key") or stand as the password in an address.
     """
     text = F.col(f"`{text_col}`").cast("string")
     # The parts between candidates hold the words before and after each of them.
@@ -160,6 +167,21 @@ def fit_forest(
     return Pipeline(stages=stages).fit(featured)
 
 
+def known_findings(spark: SparkSession, rounds: int = 12, seed: int = 0) -> DataFrame:
+    """The library's labelled findings, as the scan itself finds them in their texts.
+
+    They are the same whatever is scanned.  Anything else found in those texts,
+    such as a long name, is no secret.
+    """
+    texts = spark.createDataFrame(examples(rounds, seed), "text string, value string, path string, secret int")
+    labelled = texts.select(F.struct("value", "secret").alias("label"), "text", "path")
+    part = F.length("candidate") >= 12
+    same = (F.col("candidate") == F.col("id.value")) | (part & F.contains("id.value", "candidate"))
+    return find_candidates(labelled, "label", path_col="path").select(
+        "candidate", "before", "after", "path", F.when(same, F.col("id.secret")).otherwise(0).alias("secret")
+    )
+
+
 def scan_secrets(
     docs: DataFrame,
     forest: PipelineModel,

@@ -26,6 +26,7 @@ class _Node:
     labels: dict[str, _Node] = field(default_factory=dict)
     segments: dict[str, _Node] = field(default_factory=dict)
     starts: dict[str, tuple[str, str]] = field(default_factory=dict)  # of the next segment
+    lengths: list[int] = field(default_factory=list)  # that occur in ``starts``, longest first
 
 
 class RuleTrie:
@@ -49,6 +50,8 @@ class RuleTrie:
             *whole, last = path.split("/")
             for segment in whole:
                 node = node.segments.setdefault(segment, _Node())
+            if len(last) not in node.lengths:
+                node.lengths = sorted([*node.lengths, len(last)], reverse=True)
             if node.starts.get(last, ("",))[0] != "block":
                 node.starts[last] = (verdict, host + path)
 
@@ -64,9 +67,9 @@ class RuleTrie:
         for node in reversed(hosts):
             best = None
             for segment in segments:
-                fits = [s for s in node.starts if segment.startswith(s)]
-                if fits:
-                    best = node.starts[max(fits, key=len)]
+                # One look-up per length, however many rules share the node.
+                fits = (segment[:n] for n in node.lengths if n <= len(segment))
+                best = next((node.starts[s] for s in fits if s in node.starts), best)
                 node = node.segments.get(segment)
                 if node is None:
                     break

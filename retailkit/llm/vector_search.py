@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailkit.session import checkpoint_root
+
 _TOP = "query_id long, vec_id long, score long"
 
 
@@ -115,6 +117,7 @@ def top_matches(
             .agg(F.min("v").alias("v"))
         )
 
+    checkpoint_root(vectors.sparkSession)
     base, asked = prepared(vectors, id_col, vector_col), prepared(queries, id_col, vector_col)
     asked = asked.checkpoint()
     query_blocks = max(1, -(-asked.count() // query_block))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailkit.llm.rows import with_group
+from retailkit.operators.joins import with_group
 
 _VERSION = "WARC/1."  # starts each record; 1.0 and 1.1 are read
 _END = "\r\n\r\n"  # ends a header, and a record

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailkit.llm.rows import with_group
+from retailkit.operators.joins import with_group
 from retailkit.session import scratch_path
 
 _LARGEST = 2**40  # keeps sums of the components within 64 bits

@@ -1,7 +1,7 @@
 import pyarrow as pa
 import pytest
 
-from retailkit.llm.language import codewords, fit_languages, identify_languages
+from retailkit.llm.language import codewords, count_grams, fit_languages, identify_languages
 from retailkit.llm.queries import document_languages
 
 SAMPLES = {
@@ -58,3 +58,27 @@ def test_held_out_accuracy(spark, sf01):
     truth = spark.read.parquet(f"{sf01}/documents.parquet").where("lang is not null").select("doc_id", "lang")
     right, total = found.join(truth, "doc_id").selectExpr("count_if(lang = lang_pred)", "count(*)").first()
     assert total > 100 and right / total > 0.97
+
+
+def test_a_text_is_judged_by_itself(documents):
+    rows = [(k, text, lang) for k, (lang, text) in enumerate(SAMPLES.items())]
+    model = fit_languages(documents(rows))
+    texts = ["le chat", "le", "de", "in", "", "d", "wald und", None, "x" * 5, "für", "the"]
+    alone = [[part[0] for part in model.predict(pa.array([t], pa.string()))] for t in texts]
+    for before in (["der wald"], ["à la forêt"], ["the dog"] * 3, ["a" * (1 << 21)], ["a" * ((1 << 21) - 12)]):
+        names, scores, unsure = model.predict(pa.array(before + texts, pa.string()))
+        n = len(before)
+        assert [[*found] for found in zip(names[n:], scores[n:], unsure[n:])] == alone
+    docs = documents([(k, t) for k, t in enumerate(texts)])
+    for parts in (1, 5):
+        found = identify_languages(docs.repartition(parts), model, names=("language", "chance", "unsure"))
+        got = {r.doc_id: [r.language, r.chance, r.unsure] for r in found.collect()}
+        assert [got[k] for k in range(len(texts))] == alone
+
+
+def test_long_texts_are_counted_across_blocks():
+    text = "ab cd " * 400_000  # more than one block
+    counts = count_grams(pa.array([text]))
+    assert counts.sum() == 2 * (len(text) + 1)
+    # Six n-grams of either length repeat; the first text's start and end add a few others.
+    assert (counts >= 399_998).sum() == 12

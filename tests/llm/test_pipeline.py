@@ -29,6 +29,17 @@ def test_texts_stay_when_no_language_is_labelled(spark, documents, scratch):
     assert {(r.doc_id, r.lang) for r in kept.collect()} == {(1, None), (2, None), (5, None)}
 
 
+def test_columns_keep_their_values(spark, scratch):
+    """Also those that an operator would like to use itself."""
+    schema = ("doc_id long, text string, lang string, source string, score double, lang_pred string, "
+              "ambiguous string, kept string, fingerprint string, copies string, size string")
+    row = (1, "a text of some words", "en", "a", 0.123, "mine", "no", "k", "f", "c", "s")
+    docs = spark.createDataFrame([row], schema)
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch).checkpoint()
+        assert {tuple(r) for r in docs.collect()} == {row}, name
+
+
 def test_whole_run_gives_pieces_of_known_documents(spark, sf01):
     pieces = corpus_pipeline.run(spark, sf01)
     docs = read_table(spark, sf01, "documents")

@@ -1,4 +1,5 @@
 import re
+import time
 from datetime import date
 
 import pytest
@@ -100,3 +101,14 @@ def test_documents(documents):
     assert pseudonymise_documents(docs.limit(0), "key").count() == 0
     with pytest.raises(ValueError):
         pseudonymise_documents(docs, "")
+
+
+def test_time_grows_with_the_values():
+    """All addresses are made up; twice the values take about twice the time."""
+    def seconds(values):
+        text = " ".join(f"10.{k % 250}.{k // 250}.7" for k in range(values))
+        begin = time.perf_counter()
+        assert pseudonymise(text, b"key")[1] == values
+        return time.perf_counter() - begin
+
+    assert seconds(40_000) < 3 * seconds(20_000)

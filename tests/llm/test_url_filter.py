@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -45,3 +46,15 @@ def test_rules_are_checked():
         RuleTrie(RULES, max_rules=3)
     with pytest.raises(ValueError):
         RuleTrie([("drop", "a.com", "/")])
+
+
+def test_many_rules_below_one_host():
+    """Rules made here; a URL is looked up by the lengths that occur, not rule by rule."""
+    rules = [("block", "example.org", f"/{n}") for n in range(100_000)] + [("allow", "example.org", "/7/open")]
+    trie = RuleTrie(rules)
+    begin = time.perf_counter()
+    for n in range(2_000):
+        assert trie.match("www.example.org", f"/{n}/x") == ("block", f"example.org/{n}")
+    assert time.perf_counter() - begin < 1
+    assert trie.match("example.org", "/7/open/a") == ("allow", "example.org/7/open")
+    assert trie.match("example.org", "/x") is None
