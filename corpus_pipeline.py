@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retailkit.llm import exact_dedup, language, mixing, simhash
 from retailkit.llm.queries import MIX, NEAR_COPIES, packed
+from retailkit.llm.rows import free_name
 from retailkit.session import scratch_path
 from retailkit.sources.tables import read_table
 
@@ -20,10 +21,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents without letters; set ``lang`` where it is missing.
 
     Without any labelled text no language can be learned, and ``lang`` stays missing.
+    All other columns keep their values, whatever their names.
     """
     model = language.fit_languages(docs)
-    found = language.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model)
-    known = f"coalesce(lang, nullif(lang_pred, '{language.UNKNOWN}')) as lang"
+    names = tuple(free_name(docs, f"_{name}") for name in ("predicted", "score", "ambiguous"))
+    found = language.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model, names=names)
+    known = f"coalesce(lang, nullif({names[0]}, '{language.UNKNOWN}')) as lang"
     return found.selectExpr(*[known if c == "lang" else f"`{c}`" for c in docs.columns])
 
 
