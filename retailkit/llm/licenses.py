@@ -11,32 +11,17 @@ from __future__ import annotations
 
 import math
 import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailkit.session import checkpoint_root
 
-# Usual notices by SPDX identifier.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-            "software and associated documentation files (the \"Software\"), to deal in the Software "
-            "without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed "
-                   "under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
-                   "CONDITIONS OF ANY KIND, either express or implied."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    # The BSD licenses begin alike; what follows the second condition tells them apart.
-    ("BSD-2-Clause OR BSD-3-Clause",
-     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-     "provided that the following conditions are met"),
-    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
-    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived "
-                     "from this software without specific prior written permission"),
-]
+# Usual notices by SPDX identifier, one in a line.  The BSD licenses begin alike; what
+# follows the second condition tells them apart.
+_FILE = resources.files(__package__).joinpath("license_notices.tsv").read_text(encoding="utf-8")
+NOTICES = [tuple(line.split("\t")) for line in _FILE.splitlines()]
 # The GNU licenses share their notices but for name and version.
 for _id, _name, _version in [
     ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),

@@ -78,3 +78,29 @@ def test_odd_rows(documents):
     assert len(found) == 3
     assert next(r.first_word for r in found if r.id == 5) == 50_000
     assert find_licenses(documents(rows).limit(0)).count() == 0
+
+
+def test_common_licenses_by_their_own_words(documents):
+    """Beginnings of license texts and file headers as projects carry them."""
+    texts = {
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
+                   "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/. */",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+               "copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+        "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                "hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring "
+                   "rights to this work.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-ND-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                           "International License. To view a copy of this license, visit the site.",
+        "CC-BY-4.0": "this work is licensed under a creative commons attribution 4.0 international license",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                   "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy",
+        "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+                "and to alter it and redistribute it freely, subject to the following restrictions:",
+    }
+    found = find_licenses(documents(list(enumerate(texts.values())))).collect()
+    assert sorted((r.id, r.license) for r in found) == list(enumerate(texts))
