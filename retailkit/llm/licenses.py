@@ -81,17 +81,19 @@ def _telling(notices: list[tuple[str, str]], shingle: int) -> list[list[list[str
     ]
 
 
-def _with_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+def _with_shingles(texts: DataFrame, shingle: int, rare: list[str]) -> DataFrame:
     """Replace the column ``text`` by ``hashes`` of every run of ``shingle`` words.
 
-    A text with fewer words is one shingle.  The result is checkpointed, so that
-    later steps on single windows don't hash the whole text again.
+    ``spots`` tells the places of the words in ``rare``.  A text with fewer words
+    is one shingle.  The result is checkpointed, so that later steps on single
+    windows don't hash the whole text again.
     """
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
     words = texts.withColumn("words", F.split(plain, " ")).drop("text").checkpoint()
     runs = F.sequence(F.lit(1), F.greatest(F.size("words") - F.lit(shingle - 1), F.lit(1)))
     hashes = F.transform(runs, lambda k: F.xxhash64(F.array_join(F.slice("words", k, shingle), " ")))
-    return words.withColumn("hashes", hashes).drop("words").checkpoint()
+    spots = F.array_compact(F.transform("words", lambda word, k: F.when(word.isin(rare), k)))
+    return words.withColumns({"hashes": hashes, "spots": spots}).drop("words").checkpoint()
 
 
 def _bands(shingles: str, bands: int) -> Column:
@@ -105,11 +107,24 @@ def _bands(shingles: str, bands: int) -> Column:
     ])
 
 
-def _windows(step: int, width: int) -> Column:
-    """Every ``step`` shingles, the different ones among the next ``width``."""
-    starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(step))
-    return F.transform(starts, lambda s: F.struct(
-        s.alias("first_word"), F.array_distinct(F.slice("hashes", s + 1, width)).alias("window")
+def _windows(step: int, width: int, shingle: int) -> Column:
+    """Every ``step`` shingles, the different ones among the next ``width``.
+
+    Windows without any of the words that every notice has can't hold one and are
+    left out.
+    """
+    last = F.floor((F.size("hashes") - 1) / step)
+
+    def around(spot: Column) -> Column:
+        """Numbers of the windows whose words include that place."""
+        first = F.greatest(F.ceil((spot - (width + shingle - 2)) / step), F.lit(0))
+        final = F.least(F.floor(spot / step), last)
+        return F.when(first <= final, F.sequence(first, final)).otherwise(F.array().cast("array<bigint>"))
+
+    numbers = F.array_distinct(F.flatten(F.transform("spots", around)))
+    return F.transform(numbers, lambda n: F.struct(
+        (n * step).cast("int").alias("first_word"),
+        F.array_distinct(F.slice("hashes", (n * step).cast("int") + 1, width)).alias("window"),
     ))
 
 
@@ -131,7 +146,8 @@ def find_licenses(
     documents that share an id count as one.
     """
     spark: SparkSession = docs.sparkSession
-    anchors = "|".join(map(re.escape, _rare_words(notices, shingle, containment)))
+    rare = _rare_words(notices, shingle, containment)
+    anchors = "|".join(map(re.escape, rare))
     text = F.col(f"`{text_col}`").cast("string")
     checkpoint_root(spark)
     read = _with_shingles(
@@ -139,6 +155,7 @@ def find_licenses(
             F.col(f"`{id_col}`").alias("id"), text.alias("text")
         ),
         shingle,
+        rare,
     )
     hashed = _with_shingles(
         spark.createDataFrame(
@@ -146,6 +163,7 @@ def find_licenses(
             "license string, spelled string, text string, telling array<array<string>>",
         ),
         shingle,
+        rare,
     ).select(
         "license", "spelled", F.array_distinct("hashes").alias("notice"),
         F.transform("telling", lambda t: F.transform(t, lambda s: F.xxhash64(s))).alias("telling"),
@@ -173,7 +191,7 @@ def find_licenses(
     found = None
     for longest, step, width, bands in windows:
         part = (
-            read.select("id", F.explode(_windows(step, width)).alias("w"))
+            read.select("id", F.explode(_windows(step, width, shingle)).alias("w"))
             .select("id", "w.*", F.lit(longest).alias("length"))
             .withColumn("key", F.explode(_bands("window", bands)))
         )
