@@ -182,3 +182,12 @@ def publish_yearly_sales_review(
 
 def yearly_sales_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_yearly_sales_review(spark, tables_dir, "clean_sales", "yearly_sales_review")
+
+
+def publish_sales_cube(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Replace the table of sales totals by its name; dashboards filter it by equality and NULL."""
+    return publish_named_table(sales_reports.sales_cube(clean_table(spark, tables_dir)), name)
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_sales_cube(spark, tables_dir, "sales_cube")

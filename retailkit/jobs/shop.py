@@ -176,6 +176,15 @@ def stock_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.stock_roll_forward(read_table(spark, tables_dir, "stock_units"))
 
 
+def stockout_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return inventory.stockout_periods(read_table(spark, tables_dir, "stock_units"))
+
+
+def returns_by_distribution_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items, products = read_tables(spark, tables_dir, "shop_order_items", "shop_products")
+    return ecommerce.returns_by_distribution_center(items, products)
+
+
 def publish_order_item_link_audit(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     """Publish the audit and the items that fail a check as one version; return the audit.
 

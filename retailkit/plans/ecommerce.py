@@ -447,8 +447,8 @@ def distinct_items(items: DataFrame) -> DataFrame:
     return items.dropDuplicates(["id"])
 
 
-def returns_rate_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Distinct items, returned items and their share per month and category."""
+def _returns(items: DataFrame, products: DataFrame, by: list[str]) -> DataFrame:
+    """Distinct items, returned items and their share per month and the product's columns ``by``."""
     per_month_product = (
         distinct_items(items)
         .groupBy(month_label("created_at").alias("month_year"), "product_id")
@@ -457,15 +457,25 @@ def returns_rate_by_category(items: DataFrame, products: DataFrame) -> DataFrame
             F.count_if(F.col("status") == F.lit("returned")).alias("_returned"),
         )
     )
-    prod = products.select(F.col("id").alias("product_id"), "category")
+    prod = products.select(F.col("id").alias("product_id"), *by)
     return (
         per_month_product.join(prod, "product_id")
-        .groupBy("month_year", "category")
+        .groupBy("month_year", *by)
         .agg(F.sum("_items").alias("items"), F.sum("_returned").alias("returned"))
         .withColumn("return_rate", (F.col("returned") / F.col("items")).cast("double"))
     )
 
 
+def returns_rate_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct items, returned items and their share per month of sale and category."""
+    return _returns(items, products, ["category"])
+
+
+def returns_by_distribution_center(items: DataFrame, products: DataFrame) -> DataFrame:
+    """As ``returns_rate_by_category``, told apart by the product's distribution center."""
+    return _returns(items, products, ["category", "distribution_center_id"])
+
+
 def revenue_by_gender_age_band(items: DataFrame, users: DataFrame) -> DataFrame:
     """Completed-item buyers, items and revenue per gender and ten-year age band."""
     completed = distinct_items(items.filter(F.col("status") == F.lit("completed")))

@@ -58,3 +58,48 @@ def stock_roll_forward(stock: DataFrame) -> DataFrame:
         closing.alias("closing"),
         F.coalesce(F.sum("cost").over(upto), F.lit(0)).cast("decimal(28,2)").alias("closing_cost"),
     )
+
+
+def stockout_periods(stock: DataFrame) -> DataFrame:
+    """Every period in which a product had no unit in stock: out_from, back_at, days_out.
+
+    A unit is in stock from ``created_at`` until just before ``sold_at``, or for
+    good.  Time before a product's first unit doesn't count, a period that still
+    lasts has NULL in ``back_at``, and there is none where a unit arrives at the
+    moment the last one leaves.
+
+    The stock after each moment is a running sum over the product's moves.  It is
+    taken in two steps, over days and then within each day, so that no task holds
+    all moves of a product with very many units.
+    """
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    moves = (
+        stock.filter(F.col("sold_at").isNull() | (F.col("sold_at") > F.col("created_at")))
+        .select("product_id", F.inline(F.array(
+            F.struct(F.col("created_at").alias("at"), one.alias("change")),
+            F.struct(F.col("sold_at").alias("at"), (none - one).alias("change")),
+        )))
+        .filter(F.col("at").isNotNull())
+        .groupBy("product_id", "at")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("day", F.to_date("at"))
+    )
+    days = Window.partitionBy("product_id").orderBy("day")
+    daily = moves.groupBy("product_id", "day").agg(
+        F.sum("change").alias("_net"), F.min("at").alias("_first")
+    ).select(
+        "product_id", "day",
+        (F.sum("_net").over(days) - F.col("_net")).alias("_before"),
+        F.lead("_first").over(days).alias("_next_day"),
+    )
+    within = Window.partitionBy("product_id", "day").orderBy("at")
+    left = F.col("_before") + F.sum("change").over(within)
+    # Once nothing is left, the next move can only be an arrival.
+    following = F.coalesce(F.lead("at").over(within), F.col("_next_day"))
+    periods = (
+        moves.join(daily, ["product_id", "day"])
+        .select("product_id", F.col("at").alias("out_from"), "change", left.alias("left"), following.alias("back_at"))
+        .filter("left = 0 and change < 0")
+    )
+    seconds = F.timestamp_diff("MICROSECOND", F.col("out_from"), F.col("back_at")) / 1e6
+    return periods.select("product_id", "out_from", "back_at", (seconds / 86400).alias("days_out"))

@@ -224,3 +224,22 @@ def yearly_sales_review(clean: DataFrame) -> DataFrame:
         )
         .orderBy("year_id")
     )
+
+
+def sales_cube(clean: DataFrame) -> DataFrame:
+    """Sales with all subtotals by product line, country, year and deal size.
+
+    NULL stands for all values together, down to the grand total.  Lines are first
+    reduced to one row per order and customer in each finest cell, so the sixteen
+    levels of detail are made from those and not from every line.
+    """
+    sides = ["productline", "country", "year_id", "dealsize"]
+    cells = clean.groupBy(*sides, "ordernumber", "customername").agg(
+        F.sum("sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
+    )
+    return cells.cube(*sides).agg(
+        F.sum("_sales").cast("decimal(28,2)").alias("revenue"),
+        F.sum("_lines").alias("order_lines"),
+        F.count_distinct("ordernumber").alias("orders"),
+        F.count_distinct("customername").alias("customers"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from retailkit.jobs import shop
 from retailkit.plans.audits import CHECKS, order_item_link_audit, order_item_links
 from retailkit.plans.baskets import products_ordered_together
-from retailkit.plans.inventory import stock_roll_forward
+from retailkit.plans.inventory import stock_roll_forward, stockout_periods
 from retailkit.sources.sinks import read_published
 
 
@@ -88,3 +88,16 @@ def test_failed_items_are_published(spark, sf01, scratch):
     failed = read_published(spark, scratch, "failed_items")
     counts = {r.name: r["count"] for r in failed.select(F.explode("failed_checks").alias("name")).groupBy("name").count().collect()}
     assert counts == {r.check_name: r.failed for r in audit if r.failed}
+
+
+def test_stockout_periods(spark):
+    def day(number):
+        return number and dt.datetime(2021, 1, 1) + dt.timedelta(days=number - 1)
+
+    units = [(1, 1, 5), (1, 3, 8), (1, 10, None), (2, 1, 4), (2, 4, 4.5), (2, 4.75, 6), (3, 5, 5), (3, 5, 2)]
+    stock = spark.createDataFrame(
+        [(p, day(a), day(b)) for p, a, b in units], "product_id long, created_at timestamp_ntz, sold_at timestamp_ntz"
+    )
+    assert sorted(map(tuple, stockout_periods(stock).collect())) == [
+        (1, day(8), day(10), 2.0), (2, day(4.5), day(4.75), 0.25), (2, day(6), None, None)
+    ]
