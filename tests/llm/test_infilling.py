@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from retailkit.llm.infilling import Markers, UnitIndex, cut_texts, rearrange, restore
+from retailkit.llm.queries import infilling_texts
 
 ODD = [
     "", "a", "é", "€uro", "😀😀", "plain words of a text", "naïve café – 10 €", "\x00\n\r", "<P>", "a<S>b", "x<", "<M",
@@ -74,3 +75,15 @@ def test_other_markers_empty_tables_and_null_ids(spark, documents):
         (None, "a text that is cut", False), (2, "[pre| stays", True)
     }
     assert rearrange(documents([(1, "a")]).limit(0)).count() == 0
+
+
+def test_query_restores_every_document(spark, data_root):
+    folder = f"{data_root}/odd"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = infilling_texts(spark, folder).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        expected = by_characters(r.doc_id, texts[r.doc_id])
+        assert (r.doc_id, r.n, r.form, r.prefix_chars, r.middle_chars) == expected[:5]
+        assert r.output_sha256 == hashlib.sha256(expected[5].encode()).hexdigest()
+        assert r.restored_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailkit.llm.queries import whitened_embeddings
 from retailkit.llm.whitening import Whitening, whiten
 
 
@@ -58,3 +59,20 @@ def test_deviations_are_exact_or_null():
     exact = [sum((10**6 * int(x) - int(s)) ** 2 for x, s in zip(v, sums)) for v in matrix]
     assert model.deviations(matrix) == [exact[0], exact[1], None]
     assert exact[2] >= 2**63
+
+
+def test_query_whitens_every_valid_embedding(spark, data_root):
+    folder = f"{data_root}/odd"
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()
+    valid = {r.vec_id: np.floor(1024 * np.array(r.embedding, float)).astype(int) + 100_000 for r in rows
+             if r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding)}
+    ids, matrix = list(valid), np.array(list(valid.values()))
+    deviations, white, shares = brute_force(list(zip(ids, matrix.tolist())), 8)
+    found = whitened_embeddings(spark, folder).collect()
+    assert len(found) == 8 * len(ids)
+    place = {i: k for k, i in enumerate(ids)}
+    for r in found:
+        k = place[r.vec_id]
+        assert (r.n, r.deviation) == (len(ids), deviations[k])
+        assert abs(r.whitened) == pytest.approx(abs(white[k, r.component - 1]), abs=1e-6)
+        assert r.explained == pytest.approx(shares[r.component - 1]) and r.identity_error < 1e-4
