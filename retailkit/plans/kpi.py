@@ -38,7 +38,8 @@ def monthly_base(orders: DataFrame, items: DataFrame, products: DataFrame | None
     paid = F.sum(F.col("sale_price") * F.col("_weight")).alias("_paid")
     rows = F.count(F.lit(1)).alias("_rows")
     tpv = round_half_up(F.sum("_paid"), 2).cast("decimal(38,2)").alias("tpv")
-    sold = items.join(dated, "order_id").groupBy("year", "month", "product_id").agg(paid, rows)
+    by = ["year", "month"] if products is None else ["year", "month", "product_id"]
+    sold = items.join(dated, "order_id").groupBy(*by).agg(paid, rows)
     totals = [tpv, F.sum("_rows").cast("bigint").alias("tpo")]
     if products is None:
         return sold.groupBy("year", "month").agg(*totals).select(
