@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..plans import rfm
 from ..session import scratch_path
-from ..sources.sinks import publish_tables, read_published
+from ..sources.sinks import publish_named_table, publish_tables, read_published
 from ..sources.tables import read_table, read_tables
 
 
@@ -89,6 +89,18 @@ def rfm_segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_segment_transitions(customers, purchases, codes)
 
 
+def publish_rfm_segment_history(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Replace the table of segment periods by its name."""
+    customers, purchases, codes = read_tables(
+        spark, tables_dir, "rfm_customers", "rfm_purchases", "segment_codes"
+    )
+    return publish_named_table(rfm.rfm_segment_history(customers, purchases, codes), name)
+
+
+def rfm_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_rfm_segment_history(spark, tables_dir, "rfm_segment_history")
+
+
 def customer_activation(spark: SparkSession, tables_dir: str) -> DataFrame:
     customers, purchases = read_tables(spark, tables_dir, "rfm_customers", "rfm_purchases")
     return rfm.customer_activation(customers, purchases)

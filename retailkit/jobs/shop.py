@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans import audits, baskets, cohorts, ecommerce, inventory, kpi
+from ..plans import audits, baskets, buyers, cohorts, ecommerce, inventory, kpi, revenue
 from ..session import checkpoint_root, scratch_path
-from ..sources.sinks import publish_tables, read_published
+from ..sources.sinks import publish_named_table, publish_tables, read_published
 from ..sources.tables import read_table, read_tables
 
 
@@ -206,6 +206,40 @@ def order_item_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rolling_active_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.rolling_active_buyers(read_table(spark, tables_dir, "shop_order_items"))
+
+
+def repeat_order_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return buyers.repeat_order_curve(read_table(spark, tables_dir, "shop_orders"))
+
+
+def category_revenue_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.category_revenue_alerts(
+        *read_tables(spark, tables_dir, "shop_order_items", "shop_orders", "shop_products")
+    )
+
+
+def publish_order_history_features(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Replace the feature table by its name; models join it to their labels on ``order_id``."""
+    orders, items = read_tables(spark, tables_dir, "shop_orders", "shop_order_items")
+    return publish_named_table(buyers.order_history_features(orders, items), name)
+
+
+def order_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_order_history_features(spark, tables_dir, "order_history_features")
+
+
+def publish_net_sales_statement(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Replace the monthly statement by its name."""
+    items, stock = read_tables(spark, tables_dir, "shop_order_items", "stock_units")
+    return publish_named_table(revenue.net_sales_statement(items, stock), name).orderBy("month_year")
+
+
+def net_sales_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish_net_sales_statement(spark, tables_dir, "net_sales_statement")
+
+
 # Monthly KPIs.
 
 def _base(spark: SparkSession, tables_dir: str, as_written: bool = False) -> DataFrame:

@@ -113,6 +113,25 @@ def global_ntile(df: DataFrame, n: int, order: list, out_col: str) -> DataFrame:
     )
 
 
+def grouped_ntile(df: DataFrame, n: int, group: str, order: list, out_col: str) -> DataFrame:
+    """Add ``out_col`` = NTILE(n) within each ``group``, for few groups too large for one task each.
+
+    Equal to ``F.ntile(n).over(Window.partitionBy(group).orderBy(*order))``.  All
+    groups are put in one order, and a row's position counts from the first of its
+    group.  The groups, such as months, must be few: each gives a row to broadcast.
+    """
+    placed, _ = global_positions(df, [group, *order])
+    groups = placed.groupBy(F.col(group).alias("_group")).agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
+    )
+    bucket = ntile_from_position(F.col("_pos") - F.col("_first"), F.col("_size"), n)
+    return (
+        placed.join(F.broadcast(groups), F.col(group).eqNullSafe(F.col("_group")))
+        .withColumn(out_col, bucket)
+        .drop("_pos", "_total", "_group", "_first", "_size")
+    )
+
+
 def global_dense_rank(
     df: DataFrame, value: str, out_col: str = "rank", descending: bool = True
 ) -> DataFrame:

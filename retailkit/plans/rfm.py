@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_since
-from ..operators.ranking import global_dense_rank, global_ntile
+from ..operators.ranking import global_dense_rank, global_ntile, grouped_ntile
+from ..session import checkpoint_root
 
 DEFAULT_AS_OF = "2024-01-01"
 
@@ -324,3 +325,69 @@ def refunds_by_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
         F.try_divide(F.col("refunds").cast("double"),
                      F.when(F.col("gross_sales") > 0, F.col("gross_sales").cast("double"))),
     )
+
+
+def monthly_metrics(customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """``rfm_metrics`` of every customer at the start of every month, as ``snapshot``.
+
+    Each snapshot knows only the purchases before its day.  The first follows the
+    month of the earliest purchase and the last that of the latest.  Purchases are
+    summed per customer and month once, and running totals give all snapshots.
+    """
+    checkpoint_root(purchases.sparkSession)
+    known = purchases.join(
+        customers.select("customer_id").filter(F.col("customer_id").isNotNull()), "customer_id", "left_semi"
+    ).select("customer_id", "order_id", "order_date", "sales")
+    # An order counts from its first day on, also if its lines are spread over months.
+    orders = known.filter(F.col("order_id").isNotNull()).groupBy("customer_id", "order_id").agg(
+        F.min("order_date").alias("order_date")
+    )
+    changes = known.select("customer_id", "order_date", "sales", F.lit(0).alias("orders")).unionByName(
+        orders.select("customer_id", "order_date", F.lit(None).cast("decimal(18,2)").alias("sales"), F.lit(1).alias("orders"))
+    )
+    monthly = (
+        changes.filter(F.col("order_date").isNotNull())
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.max("order_date").alias("last"), F.sum("orders").alias("orders"), F.sum("sales").alias("sales"))
+        .checkpoint()
+    )
+    latest = F.add_months(F.lit(monthly.agg(F.max("month")).first()[0]).cast("date"), 1)
+    # A customer has at most one row per month here.
+    history = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.lead("month").over(history), latest)
+    return monthly.select(
+        "customer_id", "last", F.add_months("month", 1).alias("_from"), until.alias("_until"),
+        F.sum("orders").over(history).alias("f"),
+        F.sum("sales").over(history).cast("decimal(28,2)").alias("m"),
+    ).select(
+        F.explode(F.sequence("_from", "_until", F.expr("interval 1 month"))).alias("snapshot"),
+        "customer_id", "last", "f", "m",
+    ).select("snapshot", "customer_id", F.datediff("snapshot", "last").alias("r"), "f", "m")
+
+
+def rfm_segment_history(
+    customers: DataFrame, purchases: DataFrame, segment_codes: DataFrame, n: int = 5
+) -> DataFrame:
+    """The periods each customer spent in each segment, from scores at every month start.
+
+    A period runs from the first snapshot with the segment to the one that shows
+    the next, or has no end yet.  Codes without a segment name form NULL periods.
+    A customer's periods leave no gap, and those without an end hold the segments
+    of ``rfm_customer_segments`` at the last snapshot.  All snapshots are scored
+    together, in the same three sorts that one of them takes.
+    """
+    scored, tie = monthly_metrics(customers, purchases), F.col("customer_id").asc()
+    scored = grouped_ntile(scored, n, "snapshot", [F.col("r").desc_nulls_first(), tie], "r_score")
+    scored = grouped_ntile(scored, n, "snapshot", [F.col("f").asc_nulls_last(), tie], "f_score")
+    scored = grouped_ntile(scored, n, "snapshot", [F.col("m").asc_nulls_last(), tie], "m_score")
+    codes = matchable_codes(segment_codes, n).select("scores", "segment")
+    history = Window.partitionBy("customer_id").orderBy("snapshot")
+    changed = (F.col("_nth") == 1) | ~F.col("segment").eqNullSafe(F.col("_before"))
+    return (
+        scored.select("customer_id", "snapshot", _code("r_score", "f_score", "m_score").alias("scores"))
+        .join(codes, "scores", "left")
+        .withColumns({"_before": F.lag("segment").over(history), "_nth": F.row_number().over(history)})
+        .filter(changed)
+        .select("customer_id", F.col("snapshot").alias("valid_from"),
+                F.lead("snapshot").over(history).alias("valid_to"), "segment")
+    )
