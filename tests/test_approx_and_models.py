@@ -102,16 +102,50 @@ def test_item_return_risk_beats_chance_after_cutoff(spark, sf01):
     assert _auc(df, "probability") > 0.5
 
 
-def test_kmeans_and_forecasts_shape(spark, sf01):
+def test_kmeans_clusters_every_customer(spark, sf01):
     clusters = models.rfm_kmeans_clusters(spark, sf01)
     assert clusters.count() == rfm.rfm_metrics(spark, sf01).count()
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} == {0, 1, 2, 3}
-    forecast = models.monthly_revenue_forecast(spark, sf01).collect()
-    assert len(forecast) == 6 and all(r.tpv_forecast >= 0 for r in forecast)
+
+
+def test_product_demand_is_not_negative(spark, sf01):
     demand = models.product_demand_forecast(spark, sf01)
     assert demand.filter("forecast_units < 0 or to_order < 0").count() == 0
-    clv = models.customer_lifetime_value_forecast(spark, sf01)
-    assert clv.filter("expected_spend < 0 or p_active > 1").count() == 0
+
+
+def test_revenue_forecast_continues_trend_and_season(spark):
+    from retailkit.plans.models import monthly_revenue_forecast
+
+    def value(month):  # months since January 2020; every December sells half as much again
+        return (1000 + 10 * month) * (1.5 if month % 12 == 11 else 1.0)
+
+    months = spark.range(36).select(
+        F.col("id").alias("order_id"), F.lit(1).alias("num_of_item"),
+        F.add_months(F.lit("2020-01-15").cast("date"), F.col("id").cast("int")).cast("timestamp_ntz").alias("created_at"),
+    )
+    items = spark.createDataFrame([(m, value(m)) for m in range(36)], "order_id long, sale_price double")
+    found = {(r.year, r.month): r.tpv_forecast for r in monthly_revenue_forecast(months, items, 12).collect()}
+    assert found.keys() == {(2023, m) for m in range(1, 13)}
+    for (_, month), forecast in found.items():
+        assert forecast == pytest.approx(value(35 + month), rel=0.05), month
+
+
+def test_lifetime_value_against_held_out_spend(spark, data_root):
+    from retailkit.plans.models import customer_lifetime_value_forecast
+
+    tables = os.path.join(data_root, "sf0.1")
+    customers, purchases = (read_table(spark, tables, t) for t in ("rfm_customers", "rfm_purchases"))
+    cut = F.lit("2023-01-01").cast("date")
+    spent = purchases.filter(F.col("order_date") >= cut).groupBy("customer_id").agg(
+        F.sum("sales").cast("double").alias("spent")
+    )
+    forecast = customer_lifetime_value_forecast(
+        customers, purchases.filter(F.col("order_date") < cut), as_of="2023-01-01"
+    )
+    ranked = forecast.join(spent, "customer_id", "left").fillna({"spent": 0.0}).toPandas()
+    total = ranked.expected_spend.sum() / ranked.spent.sum()
+    best = ranked.nlargest(len(ranked) // 5, "expected_spend").spent.mean() / ranked.spent.mean()
+    assert 0.75 < total < 1.33 and best > 1.5, (total, best)
 
 
 def test_buyer_history_knows_only_earlier_months(spark):
