@@ -15,7 +15,8 @@ QUERIES = [
     "customer_revenue_deciles", "brand_repeat_buyers", "customer_activation", "refunds_by_country",
     "basket_size_by_month", "stock_days_to_sell", "cohort_basket_size", "monthly_buyer_lifecycle_by_country",
     "order_status_by_traffic_source",
-    "cohort_category_mix", "cohort_traffic_source_retention",
+    "cohort_category_mix", "cohort_traffic_source_retention", "rolling_active_buyers",
+    "repeat_order_curve", "category_revenue_alerts",
 ]
 
 
