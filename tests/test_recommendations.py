@@ -1,11 +1,14 @@
 """Recommendations on made-up buyers whose tastes are known, and on the shop tables."""
 
 from random import Random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from retailkit.jobs import models
-from retailkit.plans.recommendations import product_recommendations
+from retailkit.plans.recommendations import best_new, best_unowned, product_recommendations
 from retailkit.sources.tables import read_tables
 
 
@@ -59,6 +62,38 @@ def test_buyers_of_nearly_everything_get_what_is_left(spark):
     assert product_recommendations(items.limit(0), spark.range(100)).count() == 0
 
 
+@pytest.mark.parametrize("buyers, products, factors, at_once", [(50, 300, 4, (7, 33)), (64, 500, 1, (16, 50)), (20, 12, 1, (512, 4096))])
+def test_best_unowned_products_are_those_of_a_full_comparison(buyers, products, factors, at_once):
+    draw = np.random.default_rng(1)
+    u, v = (draw.integers(-3, 4, (n, factors)).astype("float32") for n in (buyers, products))
+    numbers = draw.permutation(2 * products)[:products]
+    owned = [draw.choice(2 * products, draw.integers(0, products), replace=False) for _ in u]
+    owners = np.repeat(np.arange(buyers), [len(o) for o in owned])
+    rows, found, scores = best_unowned(u, v, numbers, owners, np.concatenate(owned), 10, *at_once)
+    for i in range(buyers):
+        expected = sorted((-float(u[i] @ v[j]), n) for j, n in enumerate(numbers) if n not in owned[i])[:10]
+        assert [(-s, numbers[j]) for s, j in zip(scores[rows == i], found[rows == i])] == expected
+
+
+def test_more_buyers_and_products_make_more_tasks_not_larger_ones(spark):
+    """200 buyers who own 40 of 90 products each; more products score higher for everyone."""
+    users = spark.range(200).selectExpr("concat('u', id) as user_id", "cast(id as int) as user")
+    catalogue = spark.range(90).selectExpr("id + 1000 as product_id", "cast(id as int) as item")
+    owned = users.crossJoin(catalogue).where("(item + user) % 9 < 4").select("user", "item")
+    model = SimpleNamespace(
+        userFactors=users.selectExpr("user as id", "array(1f) as features"),
+        itemFactors=catalogue.selectExpr("item as id", "array(cast(item as float)) as features"),
+    )
+    best = best_new(model, owned, users, catalogue, 10, block_users=20, block_items=30).cache()
+    found = {}
+    for r in best.orderBy("user", "rank").collect():
+        assert r.user_id == f"u{r.user}" and r.product_id == r.item + 1000 and r.rating == r.item
+        found.setdefault(r.user, []).append(r.item)
+    assert found == {u: [i for i in range(89, -1, -1) if (i + u) % 9 >= 4][:10] for u in range(200)}
+    sizes = [r["count"] for r in best.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 500
+
+
 def test_every_shop_buyer_gets_ten_new_products(spark, sf01):
     items, products = read_tables(spark, sf01, "shop_order_items", "shop_products")
     found = models.product_recommendations(spark, sf01).cache()
