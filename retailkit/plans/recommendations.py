@@ -180,7 +180,7 @@ def product_recommendations(
     known = owned.filter(~held_back)
     hits = {}
     for rank in ranks if len(ranks) > 1 and not known.isEmpty() else ():
-        best = best_new(learn(known, rank), known, asked, catalogue, k)
+        best = best_new(learn(known, rank), known, asked, catalogue, k, block_users=4096)
         hits[rank] = best.join(owned.filter(held_back), ["user", "item"], "left_semi").count()
     model = learn(owned, max(hits, key=hits.get) if hits else ranks[0])
     best = best_new(model, owned, users, catalogue, k)
