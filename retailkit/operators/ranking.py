Put RFM metrics in order before they are repeated for each month

Symptom: rfm_segment_history shuffled about 30 times what it read, since every customer had a row per month and all those rows were sorted three times.
Evidence: with 450,000 purchases, 1.6 million customer-months went through each of the three range shuffles and then one by customer: 131 MB written, 135 MB read.
Fix: a customer's metrics change only after a purchase, so those rows are sorted once per metric and repeated per month afterwards; grouped_ntile now finds where each bucket begins from counts and leaves the rows where they are.
Effect: at 1 GB of input CPU 732 -> 502 s, shuffle 1.30 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2514 -> 951 s, shuffle 7.71 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 685 -> 537 s, shuffle 1.25 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -113,22 +113,60 @@ def global_ntile(df: DataFrame, n: int, order: list, out_col: str) -> DataFrame:
     )
 
 
-def grouped_ntile(df: DataFrame, n: int, group: str, order: list, out_col: str) -> DataFrame:
+def grouped_ntile(
+    df: DataFrame, n: int, group: str, order: list | dict[str, str], out_col: str = "tile", blocks: int = 1000
+) -> DataFrame:
     """Add ``out_col`` = NTILE(n) within each ``group``, for few groups too large for one task each.
 
-    Equal to ``F.ntile(n).over(Window.partitionBy(group).orderBy(*order))``.  All
-    groups are put in one order, and a row's position counts from the first of its
-    group.  The groups, such as months, must be few: each gives a row to broadcast.
+    Equal to ``F.ntile(n).over(Window.partitionBy(group).orderBy(*order))``.  The
+    groups, such as months, must be few: each gives a row to broadcast.
+
+    ``order`` may instead map the names of several columns to add to columns of
+    places: whole numbers from 0 on that differ within each group.  So rows that
+    count in many groups can be put in order once, before they are repeated.
+
+    The rows stay where they are.  They are counted per group and block of places,
+    and only the blocks in which a bucket begins are put in order, to find its first
+    place.  ``df`` is read three times for that.
     """
-    placed, _ = global_positions(df, [group, *order])
-    groups = placed.groupBy(F.col(group).alias("_group")).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
+    checkpoint_root(df.sparkSession)
+    columns, places = df.columns, order
+    if not isinstance(order, dict):
+        df, places = global_positions(df, order, "_place")[0], {out_col: "_place"}
+    width = df.agg(F.greatest(F.lit(0), *map(F.max, places.values()))).first()[0] // blocks + 1
+    rows = df.unpivot(F.col(group).alias("_group"), [*places.values()], "_order", "_at").withColumn(
+        "_block", F.floor(F.col("_at") / width)
+    )
+    whole = Window.partitionBy("_group", "_order")
+    size, until = F.sum("_rows").over(whole), F.sum("_rows").over(whole.orderBy("_block"))
+    # Buckets 1 to n begin after so many rows of their group; the first ones hold one row more.
+    begin = F.expr(f"_k * (_size div {n}) + least(_k, _size % {n})")
+    begins = (
+        rows.groupBy("_group", "_order", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumns({"_size": size, "_until": until})
+        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        .withColumns({"_begin": begin, "_before": F.col("_until") - F.col("_rows")})
+        .filter("_before <= _begin and _begin < _until")
+        .selectExpr("_group as _g", "_order", "_block", "_k", "_begin - _before as _skip")
     )
-    bucket = ntile_from_position(F.col("_pos") - F.col("_first"), F.col("_size"), n)
-    return (
-        placed.join(F.broadcast(groups), F.col(group).eqNullSafe(F.col("_group")))
-        .withColumn(out_col, bucket)
-        .drop("_pos", "_total", "_group", "_first", "_size")
+    nth = F.row_number().over(Window.partitionBy("_group", "_order", "_k").orderBy("_at"))
+    firsts = (
+        rows.join(F.broadcast(begins), ["_order", "_block"]).filter(F.col("_group").eqNullSafe(F.col("_g")))
+        .withColumn("_nth", nth)
+        .filter("_nth = _skip + 1")
+        .groupBy("_group")
+        .agg(*[
+            F.max(F.when((F.col("_order") == place) & (F.col("_k") == k), F.col("_at"))).alias(f"_{place}{k}")
+            for place in places.values() for k in range(n)
+        ])
+        .checkpoint()
+    )
+
+    def bucket(place: str) -> Column:
+        return sum((F.when(F.col(place) >= F.col(f"_{place}{k}"), 1).otherwise(0) for k in range(1, n)), F.lit(1))
+
+    return df.join(F.broadcast(firsts), F.col(group).eqNullSafe(F.col("_group"))).select(
+        *columns, *[bucket(place).alias(name) for name, place in places.items()]
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import days_since
-from ..operators.ranking import global_dense_rank, global_ntile, grouped_ntile
+from ..operators.ranking import global_dense_rank, global_ntile, global_positions, grouped_ntile
 from ..session import checkpoint_root
 
 DEFAULT_AS_OF = "2024-01-01"
@@ -328,11 +328,14 @@ def refunds_by_country(customers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def monthly_metrics(customers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """``rfm_metrics`` of every customer at the start of every month, as ``snapshot``.
+    """What ``rfm_metrics`` of every customer rest on at the start of every month.
 
     Each snapshot knows only the purchases before its day.  The first follows the
     month of the earliest purchase and the last that of the latest.  Purchases are
     summed per customer and month once, and running totals give all snapshots.
+
+    A customer has one row for all snapshots from ``since`` to ``until`` that know
+    the same purchases: ``last`` is the latest order date, from which recency counts.
     """
     checkpoint_root(purchases.sparkSession)
     known = purchases.join(
@@ -356,13 +359,10 @@ def monthly_metrics(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("month")
     until = F.coalesce(F.lead("month").over(history), latest)
     return monthly.select(
-        "customer_id", "last", F.add_months("month", 1).alias("_from"), until.alias("_until"),
+        "customer_id", F.add_months("month", 1).alias("since"), until.alias("until"), "last",
         F.sum("orders").over(history).alias("f"),
         F.sum("sales").over(history).cast("decimal(28,2)").alias("m"),
-    ).select(
-        F.explode(F.sequence("_from", "_until", F.expr("interval 1 month"))).alias("snapshot"),
-        "customer_id", "last", "f", "m",
-    ).select("snapshot", "customer_id", F.datediff("snapshot", "last").alias("r"), "f", "m")
+    )
 
 
 def rfm_segment_history(
@@ -373,13 +373,23 @@ def rfm_segment_history(
     A period runs from the first snapshot with the segment to the one that shows
     the next, or has no end yet.  Codes without a segment name form NULL periods.
     A customer's periods leave no gap, and those without an end hold the segments
-    of ``rfm_customer_segments`` at the last snapshot.  All snapshots are scored
-    together, in the same three sorts that one of them takes.
+    of ``rfm_customer_segments`` at the last snapshot.
+
+    Metrics change only after a purchase, so they are put in order before they are
+    repeated for each snapshot: customers keep that order in all snapshots they share.
     """
-    scored, tie = monthly_metrics(customers, purchases), F.col("customer_id").asc()
-    scored = grouped_ntile(scored, n, "snapshot", [F.col("r").desc_nulls_first(), tie], "r_score")
-    scored = grouped_ntile(scored, n, "snapshot", [F.col("f").asc_nulls_last(), tie], "f_score")
-    scored = grouped_ntile(scored, n, "snapshot", [F.col("m").asc_nulls_last(), tie], "m_score")
+    metrics = monthly_metrics(customers, purchases)
+    # The earlier the last purchase, the larger the recency at any snapshot.
+    for metric, place in (("m", "m_place"), ("f", "f_place"), ("last", "r_place")):
+        order = [F.col(metric).asc_nulls_last(), "customer_id", "since"]
+        metrics = global_positions(metrics, order, place)[0].drop(metric, "_total")
+    scored = metrics.checkpoint().select(
+        "customer_id", "r_place", "f_place", "m_place",
+        F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("snapshot"),
+    )
+    scored = grouped_ntile(
+        scored, n, "snapshot", {"r_score": "r_place", "f_score": "f_place", "m_score": "m_place"}
+    )
     codes = matchable_codes(segment_codes, n).select("scores", "segment")
     history = Window.partitionBy("customer_id").orderBy("snapshot")
     changed = (F.col("_nth") == 1) | ~F.col("segment").eqNullSafe(F.col("_before"))
