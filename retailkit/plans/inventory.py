Find stock-out periods from whole stays, not from single moves

Symptom: stockout_periods shuffled about four times what it read.
Evidence: each unit became two rows, one for its arrival and one for its leaving; those were made twice from two scans and shuffled by moment and again by day: 169 MB written and read for 1.1 million units.
Fix: a unit stays one row and is shuffled once by product and month; the latest leaving of earlier months is carried over, and months that earlier units outlast are skipped.
Effect: at 1 GB of input CPU 336 -> 125 s, shuffle 1.57 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.19 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 470 -> 72 MB; at 6 GB of input CPU 984 -> 213 s, shuffle 7.70 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 1.17 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 940 -> 69 MB; with hot keys, at 1 GB of input CPU 279 -> 146 s, shuffle 1.46 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 72 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
+# The last moment that a timestamp can hold, for units that are never sold.
+FOREVER = "+294247-01-10 04:00:54.775807"
+
 
 def stock_roll_forward(stock: DataFrame) -> DataFrame:
     """Monthly ledger per category: opening + received - sold = closing, and the closing cost.
@@ -68,38 +71,39 @@ def stockout_periods(stock: DataFrame) -> DataFrame:
     lasts has NULL in ``back_at``, and there is none where a unit arrives at the
     moment the last one leaves.
 
-    The stock after each moment is a running sum over the product's moves.  It is
-    taken in two steps, over days and then within each day, so that no task holds
-    all moves of a product with very many units.
+    A period begins where all units that came so far are gone before the next comes.
+    That is found in two steps, over months and then within each month, so that no
+    task holds all units of a product with very many.  Months that earlier units
+    outlast are left out of the second step.
     """
-    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    moves = (
-        stock.filter(F.col("sold_at").isNull() | (F.col("sold_at") > F.col("created_at")))
-        .select("product_id", F.inline(F.array(
-            F.struct(F.col("created_at").alias("at"), one.alias("change")),
-            F.struct(F.col("sold_at").alias("at"), (none - one).alias("change")),
-        )))
-        .filter(F.col("at").isNotNull())
-        .groupBy("product_id", "at")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("day", F.to_date("at"))
+    forever = F.lit(FOREVER).cast("timestamp_ntz")
+    units = (
+        stock.filter("sold_at is null or sold_at > created_at")
+        .select(
+            "product_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "created_at",
+            F.coalesce("sold_at", forever).alias("gone_at"),
+        )
+        # Asked for by the join below: filtered here, both uses of the units share one shuffle.
+        .filter("product_id is not null and month is not null")
+        .repartition("product_id", "month")
     )
-    days = Window.partitionBy("product_id").orderBy("day")
-    daily = moves.groupBy("product_id", "day").agg(
-        F.sum("change").alias("_net"), F.min("at").alias("_first")
+    months = Window.partitionBy("product_id").orderBy("month")
+    edges = units.groupBy("product_id", "month").agg(
+        F.min("created_at").alias("_first"), F.max("gone_at").alias("_last")
     ).select(
-        "product_id", "day",
-        (F.sum("_net").over(days) - F.col("_net")).alias("_before"),
-        F.lead("_first").over(days).alias("_next_day"),
-    )
-    within = Window.partitionBy("product_id", "day").orderBy("at")
-    left = F.col("_before") + F.sum("change").over(within)
-    # Once nothing is left, the next move can only be an arrival.
-    following = F.coalesce(F.lead("at").over(within), F.col("_next_day"))
+        "product_id", "month",
+        F.max("_last").over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.lead("_first").over(months).alias("_next_month"),
+    ).filter(F.col("_before").isNull() | (F.col("_before") < F.coalesce("_next_month", forever)))
+    within = Window.partitionBy("product_id", "month").orderBy("created_at")
     periods = (
-        moves.join(daily, ["product_id", "day"])
-        .select("product_id", F.col("at").alias("out_from"), "change", left.alias("left"), following.alias("back_at"))
-        .filter("left = 0 and change < 0")
+        units.join(edges, ["product_id", "month"])
+        .select(
+            "product_id",
+            F.greatest("_before", F.max("gone_at").over(within)).alias("out_from"),
+            F.coalesce(F.lead("created_at").over(within), "_next_month").alias("back_at"),
+        )
+        .filter(F.col("out_from") < F.coalesce("back_at", forever))
     )
     seconds = F.timestamp_diff("MICROSECOND", F.col("out_from"), F.col("back_at")) / 1e6
     return periods.select("product_id", "out_from", "back_at", (seconds / 86400).alias("days_out"))

@@ -101,3 +101,27 @@ def test_stockout_periods(spark):
     assert sorted(map(tuple, stockout_periods(stock).collect())) == [
         (1, day(8), day(10), 2.0), (2, day(4.5), day(4.75), 0.25), (2, day(6), None, None)
     ]
+
+
+def test_stockouts_over_months(spark):
+    start = dt.datetime(2021, 1, 1)
+    draw = Random(3)
+    # Made up for the test: product 1 has short stays, 2 long ones, 3 a unit for good; two units have no product or no arrival.
+    units = [(p, start + dt.timedelta(hours=at), start + dt.timedelta(hours=at + draw.randrange(-9, stay)))
+             for p, stay in ((1, 30), (2, 2500), (3, 90)) for at in [draw.randrange(9000) for _ in range(80)]]
+    units += [units[0], (3, start + dt.timedelta(hours=5000), None), (None, start, start + dt.timedelta(1)),
+              (4, None, start), (4, None, None)]
+    expected = []
+    for product in (1, 2, 3):
+        stays = sorted((a, b or dt.datetime.max) for p, a, b in units if p == product and (b is None or b > a))
+        gone = stays[0][1]
+        for came, left in [*stays[1:], (None, None)]:
+            if came is None or came > gone:
+                expected.append((product, gone, came))
+            gone = max(gone, left) if left else gone
+    expected = [e for e in expected if e[1] != dt.datetime.max]
+    stock = spark.createDataFrame(units, "product_id long, created_at timestamp_ntz, sold_at timestamp_ntz")
+    found = stockout_periods(stock)
+    assert sorted(map(tuple, found.select("product_id", "out_from", "back_at").collect()), key=str) == sorted(expected, key=str)
+    # A unit is one row in the shuffles, not one for its arrival and one for its leaving.
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
