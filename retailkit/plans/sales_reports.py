Count orders and customers of the sales cube without shuffling each level

Symptom: sales_cube shuffled about eight times what it read.
Evidence: to count distinct orders and customers, every order was repeated for 16 levels of detail before the shuffle: 2.0 million rows and 77 MB for 301,500 lines.
Fix: the rows of an order or customer are brought together first and repeated afterwards, so each is counted where it lies and only totals are shuffled.
Effect: at 1 GB of input CPU 257 -> 216 s, shuffle 1.03 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 440 -> 109 MB; at 6 GB of input CPU 1357 -> 576 s, shuffle 2.48 -> 0.90 GB, spill 1.50 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 76 -> 17 s, peak JVM execution memory of a task 1426 -> 202 MB; with hot keys, at 1 GB of input CPU 272 -> 228 s, shuffle 1.03 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 440 -> 109 MB.

@@ -230,16 +230,33 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     """Sales with all subtotals by product line, country, year and deal size.
 
     NULL stands for all values together, down to the grand total.  Lines are first
-    reduced to one row per order and customer in each finest cell, so the sixteen
-    levels of detail are made from those and not from every line.
+    reduced to one row per finest cell and order, and one per cell and customer.
+    Those of an order or customer then meet in one task, which repeats them for the
+    sixteen levels of detail and counts each order and customer once per total, so
+    that only totals are shuffled after that.
     """
-    sides = ["productline", "country", "year_id", "dealsize"]
-    cells = clean.groupBy(*sides, "ordernumber", "customername").agg(
-        F.sum("sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
+    sides, counted = ["productline", "country", "year_id", "dealsize"], ["ordernumber", "customername"]
+    by_order = F.grouping("customername") == 1  # else the same lines by customer
+    members = clean.groupingSets([[*sides, name] for name in counted], *sides, *counted).agg(
+        F.when(by_order, F.sum("sales")).alias("_sales"), F.when(by_order, F.count(F.lit(1))).alias("_lines")
     )
-    return cells.cube(*sides).agg(
-        F.sum("_sales").cast("decimal(28,2)").alias("revenue"),
-        F.sum("_lines").alias("order_lines"),
-        F.count_distinct("ordernumber").alias("orders"),
-        F.count_distinct("customername").alias("customers"),
+    # With their number given, partitions aren't merged for being small before they grow sixteenfold.
+    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    levels = members.repartition(partitions, *counted).withColumn(
+        "_level", F.explode(F.sequence(F.lit(0), F.lit(15)))
+    )
+    # Each bit of the level stands for a side whose values are taken together.
+    kept = {side: F.when(F.col("_level").bitwiseAND(1 << k) == 0, F.col(side)) for k, side in enumerate(sides)}
+    return (
+        levels.withColumns(kept)
+        .groupBy("_level", *sides, *counted)
+        .agg(F.sum("_sales").alias("_sales"), F.sum("_lines").alias("_lines"))
+        .groupBy("_level", *sides)
+        .agg(
+            F.sum("_sales").cast("decimal(28,2)").alias("revenue"),
+            F.sum("_lines").alias("order_lines"),
+            F.count("ordernumber").alias("orders"),
+            F.count("customername").alias("customers"),
+        )
+        .drop("_level")
     )
